@@ -38,16 +38,23 @@ def _sum_if(value: str, cond: Column) -> Column:
     return F.sum(F.when(cond, F.col(value)))
 
 
-WON = _is("prospectoutcome", rules.WON)
-LOST = _is("prospectoutcome", rules.LOST)
-PENDING = _is("prospectoutcome", rules.PENDING_OUTCOME)
+def _won() -> Column:
+    return _is("prospectoutcome", rules.WON)
+
+
+def _lost() -> Column:
+    return _is("prospectoutcome", rules.LOST)
+
+
+def _pending() -> Column:
+    return _is("prospectoutcome", rules.PENDING_OUTCOME)
 
 
 def _outcome_measures(df: DataFrame, keys: list[str]) -> DataFrame:
     g = df.groupBy(*keys).agg(
-        _count_if(WON).alias("renewed_clients"),
-        _count_if(LOST).alias("lost_clients"),
-        _count_if(PENDING).alias("pending_clients"),
+        _count_if(_won()).alias("renewed_clients"),
+        _count_if(_lost()).alias("lost_clients"),
+        _count_if(_pending()).alias("pending_clients"),
         _n().alias("_n"),
     )
     return g.select(*keys, "renewed_clients", "lost_clients", "pending_clients",
@@ -83,8 +90,8 @@ def outcomes_by_period(renewals: DataFrame) -> DataFrame:
     """Outcomes per 2020 pandemic period of the renewal date."""
     period = bucket("renewaldate", _period_ranges(), rules.LAST_RENEWAL_PERIOD)
     g = renewals.groupBy(period.alias("period")).agg(
-        _n().alias("total"), _count_if(WON).alias("won"), _count_if(PENDING).alias("pending"),
-        _count_if(LOST).alias("lost"), F.min("renewaldate").alias("_first"))
+        _n().alias("total"), _count_if(_won()).alias("won"), _count_if(_pending()).alias("pending"),
+        _count_if(_lost()).alias("lost"), F.min("renewaldate").alias("_first"))
     return g.orderBy(F.col("_first").asc_nulls_last(), "period").select(
         "period", "total", "won", "pending", "lost",
         pct("won", "total").alias("win_rate"), pct("pending", "total").alias("pending_rate"),
@@ -94,7 +101,7 @@ def outcomes_by_period(renewals: DataFrame) -> DataFrame:
 def outcomes_by_month(renewals: DataFrame) -> DataFrame:
     """Outcomes per calendar month of the renewal date, years pooled."""
     g = renewals.groupBy(F.month("renewaldate").alias("month")).agg(
-        _n().alias("total"), _count_if(WON).alias("won"), _count_if(PENDING).alias("pending"))
+        _n().alias("total"), _count_if(_won()).alias("won"), _count_if(_pending()).alias("pending"))
     return g.select("month", "total", "won", "pending", pct("won", "total").alias("win_rate")) \
         .orderBy(F.col("month").asc_nulls_last())
 
@@ -102,8 +109,8 @@ def outcomes_by_month(renewals: DataFrame) -> DataFrame:
 def outcomes_by_band(renewals: DataFrame) -> DataFrame:
     """Renewal, loss and pending counts and rates per band."""
     g = renewals.groupBy("band").agg(
-        _n().alias("clients_in_band"), _count_if(WON).alias("renewed_clients"),
-        _count_if(LOST).alias("lost_clients"), _count_if(PENDING).alias("pending_clients"))
+        _n().alias("clients_in_band"), _count_if(_won()).alias("renewed_clients"),
+        _count_if(_lost()).alias("lost_clients"), _count_if(_pending()).alias("pending_clients"))
     return g.select(
         "band", "clients_in_band", "renewed_clients", "lost_clients", "pending_clients",
         pct("renewed_clients", "clients_in_band").alias("band_renewal_rate_pct"),
@@ -140,47 +147,47 @@ def live_band_mix(live: DataFrame) -> DataFrame:
 
 def pending_status_share(renewals: DataFrame) -> DataFrame:
     """Statuses of pending renewals with their share of all pending ones."""
-    return _count_share(renewals.where(PENDING), "prospectstatus", "total", "pct") \
+    return _count_share(renewals.where(_pending()), "prospectstatus", "total", "pct") \
         .orderBy(F.desc("total"))
 
 
 def pending_by_category(renewals: DataFrame) -> DataFrame:
-    return renewals.where(PENDING).groupBy("prospectstatus_category") \
+    return renewals.where(_pending()).groupBy("prospectstatus_category") \
         .agg(_n().alias("total")).orderBy(F.desc("total"))
 
 
 def pending_by_status(renewals: DataFrame) -> DataFrame:
-    return renewals.where(PENDING).groupBy("prospectstatus") \
+    return renewals.where(_pending()).groupBy("prospectstatus") \
         .agg(_n().alias("total")).orderBy(F.desc("total"))
 
 
 # ---------------------------------------------------------------------- loss
 
 def lost_by_category(renewals: DataFrame) -> DataFrame:
-    return renewals.where(LOST).groupBy("prospectstatus_category").agg(_n().alias("total"))
+    return renewals.where(_lost()).groupBy("prospectstatus_category").agg(_n().alias("total"))
 
 
 def lost_status_values(renewals: DataFrame) -> DataFrame:
     """Distinct statuses of lost renewals, in a column named ``total``."""
-    return renewals.where(LOST).select(F.col("prospectstatus").alias("total")).distinct()
+    return renewals.where(_lost()).select(F.col("prospectstatus").alias("total")).distinct()
 
 
 def lost_by_status(renewals: DataFrame) -> DataFrame:
-    return renewals.where(LOST).groupBy("prospectstatus").agg(_n().alias("total")) \
+    return renewals.where(_lost()).groupBy("prospectstatus").agg(_n().alias("total")) \
         .orderBy(F.desc("total"))
 
 
 def loss_reasons_in_band(renewals: DataFrame, band: str = "Band E") -> DataFrame:
     """Reasons for lost renewals within one band, with shares."""
-    rows = renewals.where(_is("band", band) & LOST)
+    rows = renewals.where(_is("band", band) & _lost())
     return _count_share(rows, "prospectstatus").orderBy(F.desc("total"))
 
 
 def revenue_lost_by_band(renewals: DataFrame) -> DataFrame:
     """Lost customers and revenue per band, as shares of all renewals and all losses."""
     g = renewals.groupBy("band").agg(
-        _count_if(LOST).alias("contractors_in_band"), _n().alias("_all"),
-        _sum_if("price", LOST).alias("_rev"))
+        _count_if(_lost()).alias("contractors_in_band"), _n().alias("_all"),
+        _sum_if("price", _lost()).alias("_rev"))
     out = g.select(
         "band", "contractors_in_band",
         pct("contractors_in_band", share_over("_all")).alias("pct_of_total_contractors_up_for_renewal"),
@@ -194,7 +201,7 @@ def revenue_lost_by_band(renewals: DataFrame) -> DataFrame:
 def reason_category_share(renewals: DataFrame) -> DataFrame:
     """Non-renewal categories, sized against the number of lost renewals."""
     g = renewals.groupBy("prospectstatus_category").agg(
-        _n().alias("total"), _count_if(LOST).alias("_lost"))
+        _n().alias("total"), _count_if(_lost()).alias("_lost"))
     out = g.select("prospectstatus_category", "total",
                    pct("total", share_over("_lost")).alias("pct_of_total"))
     return out.where(~_is("prospectstatus_category", rules.DEFAULT_CATEGORY)).orderBy(F.desc("total"))
@@ -221,7 +228,7 @@ def price_objections_detail(renewals: DataFrame) -> DataFrame:
 
 
 def _band_loss_split(renewals: DataFrame, part: Column, names: dict[str, str]) -> DataFrame:
-    lost = renewals.where(LOST)
+    lost = renewals.where(_lost())
     return lost.groupBy("band").agg(
         _count_if(part).alias(names["n_part"]), _n().alias(names["n_all"]),
         _sum_if("price", part).alias(names["rev_part"]), F.sum("price").alias(names["rev_all"]))
@@ -268,7 +275,7 @@ def circumstantial_by_band(renewals: DataFrame) -> DataFrame:
 def value_loss_total(renewals: DataFrame) -> DataFrame:
     """Share of lost customers and lost revenue due to 'Not Value for Money'."""
     nvfm = _is("prospectstatus", rules.NOT_VALUE_FOR_MONEY)
-    g = renewals.where(LOST).agg(
+    g = renewals.where(_lost()).agg(
         _count_if(nvfm).alias("total_nvfm"), _sum_if("price", nvfm).alias("rev_lost"),
         F.sum("price").alias("total_rev_lost"), _n().alias("total_lost"))
     return g.select("total_nvfm", "rev_lost", "total_rev_lost",
@@ -278,7 +285,7 @@ def value_loss_total(renewals: DataFrame) -> DataFrame:
 
 def _other_loss_rows(renewals: DataFrame, excluded_statuses: list[str]) -> DataFrame:
     status_ok = ~F.col("prospectstatus").isin(excluded_statuses)  # NULL status drops out
-    return renewals.where(LOST & ~_is("prospectstatus_category", rules.CIRCUMSTANTIAL) & status_ok)
+    return renewals.where(_lost() & ~_is("prospectstatus_category", rules.CIRCUMSTANTIAL) & status_ok)
 
 
 def other_loss_revenue(renewals: DataFrame) -> DataFrame:
@@ -315,14 +322,14 @@ def revenue_at_risk(renewals: DataFrame) -> DataFrame:
 def circumstantial_revenue(renewals: DataFrame) -> DataFrame:
     """Revenue lost to circumstantial reasons."""
     return renewals.agg(
-        _sum_if("price", LOST & _is("prospectstatus_category", rules.CIRCUMSTANTIAL)).alias("revenue"))
+        _sum_if("price", _lost() & _is("prospectstatus_category", rules.CIRCUMSTANTIAL)).alias("revenue"))
 
 
 def circumstantial_by_status(renewals: DataFrame) -> DataFrame:
     """Circumstantial losses by status, against all circumstantial customers and revenue."""
     circ = renewals.where(_is("prospectstatus_category", rules.CIRCUMSTANTIAL))
     g = circ.groupBy("prospectstatus").agg(
-        _count_if(LOST).alias("total"), _sum_if("price", LOST).alias("rev_lost"),
+        _count_if(_lost()).alias("total"), _sum_if("price", _lost()).alias("rev_lost"),
         _n().alias("_all"), F.sum("price").alias("_rev_all"))
     out = g.select("prospectstatus", "total", pct("total", share_over("_all")).alias("pct_total"),
                    "rev_lost",
@@ -384,7 +391,7 @@ def ssip_outcome_share(renewals: DataFrame, supplemental: DataFrame) -> DataFram
 def ssip_renewal_rate(renewals: DataFrame, supplemental: DataFrame) -> DataFrame:
     """Renewal rate of scheme members versus non-members."""
     g = ssip_rows(renewals, supplemental).groupBy("ssipmember").agg(
-        _n().alias("total_y_or_n"), _count_if(WON).alias("_won"))
+        _n().alias("total_y_or_n"), _count_if(_won()).alias("_won"))
     return g.select("ssipmember", "total_y_or_n", pct("_won", "total_y_or_n").alias("renewal_rate"))
 
 
@@ -416,7 +423,7 @@ def tenure_by_outcome(renewals: DataFrame, supplemental: DataFrame) -> DataFrame
 
 def retained_package_mix(renewals: DataFrame, live: DataFrame) -> DataFrame:
     """Packages of live customers that renewed, against all won renewals."""
-    won = renewals.where(WON)
+    won = renewals.where(_won())
     won_total = won.agg(_n()).scalar()
     retained = live.select("coref", "package").join(won.select("coref"), "coref", "left_semi").distinct()
     g = retained.groupBy("package").agg(_n().alias("total"))
@@ -425,7 +432,8 @@ def retained_package_mix(renewals: DataFrame, live: DataFrame) -> DataFrame:
 
 # --------------------------------------------------- over the enriched view
 
-COMPETITOR = _is("prospectstatus", rules.COMPETITOR_STATUS)
+def _competitor() -> Column:
+    return _is("prospectstatus", rules.COMPETITOR_STATUS)
 
 
 def company_types_in_band(enriched: DataFrame, band: str = "Band A") -> DataFrame:
@@ -433,27 +441,27 @@ def company_types_in_band(enriched: DataFrame, band: str = "Band A") -> DataFram
 
 
 def competitor_by_band(enriched: DataFrame) -> DataFrame:
-    return enriched.where(COMPETITOR).groupBy("band") \
+    return enriched.where(_competitor()).groupBy("band") \
         .agg(_n().alias("total_lost_to_competitors")).orderBy(F.desc("total_lost_to_competitors"))
 
 
 def competitor_by_ssip(enriched: DataFrame) -> DataFrame:
-    return _count_share(enriched.where(COMPETITOR), "ssipmember")
+    return _count_share(enriched.where(_competitor()), "ssipmember")
 
 
 def competitor_by_company_type(enriched: DataFrame) -> DataFrame:
-    return _count_share(enriched.where(COMPETITOR), "companytype")
+    return _count_share(enriched.where(_competitor()), "companytype")
 
 
 def competitor_by_sector(enriched: DataFrame) -> DataFrame:
-    return _count_share(enriched.where(COMPETITOR), "industrysector") \
+    return _count_share(enriched.where(_competitor()), "industrysector") \
         .orderBy(F.col("pct_total").desc_nulls_last())
 
 
 def loss_by_company_type(enriched: DataFrame) -> DataFrame:
     """Loss rate per company type and each type's share of all losses in the view."""
     g = enriched.groupBy("companytype").agg(_n().alias("total_company_type"),
-                                            _count_if(LOST).alias("total_lost"))
+                                            _count_if(_lost()).alias("total_lost"))
     return g.select("companytype", "total_company_type", "total_lost",
                     pct("total_lost", "total_company_type").alias("pct_total"),
                     pct("total_lost", share_over("total_lost")).alias("pct_total_lost"))
@@ -462,7 +470,7 @@ def loss_by_company_type(enriched: DataFrame) -> DataFrame:
 def loss_by_sector_band(enriched: DataFrame) -> DataFrame:
     """Loss rate per industry sector and band."""
     g = enriched.groupBy("industrysector", "band").agg(_n().alias("total_company_type"),
-                                                      _count_if(LOST).alias("total_lost"))
+                                                      _count_if(_lost()).alias("total_lost"))
     return g.select("industrysector", "band", "total_company_type", "total_lost",
                     pct("total_lost", "total_company_type").alias("pct_total")) \
         .orderBy(F.desc("total_lost"))
