@@ -1,10 +1,22 @@
-"""Jobs that write tables: staging copies, clean tables, the enriched view."""
+"""Jobs that write tables, merge exports, follow streams or fit models.
+
+Output goes under the warehouse folder (``subscope.warehouse.dir``, or a
+folder inside the cluster's ``spark.checkpoint.dir``); each run takes a
+new sub-folder of its own, so runs never overwrite one another.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subscope.plans import merging, model, publishing
 from subscope.plans.inputs import CustomerData
+from subscope.sources.tables import new_run_id, warehouse_root
+from subscope.streaming import renewals as streams
+
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    return f"{warehouse_root(spark)}/{job}/{new_run_id()}"
 
 
 def enriched_renewals(spark: SparkSession, root: str) -> DataFrame:
@@ -12,3 +24,49 @@ def enriched_renewals(spark: SparkSession, root: str) -> DataFrame:
     df = CustomerData(spark, root).enriched
     df.createOrReplaceTempView("enriched_renewals")
     return df
+
+
+def ingest_raw_exports(spark: SparkSession, root: str) -> DataFrame:
+    return publishing.ingest_raw_exports(spark, root, _run_folder(spark, "staging"))
+
+
+def build_clean_tables(spark: SparkSession, root: str) -> DataFrame:
+    return publishing.build_clean_tables(spark, root, _run_folder(spark, "clean"))
+
+
+def merge_renewal_export(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+    """Merge the renewal export in hash-split batches; returns the clean renewals table."""
+    d = CustomerData(spark, root)
+    parts = merging.split_batches(d.raw_renewals, batches)
+    kept = merging.merge_exports(spark, parts, d.prices, _run_folder(spark, "merge"))
+    return merging.read_merged(kept, d.raw_supplemental)
+
+
+def stream_renewal_latest(spark: SparkSession, root: str) -> DataFrame:
+    d = CustomerData(spark, root)
+    run = _run_folder(spark, "stream-renewals")
+    stream = streams.renewal_export_stream(spark, root, "renewing_customers.parquet")
+    streams.keep_renewals_current(stream, d.prices, f"{run}/tables", f"{run}/checkpoint")
+    return streams.current_renewals(spark, f"{run}/tables", d.raw_supplemental)
+
+
+def stream_outcomes_by_band(spark: SparkSession, root: str) -> DataFrame:
+    d = CustomerData(spark, root)
+    run = _run_folder(spark, "stream-band-outcomes")
+    stream = streams.renewal_export_stream(spark, root, "renewing_customers.parquet")
+    streams.keep_renewals_current(stream, d.prices, f"{run}/tables", f"{run}/checkpoint",
+                                  with_band_outcomes=True)
+    return streams.current_band_outcomes(spark, f"{run}/tables")
+
+
+def stream_live_survivorship(spark: SparkSession, root: str) -> DataFrame:
+    d = CustomerData(spark, root)
+    run = _run_folder(spark, "stream-live")
+    stream = streams.live_export_stream(spark, root, "current_live_customers.parquet")
+    streams.keep_live_current(stream, d.prices, f"{run}/tables", f"{run}/checkpoint")
+    return streams.current_live(spark, f"{run}/tables")
+
+
+def churn_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    d = CustomerData(spark, root)
+    return model.churn_propensity(d.renewals, d.supplemental)

@@ -92,31 +92,66 @@ def new_run_id() -> str:
 
 
 def publish(df: DataFrame, root: str, name: str, run_id: str | None = None) -> str:
-    """Write ``df`` as the new version of table ``name`` under ``root``.
-
-    Returns the data folder. The commit marker is created only after Spark
-    has committed every file, so a reader sees the old version or the new
-    one, never a partial one.
+    """Write ``df`` as version ``run_id`` of table ``name`` under ``root``.
+
+    Returns the data folder. Every attempt writes to a folder of its own;
+    the version is committed by atomically renaming a marker file that
+    names that folder, and only after Spark has committed every data file.
+    A reader therefore sees the previous version or the new one, never a
+    partial one, and an attempt that stopped half-way is simply ignored.
+    If the version was already committed (a replayed attempt), the
+    committed folder is returned and nothing is written.
     """
     spark = df.sparkSession
     run_id = run_id or new_run_id()
     base = f"{root.rstrip('/')}/{name}"
-    data = f"{base}/data/{run_id}"
+    done = committed_folder(spark, root, name, run_id)
+    if done is not None:
+        return done
+    folder = f"{run_id}-{uuid.uuid4().hex[:12]}"
+    data = f"{base}/data/{folder}"
     df.write.mode("errorifexists").parquet(data)
-    fs, marker = _fs(spark, f"{base}/_commits/{run_id}")
-    fs.mkdirs(marker.getParent())
-    if not fs.createNewFile(marker):
-        raise RuntimeError(f"commit marker already exists: {marker}")
+    fs, tmp = _fs(spark, f"{base}/_commits/.{folder}.tmp")
+    fs.mkdirs(tmp.getParent())
+    out = fs.create(tmp, False)
+    out.write(bytearray(folder.encode("utf-8")))
+    out.close()
+    _, marker = _fs(spark, f"{base}/_commits/{run_id}")
+    if not fs.rename(tmp, marker):
+        fs.delete(tmp, False)  # this attempt's own temporary file
+        existing = committed_folder(spark, root, name, run_id)
+        if existing is None:
+            raise RuntimeError(f"could not commit {name} version {run_id}")
+        return existing
     return data
 
 
+def _read_marker(spark: SparkSession, base: str, version: str) -> str:
+    fs, marker = _fs(spark, f"{base}/_commits/{version}")
+    stream = fs.open(marker)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return f"{base}/data/{text.strip()}"
+
+
+def committed_folder(spark: SparkSession, root: str, name: str, version: str) -> str | None:
+    """The data folder of a committed version, or None if it was never committed."""
+    base = f"{root.rstrip('/')}/{name}"
+    fs, marker = _fs(spark, f"{base}/_commits/{version}")
+    return _read_marker(spark, base, version) if fs.exists(marker) else None
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """The data folder of the newest committed version, or None."""
     base = f"{root.rstrip('/')}/{name}"
     fs, commits = _fs(spark, f"{base}/_commits")
     if not fs.exists(commits):
         return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(commits))
-    return f"{base}/data/{names[-1]}" if names else None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(commits)
+                   if not st.getPath().getName().startswith("."))
+    return _read_marker(spark, base, names[-1]) if names else None
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
