@@ -24,6 +24,18 @@ def col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def scalar(df) -> Column:
+    """The single value of a one-row, one-column aggregate, as a literal.
+
+    The aggregate runs once (a partially aggregated pass over the pruned
+    columns) and only its one value reaches the driver; the literal can then
+    be used any number of times without re-running it.
+    """
+    row = df.first()
+    dtype = df.schema.fields[0].dataType.simpleString()
+    return F.lit(None if row is None else row[0]).cast(dtype)
+
+
 def fail(message: str, value: ColumnOrName | None = None) -> Column:
     """An expression that aborts the job with ``message`` when evaluated."""
     text = F.lit(message)
@@ -72,17 +84,30 @@ def mdy_date_failed(c: ColumnOrName) -> Column:
     return F.coalesce(c != F.lit(""), F.lit(False)) & mdy_date(c).isNull()
 
 
+def repaired_mdy_date(c: ColumnOrName, fixes: dict[str, str] | None = None) -> Column:
+    """``mdy_date`` after replacing known malformed texts by the ISO date they stand for."""
+    c = col(c)
+    out = mdy_date(c)
+    for bad, iso in (fixes or {}).items():
+        out = F.when(c == F.lit(bad), F.lit(iso).cast("date")).otherwise(out)
+    return out
+
+
+def require_date(raw: ColumnOrName, parsed: ColumnOrName, what: str) -> Column:
+    """``parsed``, aborting where non-empty ``raw`` text gave no date."""
+    raw, parsed = col(raw), col(parsed)
+    bad = F.coalesce(raw != F.lit(""), F.lit(False)) & parsed.isNull()
+    return F.when(bad, fail(f"unreadable {what}", raw)).otherwise(parsed)
+
+
 def strict_mdy_date(c: ColumnOrName, what: str, fixes: dict[str, str] | None = None) -> Column:
     """Month/day/year text to a date; empty is NULL, unreadable text aborts.
 
     ``fixes`` maps known malformed texts to the ISO date they stand for.
+    For wide tables prefer ``repaired_mdy_date`` in one projection and
+    ``require_date`` in the next, so each text is parsed only once.
     """
-    c = col(c)
-    parsed = mdy_date(c)
-    out = F.when(mdy_date_failed(c), fail(f"unreadable {what}", c)).otherwise(parsed)
-    for bad, iso in (fixes or {}).items():
-        out = F.when(c == F.lit(bad), F.lit(iso).cast("date")).otherwise(out)
-    return out
+    return require_date(c, repaired_mdy_date(c, fixes), what)
 
 
 def completed_years(start: ColumnOrName, end: ColumnOrName) -> Column:

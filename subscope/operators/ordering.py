@@ -1,18 +1,17 @@
 """Sort keys with explicit direction and NULL placement.
 
 Several jobs need "the first row per key under a multi-level ordering".
-Instead of a window over each key (which sends every row of a key to one
-task), the ordering is encoded as a struct whose natural ascending order is
-the wanted order; ``min`` of that struct is then an ordinary aggregate with
-map-side partial aggregation, so even a key holding a third of all rows is
-reduced in parallel before the shuffle.
+NULL placement is always spelled out, because the default differs between
+engines. The first row per key is taken in a form that Spark reduces on
+the map side before the shuffle, so even a key holding a third of all rows
+is cut down in parallel rather than gathered into one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,10 +76,23 @@ def sort_columns(keys: list[SortKey]) -> list[Column]:
 def keep_first_per_key(df: DataFrame, keys: list[str], order: list[SortKey]) -> DataFrame:
     """One row per ``keys``: the first row under ``order``.
 
-    Ties that ``order`` leaves open are broken by the whole row, so the
-    result is deterministic. Implemented as ``min`` over an encoded struct,
-    an aggregate with partial (map-side) aggregation: skewed keys are
-    combined before the shuffle and no key is ever gathered into one task.
+    Ties that ``order`` leaves open are broken by the remaining columns, so
+    the result is deterministic. Written as ``row_number() = 1`` straight
+    after the window, which Spark plans with a partial ``WindowGroupLimit``
+    before the shuffle: each map task keeps only its best row per key, so
+    a key holding a large share of the rows is reduced in parallel and
+    never gathered into one task.
+    """
+    rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys]
+    w = Window.partitionBy(*keys).orderBy(*sort_columns(order), *rest)
+    return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
+
+
+def keep_first_per_key_aggregate(df: DataFrame, keys: list[str], order: list[SortKey]) -> DataFrame:
+    """As ``keep_first_per_key``, as a ``min`` over the encoded ordering.
+
+    An aggregate with map-side partial aggregation; useful where the
+    window form cannot be used (for example inside a streaming aggregation).
     """
     cols = df.columns
     encoded = encode(df, order)

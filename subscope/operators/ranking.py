@@ -36,13 +36,17 @@ def global_position(df: DataFrame, order: list[SortKey], num_partitions: int | N
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_pid", F.shiftright(F.col("_mid"), _PARTITION_SHIFT))
               .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid"), _PARTITION_SHIFT)))
+    # Numbers come from row ids, so the numbered rows are written once to the
+    # checkpoint folder: every later use, and any recomputation after a lost
+    # executor, reads the same numbering, and the input is not rebuilt.
+    ranked = ranged.checkpoint(eager=True)
     # One row per partition: the number of rows before it.
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_before"))
-    out = ranged.join(F.broadcast(offsets), "_pid").withColumn(
+    out = ranked.join(F.broadcast(offsets), "_pid").withColumn(
         name, F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local"))
     return out.drop("_mid", "_pid", "_local", "_before", *[f"_o{i}" for i in range(len(enc))])
 

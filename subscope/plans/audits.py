@@ -52,7 +52,7 @@ def audit_tenure_estimate(raw_live: DataFrame) -> DataFrame:
     """Known tenures beside the estimate the imputation would give them."""
     live = raw_live.select("coref", "tenure", C.mdy_date("registrationdate").alias("reg"),
                            C.mdy_date("accountstagedate").alias("stage"))
-    latest = live.agg(F.max("stage")).scalar()
+    latest = C.scalar(live.agg(F.max("stage")))
     return live.where(F.col("tenure").isNotNull()).select(
         "coref", "tenure", cleaning.estimated_tenure(F.col("reg"), latest).alias("estimated_tenure"))
 
@@ -157,7 +157,7 @@ def audit_customer_lookup(raw_supplemental: DataFrame, coref: str | None = None)
     if coref is None:
         top = (raw_supplemental.groupBy("coref").agg(F.count(F.lit(1)).alias("n"))
                .orderBy(F.desc("n"), F.asc("coref")).limit(1).select("coref"))
-        key = top.scalar()
+        key = C.scalar(top)
     else:
         key = F.lit(coref)
     return raw_supplemental.where(F.col("coref") == key).select(

@@ -7,9 +7,9 @@ membership flag) aborts the job rather than being silently dropped.
 Plan shape at scale: the price list (a handful of rows, size-checked) is
 broadcast; supplemental rows are counted per customer with a partial
 aggregate before the join, so a customer owning a large share of the rows
-costs no more than any other; deduplication is a partially-aggregated
-``min`` over an encoded ordering (``operators.ordering``) rather than a
-window, so no customer's rows are ever gathered in one task.
+costs no more than any other; deduplication keeps the first row per key
+with a map-side group limit before the shuffle (``operators.ordering``), so
+no customer's rows are ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -65,11 +65,16 @@ def clean_supplemental_data(raw: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------------ live
 
 def live_typed(raw: DataFrame) -> DataFrame:
-    """Live rows with the four dates typed and the stage spelling repaired."""
+    """Live rows with the four dates typed and the stage spelling repaired.
+
+    Dates are parsed in one projection and checked in the next, so each
+    text is parsed once.
+    """
+    parsed = raw.select("*", *[C.mdy_date(c).alias(f"_{c}") for c in LIVE_DATE_COLUMNS])
     cols: list[Column] = []
     for c in raw.columns:
         if c in LIVE_DATE_COLUMNS:
-            cols.append(C.strict_mdy_date(c, f"live {c}").alias(c))
+            cols.append(C.require_date(c, f"_{c}", f"live {c}").alias(c))
         elif c == "accountstage":
             stage = F.col(c)
             for bad, good in rules.ACCOUNT_STAGE_FIXES.items():
@@ -77,7 +82,7 @@ def live_typed(raw: DataFrame) -> DataFrame:
             cols.append(stage.alias(c))
         else:
             cols.append(F.col(c))
-    return raw.select(*cols)
+    return parsed.select(*cols)
 
 
 def live_fill_price(live: DataFrame, prices: DataFrame) -> DataFrame:
@@ -93,10 +98,10 @@ def estimated_tenure(registration: Column, as_of: Column) -> Column:
 def live_impute_tenure(live: DataFrame) -> DataFrame:
     """NULL tenure from registration to the table's latest stage date.
 
-    The latest date is an uncorrelated scalar subquery over the whole table,
-    computed once before the main stage.
+    The latest date is one aggregate over the whole table, run once; its
+    value is then used as a literal.
     """
-    latest = live.agg(F.max("accountstagedate")).scalar()
+    latest = C.scalar(live.agg(F.max("accountstagedate")))
     return live.withColumn(
         "tenure", F.coalesce(F.col("tenure"), estimated_tenure(F.col("registrationdate"), latest)))
 
@@ -175,9 +180,11 @@ def renewals_prepared(raw: DataFrame, prices: DataFrame) -> DataFrame:
     """
     r = raw.select(
         *[F.col(c).alias(f"{c}_raw") for c in raw.columns],
-        C.strict_mdy_date("renewaldate", "renewal date", rules.RENEWAL_DATE_FIXES).alias("renewaldate"),
+        C.repaired_mdy_date("renewaldate", rules.RENEWAL_DATE_FIXES).alias("_date"),
         renewal_band(F.col("product"), F.col("employees")).alias("band"),
     )
+    r = r.select(*[c for c in r.columns if c != "_date"],
+                 C.require_date("renewaldate_raw", "_date", "renewal date").alias("renewaldate"))
     listed = broadcast_if_small(prices.select(F.col("band").alias("_band"),
                                               F.col("price").alias("_list_price")))
     r = r.join(listed, r["band"] == listed["_band"], "left")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscope import rules
-from subscope.functions.columns import pct
+from subscope.functions.columns import pct, scalar
 from subscope.operators.graph import resolve_roots
 from subscope.operators.ordering import asc, desc
 from subscope.operators.ranking import global_position, ntile_of_position
@@ -34,8 +34,8 @@ def tenure_deciles(live: DataFrame, n: int = 10) -> DataFrame:
     first N mod n groups hold one row more than the rest.
     """
     rows = live.select("coref", "tenure", "noofanchorings")
-    total = rows.agg(F.count(F.lit(1))).scalar()
     placed = global_position(rows, [desc("tenure", nulls_first=True), asc("coref")])
+    total = scalar(placed.agg(F.count(F.lit(1))))
     grouped = placed.withColumn("tenure_pctile_group", ntile_of_position("position", total, n))
     key = ["tenure_pctile_group"]
     means = grouped.groupBy(*key).agg(rounded_mean("tenure", 3).alias("avg_tenure"),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subscope import rules
-from subscope.functions.columns import bucket, completed_years, exact_percentage, money, pct
+from subscope.functions.columns import bucket, completed_years, exact_percentage, money, pct, scalar
 from subscope.operators.stats import exact_percentiles, join_on_keys, rounded_mean, share_over
 
 
@@ -424,7 +424,7 @@ def tenure_by_outcome(renewals: DataFrame, supplemental: DataFrame) -> DataFrame
 def retained_package_mix(renewals: DataFrame, live: DataFrame) -> DataFrame:
     """Packages of live customers that renewed, against all won renewals."""
     won = renewals.where(_won())
-    won_total = won.agg(_n()).scalar()
+    won_total = scalar(won.agg(_n()))
     retained = live.select("coref", "package").join(won.select("coref"), "coref", "left_semi").distinct()
     g = retained.groupBy("package").agg(_n().alias("total"))
     return g.select("package", "total", pct("total", won_total).alias("pct_total"))

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subscope.functions import columns as C
 from subscope.plans import cleaning, merging
 from subscope.plans.renewals import outcomes_by_band
 from subscope.schemas import RAW_SCHEMAS
@@ -121,7 +122,7 @@ def keep_live_current(stream: DataFrame, prices: DataFrame, state_root: str, che
         seen = typed.select("accountstagedate")
         if current is not None:
             seen = seen.unionByName(current.select("accountstagedate"))
-        latest = seen.agg(F.max("accountstagedate")).scalar()
+        latest = C.scalar(seen.agg(F.max("accountstagedate")))
         imputed = typed.withColumn("tenure", F.coalesce(
             F.col("tenure"), cleaning.estimated_tenure(F.col("registrationdate"), latest)))
         rows = imputed if current is None else current.unionByName(imputed)
