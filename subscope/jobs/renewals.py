@@ -180,6 +180,16 @@ def live_band_mix(spark: SparkSession, root: str) -> DataFrame:
     return reports.live_band_mix(CustomerData(spark, root).live)
 
 
+def renewal_outcomes_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    data = CustomerData(spark, root)
+    return reports.renewal_outcomes_by_cohort(data.renewals, data.supplemental)
+
+
+def lost_revenue_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    data = CustomerData(spark, root)
+    return reports.lost_revenue_by_sector(data.renewals, data.supplemental)
+
+
 def retained_package_mix(spark: SparkSession, root: str) -> DataFrame:
     data = CustomerData(spark, root)
     return reports.retained_package_mix(data.renewals, data.live)

@@ -121,3 +121,29 @@ def customer_profile(live: DataFrame, renewals: DataFrame, supplemental: DataFra
         F.max(F.when(is_supp, F.coalesce(F.col("ssip") == F.lit("Y"), F.lit(False)))).alias("any_ssip"),
     )
     return g
+
+
+SUBSIDIARY_LINK_RULES = ["missing_link", "empty_link", "dangling_link", "circular_link", "indirect_link"]
+
+
+def subsidiary_link_audit(live: DataFrame, groups: DataFrame) -> DataFrame:
+    """Count live accounts whose holding link needs attention, one row per kind.
+
+    missing_link and empty_link: subsidiaries with a NULL or empty holding
+    coref; dangling_link: chains ending at a coref that exists nowhere;
+    circular_link: chains that loop; indirect_link: accounts more than one
+    link below their ultimate parent.
+    """
+    sub = F.col("subsidiarytype") == F.lit(rules.SUBSIDIARY)
+    j = live.select("coref", "subsidiarytype", "holdingcoref").join(groups, "coref", "inner")
+    counts = j.agg(
+        F.count_if(sub & F.col("holdingcoref").isNull()).alias("missing_link"),
+        F.count_if(sub & (F.col("holdingcoref") == F.lit(""))).alias("empty_link"),
+        F.count_if(F.col("broken_link")).alias("dangling_link"),
+        F.count_if(F.col("in_cycle")).alias("circular_link"),
+        F.count_if(F.col("depth") > 1).alias("indirect_link"),
+    )
+    stacked = F.stack(F.lit(len(SUBSIDIARY_LINK_RULES)), *[
+        x for r in SUBSIDIARY_LINK_RULES for x in (F.lit(r), F.col(r))])
+    return counts.select(stacked.alias("rule", "violations")).select(
+        "rule", F.col("violations").cast("long").alias("violations"))

@@ -466,6 +466,16 @@ FROM (SELECT companytype, count(*) AS n, {_cnt(LOST)} AS lost FROM enriched GROU
   {pct('lost', 'n')} AS pct_total
 FROM (SELECT industrysector, band, count(*) AS n, {_cnt(LOST)} AS lost FROM enriched GROUP BY 1, 2)
 ORDER BY total_lost DESC""",
+    "renewal_outcomes_by_cohort": _outcome_measures("cohort_year", """(SELECT r.*, CAST(year(f.first_reg) AS INTEGER) AS cohort_year
+   FROM renewals_clean r LEFT JOIN (SELECT coref, min(registrationdate) AS first_reg FROM supplemental_clean
+                                    GROUP BY coref) f ON r.coref = f.coref)""") + " ORDER BY cohort_year",
+    "lost_revenue_by_sector": f"""SELECT industrysector, count(*) AS lost_customers,
+  CAST(sum(price) AS DECIMAL(20,2)) AS lost_revenue,
+  {pct('sum(price)', f"(SELECT sum(price) FROM renewals_clean WHERE {LOST})")} AS pct_of_lost_revenue
+FROM (SELECT r.coref, r.price, s.industrysector FROM renewals_clean r
+      JOIN (SELECT DISTINCT coref, industrysector FROM supplemental_clean) s ON r.coref = s.coref
+      WHERE {LOST})
+GROUP BY industrysector ORDER BY lost_revenue DESC NULLS LAST""",
     # live reports
     "parent_group_revenue": """SELECT CAST(sum(price + 100 * noofsubsidiaries) AS DECIMAL(20,2)) AS revenue
 FROM live_clean WHERE subsidiarytype = 'Parent'""",

@@ -474,3 +474,34 @@ def loss_by_sector_band(enriched: DataFrame) -> DataFrame:
     return g.select("industrysector", "band", "total_company_type", "total_lost",
                     pct("total_lost", "total_company_type").alias("pct_total")) \
         .orderBy(F.desc("total_lost"))
+
+
+# ------------------------------------------------------- cohorts and sectors
+
+def renewal_outcomes_by_cohort(renewals: DataFrame, supplemental: DataFrame) -> DataFrame:
+    """Outcome counts and shares by the customer's registration year.
+
+    The cohort is the year of the earliest supplemental registration date of
+    the customer (one partially aggregated row per coref before the join);
+    customers without one form the NULL cohort.
+    """
+    first = supplemental.groupBy("coref").agg(F.min("registrationdate").alias("_first"))
+    j = renewals.join(first, "coref", "left").withColumn("cohort_year", F.year("_first"))
+    return _outcome_measures(j, ["cohort_year"]).orderBy(F.col("cohort_year").asc_nulls_last())
+
+
+def lost_revenue_by_sector(renewals: DataFrame, supplemental: DataFrame) -> DataFrame:
+    """Lost customers and their revenue per industry sector.
+
+    A customer recorded under several sectors counts in each, so the shares
+    of all lost revenue can sum past 100. Customers without supplemental rows
+    do not appear.
+    """
+    sectors = supplemental.select("coref", "industrysector").distinct()
+    lost = renewals.where(_lost()).select("coref", "price")
+    total_lost = scalar(lost.agg(F.sum("price")))
+    g = lost.join(sectors, "coref", "inner").groupBy("industrysector").agg(
+        _n().alias("lost_customers"), F.sum("price").alias("lost_revenue"))
+    return g.select("industrysector", "lost_customers", "lost_revenue",
+                    pct("lost_revenue", total_lost).alias("pct_of_lost_revenue")) \
+        .orderBy(F.col("lost_revenue").desc_nulls_last())

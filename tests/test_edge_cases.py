@@ -257,3 +257,19 @@ def test_tenure_groups_sizes(spark):
              .groupBy("g").count().orderBy("g").collect())
     assert [r["count"] for r in sizes] == [3, 3, 3, 2, 2, 2, 2, 2, 2, 2]
     assert out[0].avg_tenure == 4.0  # the NULL tenure is in group 1 but not averaged
+
+
+def test_subsidiary_link_audit(spark):
+    rows = [
+        {"coref": "P", "subsidiarytype": "Parent"},
+        {"coref": "S1", "subsidiarytype": "Subsidiary", "holdingcoref": "P"},
+        {"coref": "S2", "subsidiarytype": "Subsidiary", "holdingcoref": "S1"},   # two links deep
+        {"coref": "S3", "subsidiarytype": "Subsidiary", "holdingcoref": None},
+        {"coref": "S4", "subsidiarytype": "Subsidiary", "holdingcoref": ""},
+        {"coref": "S5", "subsidiarytype": "Subsidiary", "holdingcoref": "GONE"},
+        {"coref": "S6", "subsidiarytype": "Subsidiary", "holdingcoref": "S6"},   # points at itself
+    ]
+    df = live_clean_df(spark, rows)
+    got = {r.rule: r.violations for r in live.subsidiary_link_audit(df, live.ultimate_parent_groups(df)).collect()}
+    assert got == {"missing_link": 1, "empty_link": 1, "dangling_link": 1, "circular_link": 1,
+                   "indirect_link": 1}
