@@ -76,3 +76,50 @@ def share_over(count: ColumnOrName, partition: list[str] | None = None) -> Colum
     """
     w = Window.partitionBy(*partition) if partition else Window.partitionBy()
     return F.sum(col(count)).over(w)
+
+
+def distribution(df: DataFrame, keys: list[str], value: ColumnOrName, *, rows: str | None = None,
+                 mean: str | None = None, mean_places: int = 2,
+                 percentiles: dict[str, float] | None = None) -> DataFrame:
+    """Row count, rounded mean and exact percentiles per group, in one aggregation.
+
+    Everything is derived from one (value, frequency) table per group, so the
+    input is shuffled once. ``rows`` names the row count (NULL values
+    included), ``mean`` the mean of non-NULL values rounded half away from
+    zero to ``mean_places``, and each percentile is interpolated at position
+    p * (n - 1) of the sorted non-NULL values. Every group of the input is
+    present; a group without non-NULL values gets NULL statistics.
+    """
+    percentiles = percentiles or {}
+    v = col(value).alias("_v")
+    freq = df.select(*keys, v).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_f"))
+    known = F.col("_v").isNotNull()
+    counted = F.when(known, F.col("_f"))
+    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    running = by_key.orderBy(F.col("_v").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    freq = (freq.withColumn("_cum", F.sum(counted).over(running))
+            .withColumn("_n", F.sum(counted).over(by_key)))
+    first, last = F.col("_cum") - F.col("_f"), F.col("_cum") - 1
+    aggs: list[Column] = []
+    if rows:
+        aggs.append(F.sum("_f").alias(rows))
+    if mean:
+        aggs.append(rounded_ratio(F.sum(F.when(known, F.col("_v") * F.col("_f"))), F.sum(counted),
+                                  places=mean_places).alias(mean))
+    for name, p in percentiles.items():
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        lo = F.floor(pos)
+        hi = F.least(lo + 1, F.col("_n") - 1)
+        aggs += [
+            F.min(F.when(known & (first <= lo) & (lo <= last), F.col("_v"))).alias(f"_{name}_lo"),
+            F.min(F.when(known & (first <= hi) & (hi <= last), F.col("_v"))).alias(f"_{name}_hi"),
+            F.max(F.when(known, pos - lo)).alias(f"_{name}_frac"),
+        ]
+    stats = freq.groupBy(*keys).agg(*aggs)
+    out = [F.col(k) for k in keys] + ([F.col(rows)] if rows else []) + ([F.col(mean)] if mean else [])
+    for name in percentiles:
+        lo_v = F.col(f"_{name}_lo").cast("double")
+        hi_v = F.col(f"_{name}_hi").cast("double")
+        out.append((lo_v + F.col(f"_{name}_frac") * (hi_v - lo_v)).alias(name))
+    return stats.select(*out)

@@ -17,7 +17,7 @@ from subscope.functions.columns import pct, scalar
 from subscope.operators.graph import resolve_roots
 from subscope.operators.ordering import asc, desc
 from subscope.operators.ranking import global_position, ntile_of_position
-from subscope.operators.stats import exact_percentiles, join_on_keys, rounded_mean
+from subscope.operators.stats import distribution, join_on_keys
 
 
 def parent_group_revenue(live: DataFrame, fee: int = 100) -> DataFrame:
@@ -38,11 +38,11 @@ def tenure_deciles(live: DataFrame, n: int = 10) -> DataFrame:
     total = scalar(placed.agg(F.count(F.lit(1))))
     grouped = placed.withColumn("tenure_pctile_group", ntile_of_position("position", total, n))
     key = ["tenure_pctile_group"]
-    means = grouped.groupBy(*key).agg(rounded_mean("tenure", 3).alias("avg_tenure"),
-                                      rounded_mean("noofanchorings", 3).alias("avg_anchorings"))
-    med_t = exact_percentiles(grouped, key, "tenure", {"median_tenure": 0.5})
-    med_a = exact_percentiles(grouped, key, "noofanchorings", {"median_no_anchorings": 0.5})
-    out = join_on_keys(join_on_keys(means, med_t, key, "left"), med_a, key, "left")
+    tenure = distribution(grouped, key, "tenure", mean="avg_tenure", mean_places=3,
+                          percentiles={"median_tenure": 0.5})
+    anchorings = distribution(grouped, key, "noofanchorings", mean="avg_anchorings", mean_places=3,
+                              percentiles={"median_no_anchorings": 0.5})
+    out = join_on_keys(tenure, anchorings, key, "inner")
     return out.select("tenure_pctile_group", "avg_tenure", "avg_anchorings", "median_tenure",
                       "median_no_anchorings").orderBy("tenure_pctile_group")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from subscope import rules
 from subscope.functions.columns import bucket, completed_years, exact_percentage, money, pct, scalar
-from subscope.operators.stats import exact_percentiles, join_on_keys, rounded_mean, share_over
+from subscope.operators.stats import distribution, join_on_keys, share_over
 
 
 def _is(c: str, value: str) -> Column:
@@ -127,10 +127,9 @@ def outcomes_by_client_tier(renewals: DataFrame) -> DataFrame:
 
 def clients_by_band(renewals: DataFrame) -> DataFrame:
     """Mean, median and 75th percentile of client counts per band."""
-    means = renewals.groupBy("band").agg(rounded_mean("clients", 2).alias("avg_clients"))
-    pcts = exact_percentiles(renewals, ["band"], "clients",
-                             {"median_clients": 0.5, "p75_clients": 0.75})
-    return join_on_keys(means, pcts, ["band"], "left").orderBy(F.col("band").asc_nulls_last())
+    return distribution(renewals, ["band"], "clients", mean="avg_clients", mean_places=2,
+                        percentiles={"median_clients": 0.5, "p75_clients": 0.75}) \
+        .orderBy(F.col("band").asc_nulls_last())
 
 
 def renewal_band_mix(renewals: DataFrame) -> DataFrame:
@@ -219,12 +218,12 @@ def price_objections_detail(renewals: DataFrame) -> DataFrame:
     """Price objections by status and band: revenue, share and head count."""
     rows = renewals.where(_is("prospectstatus_category", rules.PRICE_CATEGORY))
     keys = ["prospectstatus", "band"]
-    g = rows.groupBy(*keys).agg(_n().alias("total"), F.sum("price").alias("_rev"),
-                                rounded_mean("employees", 2).alias("avg_employees"))
+    g = rows.groupBy(*keys).agg(_n().alias("total"), F.sum("price").alias("_rev"))
     g = g.select(*keys, "total", money("_rev").alias("lost_revenue"),
-                 pct("total", share_over("total")).alias("pct_total"), "avg_employees")
-    med = exact_percentiles(rows, keys, "employees", {"median_employees": 0.5})
-    return join_on_keys(g, med, keys, "left").orderBy(F.desc("total"))
+                 pct("total", share_over("total")).alias("pct_total"))
+    emp = distribution(rows, keys, "employees", mean="avg_employees", mean_places=2,
+                       percentiles={"median_employees": 0.5})
+    return join_on_keys(g, emp, keys, "left").orderBy(F.desc("total"))
 
 
 def _band_loss_split(renewals: DataFrame, part: Column, names: dict[str, str]) -> DataFrame:
@@ -414,11 +413,11 @@ def tenure_by_outcome(renewals: DataFrame, supplemental: DataFrame) -> DataFrame
     j = _with_supplemental(renewals, supplemental,
                            ["renewaldate", "prospectoutcome", "prospectstatus_category"],
                            ["registrationdate", "companytype", "industrysector"])
-    j = j.withColumn("_tenure", completed_years("registrationdate", "renewaldate"))
+    tenure = completed_years("registrationdate", "renewaldate")
     keys = ["prospectoutcome", "companytype"]
-    g = j.groupBy(*keys).agg(_n().alias("total"), rounded_mean("_tenure", 2).alias("avg_tenure"))
-    med = exact_percentiles(j, keys, "_tenure", {"median_tenure": 0.5})
-    return join_on_keys(g, med, keys, "left").orderBy(F.col("avg_tenure").desc_nulls_last())
+    return distribution(j, keys, tenure, rows="total", mean="avg_tenure", mean_places=2,
+                        percentiles={"median_tenure": 0.5}) \
+        .orderBy(F.col("avg_tenure").desc_nulls_last())
 
 
 def retained_package_mix(renewals: DataFrame, live: DataFrame) -> DataFrame:
