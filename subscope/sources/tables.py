@@ -80,20 +80,37 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spread_small_scan(check_schema(df, RAW_SCHEMAS[name], name))
 
 
-def load_staging_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+def load_staging_csv(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
     """A raw CSV export read with its declared schema (header row, UTF-8).
 
     An unquoted empty field is NULL and a quoted empty field stays the empty
-    string, so the two kinds of "missing" survive the import.
+    string, so the two kinds of "missing" survive the import. Set
+    ``multi_line`` when quoted fields may hold line breaks (each file is then
+    read by one task).
     """
     schema = RAW_SCHEMAS[name]
     df = (spark.read.schema(schema)
           .option("header", True).option("encoding", "UTF-8").option("mode", "FAILFAST")
-          .option("nullValue", CSV_NULL_TOKEN).option("emptyValue", "")
+          .option("nullValue", CSV_NULL_TOKEN).option("emptyValue", "").option("escape", '"')
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .option("multiLine", multi_line)
           .csv(path))
     return df
 
 
+def write_csv_export(df: DataFrame, path: str) -> None:
+    """Write a table as CSV export files that ``load_staging_csv`` reads back exactly.
+
+    NULL is written as an unquoted empty field and empty text as a quoted
+    one (``""``), so the two kinds of "missing" survive the round trip;
+    surrounding spaces are kept (Spark's writer trims them by default).
+    """
+    (df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8")
+     .option("nullValue", "").option("emptyValue", '""').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
+
+
 # ---------------------------------------------------------------- publishing
 
 def _fs(spark: SparkSession, path: str):

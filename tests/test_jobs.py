@@ -156,3 +156,18 @@ def test_ingest_counts_and_schema_check(spark, sf001):
     wrong = spark.read.parquet(os.path.join(sf001, "price_list.parquet")).withColumnRenamed("band", "tier")
     with pytest.raises(SchemaMismatch):
         check_schema(wrong, RAW_SCHEMAS["price_list"], "price_list")
+
+
+def test_csv_export_round_trip(spark, sf0001):
+    from subscope.sources.tables import load_staging_csv, read_raw, write_csv_export
+    base = scratch(spark, "csv")
+    for name in RAW_SCHEMAS:
+        df = read_raw(spark, sf0001, name)
+        write_csv_export(df, f"{base}/{name}")
+        back = load_staging_csv(spark, f"{base}/{name}", name, multi_line=True)
+        assert back.schema == df.schema
+        assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+        empties = [c for c, t in df.dtypes if t == "string"]
+        for c in empties:
+            assert back.where(F.col(c) == "").count() == df.where(F.col(c) == "").count()
+            assert back.where(F.col(c).isNull()).count() == df.where(F.col(c).isNull()).count()
