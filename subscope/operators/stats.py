@@ -19,7 +19,7 @@ from subscope.functions.columns import ColumnOrName, col, rounded_ratio
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` treating NULL keys as equal (group results share NULL groups)."""
     if not keys:
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        raise ValueError("join_on_keys needs at least one key")
     cond = [left[k].eqNullSafe(right[k]) for k in keys]
     joined = left.join(right, cond, how)
     rest = [right[c] for c in right.columns if c not in keys]
