@@ -172,49 +172,55 @@ def audit_superseded_rows(raw_renewals: DataFrame, prices: DataFrame) -> DataFra
         F.col("coref_raw").alias("coref"), "renewaldate", "row_num")
 
 
-def _rule(name: str, count: DataFrame) -> DataFrame:
-    return count.select(F.lit(name).alias("rule"), F.col("v").cast("long").alias("violations"))
-
-
-def _repeated_key_count(df: DataFrame) -> DataFrame:
-    return _repeated_keys(df).agg(F.count(F.lit(1)).alias("v"))
-
-
 def audit_postconditions(renewals: DataFrame, live: DataFrame, supplemental: DataFrame) -> DataFrame:
     """Leftover duplicate keys and NULL company types in the clean tables."""
-    parts = [
-        _rule("renewal_repeated_corefs", _repeated_key_count(renewals)),
-        _rule("live_repeated_corefs", _repeated_key_count(live)),
-        _rule("supplemental_null_companytype",
-              supplemental.agg(F.count_if(F.col("companytype").isNull()).alias("v"))),
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    def repeated(df: DataFrame, name: str) -> DataFrame:
+        per_key = df.groupBy("coref").agg(F.count(F.lit(1)).alias("_rows"))
+        return per_key.agg(F.count_if(F.col("_rows") > 1).alias(name))
+    nulls = supplemental.agg(F.count_if(F.col("companytype").isNull()).alias("supplemental_null_companytype"))
+    return (_rules(repeated(renewals, "renewal_repeated_corefs"), ["renewal_repeated_corefs"])
+            .unionByName(_rules(repeated(live, "live_repeated_corefs"), ["live_repeated_corefs"]))
+            .unionByName(_rules(nulls, ["supplemental_null_companytype"])))
+
+
+def _rules(counts: DataFrame, names: list[str]) -> DataFrame:
+    """One (rule, violations) row per named column of a one-row aggregate."""
+    stacked = F.stack(F.lit(len(names)), *[x for n in names for x in (F.lit(n), F.col(n))])
+    return counts.select(stacked.alias("rule", "violations")).select(
+        "rule", F.col("violations").cast("long").alias("violations"))
 
 
 def data_quality_report(raw_prices: DataFrame, raw_renewals: DataFrame,
                         raw_supplemental: DataFrame, raw_live: DataFrame) -> DataFrame:
-    """One count per known defect of the raw exports, as a pre-cleaning checklist."""
+    """One count per known defect of the raw exports, as a pre-cleaning checklist.
+
+    Each export is read once and grouped once by coref; every rule of that
+    export is a conditional count in the same aggregate (partial aggregation
+    absorbs a customer with very many rows), and a second tiny aggregate sums
+    the per-customer counts.
+    """
     bands = broadcast_if_small(raw_prices.select(C.trim_spaces("band").alias("_band")).distinct())
-    unlisted = raw_live.select("band").join(bands, F.col("band") == F.col("_band"), "left_anti")
-    supp_keys = raw_supplemental.select("coref").distinct()
-    live_counts = raw_live.agg(
-        F.count_if(F.col("tenure").isNull()).alias("missing_tenure"),
-        F.count_if(F.coalesce(F.col("renewaldate"), F.lit("")) == F.lit("")).alias("missing_renewal"))
-    parts = [
-        _rule("live_repeated_corefs", _repeated_key_count(raw_live)),
-        _rule("renewal_repeated_corefs", _repeated_key_count(raw_renewals)),
-        _rule("renewal_without_supplemental",
-              raw_renewals.select("coref").distinct().join(supp_keys, "coref", "left_anti")
-              .agg(F.count(F.lit(1)).alias("v"))),
-        _rule("live_unlisted_band", unlisted.agg(F.count(F.lit(1)).alias("v"))),
-        _rule("live_missing_tenure", live_counts.select(F.col("missing_tenure").alias("v"))),
-        _rule("live_missing_renewaldate", live_counts.select(F.col("missing_renewal").alias("v"))),
-        _rule("renewal_bad_date",
-              raw_renewals.agg(F.count_if(C.mdy_date_failed("renewaldate")).alias("v"))),
-        _rule("supplemental_missing_companytype",
-              raw_supplemental.agg(F.count_if(F.col("companytype").isNull()).alias("v"))),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    live = raw_live.join(bands, F.col("band") == F.col("_band"), "left").groupBy("coref").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("tenure").isNull()).alias("_tenure"),
+        F.count_if(F.coalesce(F.col("renewaldate"), F.lit("")) == F.lit("")).alias("_renewal"),
+        F.count_if(F.col("_band").isNull()).alias("_unlisted"))
+    live_counts = live.agg(
+        F.count_if(F.col("_rows") > 1).alias("live_repeated_corefs"),
+        F.sum("_unlisted").alias("live_unlisted_band"),
+        F.sum("_tenure").alias("live_missing_tenure"),
+        F.sum("_renewal").alias("live_missing_renewaldate"))
+    supp = raw_supplemental.groupBy("coref").agg(
+        F.count_if(F.col("companytype").isNull()).alias("_no_type"))
+    ren = raw_renewals.groupBy("coref").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(C.mdy_date_failed("renewaldate")).alias("_bad_date"))
+    ren = ren.join(supp.select("coref", F.lit(True).alias("_has_supp")), "coref", "left")
+    ren_counts = ren.agg(
+        F.count_if(F.col("_rows") > 1).alias("renewal_repeated_corefs"),
+        F.count_if(F.col("_has_supp").isNull()).alias("renewal_without_supplemental"),
+        F.sum("_bad_date").alias("renewal_bad_date"))
+    supp_counts = supp.agg(F.sum("_no_type").alias("supplemental_missing_companytype"))
+    return (_rules(live_counts, live_counts.columns)
+            .unionByName(_rules(ren_counts, ren_counts.columns))
+            .unionByName(_rules(supp_counts, supp_counts.columns)))
