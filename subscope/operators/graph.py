@@ -16,10 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subscope.sources.tables import scratch_root
+
 OPEN, ROOT, BROKEN = "open", "root", "broken"
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
+    scratch_root(df.sparkSession)  # the checkpoint folder named by the session
     return df.checkpoint(eager=True)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscope.operators.ordering import SortKey, encode
+from subscope.sources.tables import scratch_root
 
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -39,6 +40,7 @@ def global_position(df: DataFrame, order: list[SortKey], num_partitions: int | N
     # Numbers come from row ids, so the numbered rows are written once to the
     # checkpoint folder: every later use, and any recomputation after a lost
     # executor, reads the same numbering, and the input is not rebuilt.
+    scratch_root(spark)  # the checkpoint folder named by the session
     ranked = ranged.checkpoint(eager=True)
     # One row per partition: the number of rows before it.
     counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

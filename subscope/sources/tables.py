@@ -121,12 +121,22 @@ def _fs(spark: SparkSession, path: str):
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    The setting is read from the session. Only a local-mode session without
+    one gets a fresh temporary folder of its own; on a cluster a missing
+    setting is an error, since a machine-local folder would not survive the
+    loss of an executor.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        import tempfile
+        d = tempfile.mkdtemp(prefix="subscope-checkpoints-")
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 
