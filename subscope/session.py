@@ -3,8 +3,9 @@
 The plans rely on adaptive execution: it coalesces small shuffle
 partitions, splits skewed join partitions (a parent account with very many
 subsidiaries, one customer with very many client rows) and may turn a
-shuffle join into a broadcast once the real sizes are known. Dates carry
-no time zone, so the session clock is UTC.
+shuffle join into a broadcast once the real sizes are known (static size
+estimates alone never trigger a broadcast). Dates carry no time zone, so
+the session clock is UTC.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ DEFAULTS: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Broadcast a join side only once its real size has been measured at run
+    # time (adaptive execution), never on a static estimate alone.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
