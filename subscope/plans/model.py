@@ -13,7 +13,7 @@ Training and scoring run in Spark ML, distributed over the partitions.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -57,8 +57,10 @@ def churn_pipeline() -> Pipeline:
         inputCols=[f"{c}_idx" for c in CATEGORICAL] + [f"{c}_filled" for c in NUMERIC] +
         [f"{c}_missing" for c in NUMERIC],
         outputCol="features")
-    model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4,
-                          maxBins=64, seed=7)
+    # A forest of shallow trees: robust on small samples, trained tree by tree
+    # across the partitions, and scored in one pass.
+    model = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100, maxDepth=6,
+                                   maxBins=64, seed=7)
     return Pipeline(stages=[*indexers, imputer, assembler, model])
 
 
