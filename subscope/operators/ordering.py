@@ -87,16 +87,3 @@ def keep_first_per_key(df: DataFrame, keys: list[str], order: list[SortKey]) ->
     w = Window.partitionBy(*keys).orderBy(*sort_columns(order), *rest)
     return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
 
-
-def keep_first_per_key_aggregate(df: DataFrame, keys: list[str], order: list[SortKey]) -> DataFrame:
-    """As ``keep_first_per_key``, as a ``min`` over the encoded ordering.
-
-    An aggregate with map-side partial aggregation; useful where the
-    window form cannot be used (for example inside a streaming aggregation).
-    """
-    cols = df.columns
-    encoded = encode(df, order)
-    fields = [e.alias(f"k{i}") for i, e in enumerate(encoded)]
-    fields.append(F.struct(*[F.col(c) for c in cols]).alias("row"))
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("best"))
-    return best.select(*[F.col(f"best.row.{c}").alias(c) for c in cols])

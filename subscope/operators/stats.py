@@ -27,48 +27,6 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     return joined.select(*keep, *[left[c] for c in left.columns if c not in keys], *rest)
 
 
-def exact_percentiles(df: DataFrame, keys: list[str], value: ColumnOrName,
-                      percentiles: dict[str, float]) -> DataFrame:
-    """Exact, linearly interpolated percentiles per group of ``keys``.
-
-    For each name and p in ``percentiles`` the result holds the value at
-    position p * (n - 1) of the group's sorted non-NULL values (positions
-    from 0), interpolating between neighbours, as a double. Groups without
-    non-NULL values are absent.
-    """
-    v = col(value).alias("_v")
-    freq = (df.select(*keys, v).where(F.col("_v").isNotNull())
-            .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_f")))
-    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    running = by_key.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    freq = (freq.withColumn("_cum", F.sum("_f").over(running))
-            .withColumn("_n", F.sum("_f").over(by_key)))
-    # This value occupies the 0-based sorted positions [_cum - _f, _cum - 1].
-    first, last = F.col("_cum") - F.col("_f"), F.col("_cum") - 1
-    aggs: list[Column] = []
-    for name, p in percentiles.items():
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        lo = F.floor(pos)
-        hi = F.least(lo + 1, F.col("_n") - 1)
-        aggs += [
-            F.min(F.when((first <= lo) & (lo <= last), F.col("_v"))).alias(f"_{name}_lo"),
-            F.min(F.when((first <= hi) & (hi <= last), F.col("_v"))).alias(f"_{name}_hi"),
-            F.max(pos - lo).alias(f"_{name}_frac"),
-        ]
-    stats = freq.groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys]
-    for name in percentiles:
-        lo_v = F.col(f"_{name}_lo").cast("double")
-        hi_v = F.col(f"_{name}_hi").cast("double")
-        out.append((lo_v + F.col(f"_{name}_frac") * (hi_v - lo_v)).alias(name))
-    return stats.select(*out)
-
-
-def rounded_mean(value: ColumnOrName, places: int) -> Column:
-    """Aggregate: mean of non-NULL values, rounded half away from zero."""
-    return rounded_ratio(F.sum(col(value)), F.count(col(value)), places=places)
-
-
 def share_over(count: ColumnOrName, partition: list[str] | None = None) -> Column:
     """Window total of an aggregated column, over all groups or within ``partition``.
 

@@ -23,8 +23,6 @@ from subscope.operators.joins import broadcast_if_small, count_per_key, unique_o
 from subscope.operators.ordering import SortKey, asc, desc, keep_first_per_key
 
 LIVE_DATE_COLUMNS = ["accountstagedate", "registrationdate", "renewaldate", "auditstatusdate"]
-RENEWAL_COLUMNS = ["coref", "renewaldate", "employees", "product", "prospectstatus",
-                   "prospectoutcome", "clients", "price", "band", "prospectstatus_category"]
 
 
 # ------------------------------------------------------------------ price list

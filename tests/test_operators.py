@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subscope.operators.graph import resolve_roots
 from subscope.operators.ordering import asc, desc, keep_first_per_key
 from subscope.operators.ranking import global_position, ntile_of_position, rank_within
-from subscope.operators.stats import exact_percentiles
+from subscope.operators.stats import distribution
 
 
 def brute_roots(links: dict[str, str | None]):
@@ -101,9 +101,15 @@ def test_exact_percentiles_match_builtin(spark):
     rnd = random.Random(11)
     rows = [(rnd.choice(["x", "y", None]), rnd.choice([None, 0, 1, 1, 2, 5, 8])) for _ in range(300)]
     df = spark.createDataFrame(rows, "k string, v int")
-    ours = {r.k: (r.p50, r.p75) for r in exact_percentiles(df, ["k"], "v", {"p50": 0.5, "p75": 0.75}).collect()}
-    ref = {r.k: (r.p50, r.p75) for r in df.groupBy("k").agg(
-        F.percentile("v", 0.5).alias("p50"), F.percentile("v", 0.75).alias("p75")).collect()}
+    ours = {r.k: (r.p50, r.p75, r.n) for r in distribution(
+        df, ["k"], "v", rows="n", percentiles={"p50": 0.5, "p75": 0.75}).collect()}
+    ref = {r.k: (r.p50, r.p75, r.n) for r in df.groupBy("k").agg(
+        F.percentile("v", 0.5).alias("p50"), F.percentile("v", 0.75).alias("p75"),
+        F.count(F.lit(1)).alias("n")).collect()}
     assert ours.keys() == ref.keys()
     for k in ref:
-        assert abs(ours[k][0] - ref[k][0]) < 1e-9 and abs(ours[k][1] - ref[k][1]) < 1e-9
+        if ref[k][0] is None:
+            assert ours[k][0] is None and ours[k][1] is None
+        else:
+            assert abs(ours[k][0] - ref[k][0]) < 1e-9 and abs(ours[k][1] - ref[k][1]) < 1e-9
+        assert ours[k][2] == ref[k][2]
