@@ -88,8 +88,8 @@ def test_stream_restart_gives_clean_table(spark, data):
 def test_stream_jobs_equal_batch(spark, sf001, data):
     same_rows(table_jobs.stream_renewal_latest(spark, sf001), data.renewals)
     same_rows(table_jobs.stream_outcomes_by_band(spark, sf001), renewals.outcomes_by_band(data.renewals))
-    live = table_jobs.stream_live_survivorship(spark, sf001)
-    assert live.count() == data.live.select("coref").distinct().count()
+    # One export file is one micro-batch, so the stream sees the whole table at once.
+    same_rows(table_jobs.stream_live_survivorship(spark, sf001), data.live)
 
 
 def test_churn_model_held_out_quality(spark, sf001):
