@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subscope.operators.joins import broadcast_if_small
 from subscope.plans import cleaning
 from subscope.sources.tables import publish, read_published
 
@@ -34,7 +35,10 @@ def merge_batch(current: DataFrame | None, batch_raw: DataFrame, prices: DataFra
     incoming = prepare_batch(batch_raw, prices)
     if current is None:
         return cleaning.keep_first_per_key(incoming, ["coref_raw"], cleaning.renewal_latest_order())
-    touched = incoming.select("coref_raw").distinct()
+    # The batch's customers are at most the batch's rows: after a size check
+    # they are broadcast, so the kept table is filtered in place and never
+    # shuffled; a batch too large for that falls back to a shuffle join.
+    touched = broadcast_if_small(incoming.select("coref_raw").distinct())
     untouched = current.join(touched, "coref_raw", "left_anti")
     contested = current.join(touched, "coref_raw", "left_semi").unionByName(incoming)
     decided = cleaning.keep_first_per_key(contested, ["coref_raw"], cleaning.renewal_latest_order())

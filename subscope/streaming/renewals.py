@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscope.functions import columns as C
+from subscope.operators.joins import broadcast_if_small
 from subscope.plans import cleaning, merging
 from subscope.plans.renewals import outcomes_by_band
 from subscope.schemas import RAW_SCHEMAS
@@ -125,8 +126,17 @@ def keep_live_current(stream: DataFrame, prices: DataFrame, state_root: str, che
         latest = C.scalar(seen.agg(F.max("accountstagedate")))
         imputed = typed.withColumn("tenure", F.coalesce(
             F.col("tenure"), cleaning.estimated_tenure(F.col("registrationdate"), latest)))
-        rows = imputed if current is None else current.unionByName(imputed)
-        publish(cleaning.live_survivorship(rows), state_root, KEPT_LIVE, version)
+        if current is None:
+            kept = cleaning.live_survivorship(imputed)
+        else:
+            # Only the batch's customers are re-decided; their keys (at most
+            # the batch's rows, size-checked) are broadcast, so the kept rows
+            # of everyone else are filtered in place, not shuffled.
+            touched = broadcast_if_small(imputed.select("coref").distinct())
+            untouched = current.join(touched, "coref", "left_anti")
+            contested = current.join(touched, "coref", "left_semi").unionByName(imputed)
+            kept = untouched.unionByName(cleaning.live_survivorship(contested))
+        publish(kept, state_root, KEPT_LIVE, version)
 
     _run(stream, upsert, checkpoint, once)
 
