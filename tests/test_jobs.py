@@ -171,3 +171,26 @@ def test_csv_export_round_trip(spark, sf0001):
         for c in empties:
             assert back.where(F.col(c) == "").count() == df.where(F.col(c) == "").count()
             assert back.where(F.col(c).isNull()).count() == df.where(F.col(c).isNull()).count()
+
+
+def test_live_stream_over_two_files_equals_cleaning(spark, data):
+    from subscope.functions.columns import mdy_date
+    base = scratch(spark, "live-stream")
+    landing, state, ckpt = f"{base}/landing", f"{base}/state", f"{base}/checkpoint"
+    raw = data.raw_live
+    latest = raw.agg(F.max(mdy_date("accountstagedate"))).first()[0]
+    # The first file holds half the customers and the row with the latest stage
+    # date, so tenure estimates already use the final latest date; customers
+    # with rows in both files are re-decided when the second file arrives.
+    first = (F.pmod(F.xxhash64("coref"), F.lit(2)) == 0) | (mdy_date("accountstagedate") == F.lit(latest))
+    raw.where(first).coalesce(1).write.parquet(f"{landing}/export-0")
+    prices = data.prices
+
+    def run():
+        stream = (spark.readStream.schema(RAW_SCHEMAS["current_live_customers"])
+                  .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(landing))
+        streams.keep_live_current(stream, prices, state, ckpt)
+    run()
+    raw.where(~F.coalesce(first, F.lit(False))).coalesce(1).write.parquet(f"{landing}/export-1")
+    run()
+    same_rows(streams.current_live(spark, state), data.live)
