@@ -26,22 +26,30 @@ def prepare_batch(batch_raw: DataFrame, prices: DataFrame) -> DataFrame:
     return cleaning.without_duplicate_entries(cleaning.renewals_prepared(batch_raw, prices))
 
 
-def merge_batch(current: DataFrame | None, batch_raw: DataFrame, prices: DataFrame) -> DataFrame:
-    """The kept rows after upserting one raw batch into ``current``.
-
-    Only the corefs present in the batch are re-decided; the other kept rows
-    pass through untouched.
+def merge_parts(current: DataFrame | None, batch_raw: DataFrame,
+                prices: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+    """Upsert one raw batch: (rows kept elsewhere, rows replaced, rows now kept).
+
+    Only the corefs present in the batch are re-decided. Their keys are at
+    most the batch's rows: after a size check they are broadcast, so the
+    kept table is filtered in place and never shuffled (a batch too large
+    for that falls back to a shuffle join). The replaced and decided rows
+    are what a downstream running count retracts and adds.
     """
     incoming = prepare_batch(batch_raw, prices)
+    order = cleaning.renewal_latest_order()
     if current is None:
-        return cleaning.keep_first_per_key(incoming, ["coref_raw"], cleaning.renewal_latest_order())
-    # The batch's customers are at most the batch's rows: after a size check
-    # they are broadcast, so the kept table is filtered in place and never
-    # shuffled; a batch too large for that falls back to a shuffle join.
+        return incoming.limit(0), None, cleaning.keep_first_per_key(incoming, ["coref_raw"], order)
     touched = broadcast_if_small(incoming.select("coref_raw").distinct())
     untouched = current.join(touched, "coref_raw", "left_anti")
-    contested = current.join(touched, "coref_raw", "left_semi").unionByName(incoming)
-    decided = cleaning.keep_first_per_key(contested, ["coref_raw"], cleaning.renewal_latest_order())
+    replaced = current.join(touched, "coref_raw", "left_semi")
+    decided = cleaning.keep_first_per_key(replaced.unionByName(incoming), ["coref_raw"], order)
+    return untouched, replaced, decided
+
+
+def merge_batch(current: DataFrame | None, batch_raw: DataFrame, prices: DataFrame) -> DataFrame:
+    """The kept rows after upserting one raw batch into ``current``."""
+    untouched, _, decided = merge_parts(current, batch_raw, prices)
     return untouched.unionByName(decided)
 
 

@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from subscope.functions import columns as C
 from subscope.operators.joins import broadcast_if_small
+from subscope import rules
 from subscope.plans import cleaning, merging
-from subscope.plans.renewals import outcomes_by_band
 from subscope.schemas import RAW_SCHEMAS
 from subscope.sources.tables import latest_version, publish, read_published
 
 KEPT_RENEWALS = "renewals_kept"
-BAND_OUTCOMES = "outcomes_by_band"
+OUTCOME_COUNTS = "band_outcome_counts"
 KEPT_LIVE = "live_kept"
 
 
@@ -62,29 +62,57 @@ def renewal_export_stream(spark: SparkSession, folder: str, files: str = "*.parq
     return _export_stream(spark, "renewing_customers", folder, files, max_files)
 
 
+def _outcome_counts(kept_rows: DataFrame, sign: int) -> DataFrame:
+    """Signed row counts per (band, outcome) of prepared renewal rows."""
+    outcome = F.when(cleaning.marks_pending(F.col("prospectstatus_raw")), F.lit(rules.PENDING_OUTCOME)) \
+        .otherwise(F.col("prospectoutcome_raw"))
+    return kept_rows.groupBy(F.col("band"), outcome.alias("prospectoutcome")).agg(
+        (F.count(F.lit(1)) * sign).alias("n"))
+
+
+def band_outcomes_from_counts(counts: DataFrame) -> DataFrame:
+    """outcomes_by_band from running (band, outcome, n) counts."""
+    def of(outcome: str):
+        return F.sum(F.when(F.col("prospectoutcome") == F.lit(outcome), F.col("n")).otherwise(0))
+    g = counts.groupBy("band").agg(F.sum("n").alias("clients_in_band"), of(rules.WON).alias("renewed_clients"),
+                                   of(rules.LOST).alias("lost_clients"),
+                                   of(rules.PENDING_OUTCOME).alias("pending_clients"))
+    g = g.where(F.col("clients_in_band") > 0)
+    return g.select(
+        "band", "clients_in_band", "renewed_clients", "lost_clients", "pending_clients",
+        C.pct("renewed_clients", "clients_in_band").alias("band_renewal_rate_pct"),
+        C.pct("lost_clients", "clients_in_band").alias("band_loss_rate_pct"),
+        C.pct("pending_clients", "clients_in_band").alias("band_pending_rate_pct"))
+
+
 def keep_renewals_current(stream: DataFrame, prices: DataFrame, state_root: str, checkpoint: str,
                           with_band_outcomes: bool = False, once: bool = True) -> None:
     """Upsert each micro-batch of raw renewal rows into the kept-rows table.
 
-    With ``with_band_outcomes`` the running outcome counts per band are
-    republished after every batch from the kept rows, so a superseded or
-    duplicate row stops counting as soon as a better row for its customer
-    arrives.
+    With ``with_band_outcomes`` a running count per (band, outcome) is kept
+    beside the rows: each batch adds its newly kept rows and retracts the
+    rows they replace, so a superseded or duplicate row stops counting as
+    soon as a better row for its customer arrives, and the per-batch work on
+    the counts follows the batch, not the table.
     """
     spark = stream.sparkSession
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         version = _version(batch_id)
         current = _current(spark, state_root, KEPT_RENEWALS)
-        merged = merging.merge_batch(current, batch, prices)
-        path = publish(merged, state_root, KEPT_RENEWALS, version)
+        untouched, replaced, decided = merging.merge_parts(current, batch, prices)
         if with_band_outcomes:
-            kept = spark.read.parquet(path)
-            band_rows = kept.select(
-                F.col("band"),
-                F.when(cleaning.marks_pending(F.col("prospectstatus_raw")), F.lit("Pending"))
-                .otherwise(F.col("prospectoutcome_raw")).alias("prospectoutcome"))
-            publish(outcomes_by_band(band_rows), state_root, BAND_OUTCOMES, version)
+            # The counts version is committed first: if the rows commit then
+            # fails, a replay recomputes both from the same previous rows.
+            counts = _current(spark, state_root, OUTCOME_COUNTS)
+            delta = _outcome_counts(decided, 1)
+            if replaced is not None:
+                delta = delta.unionByName(_outcome_counts(replaced, -1))
+            if counts is not None:
+                delta = delta.unionByName(counts)
+            running = delta.groupBy("band", "prospectoutcome").agg(F.sum("n").alias("n")).where("n <> 0")
+            publish(running, state_root, OUTCOME_COUNTS, version)
+        publish(untouched.unionByName(decided), state_root, KEPT_RENEWALS, version)
 
     _run(stream, upsert, checkpoint, once)
 
@@ -95,7 +123,9 @@ def current_renewals(spark: SparkSession, state_root: str, supplemental_raw: Dat
 
 
 def current_band_outcomes(spark: SparkSession, state_root: str) -> DataFrame:
-    return read_published(spark, state_root, BAND_OUTCOMES).orderBy(F.col("band").asc_nulls_last())
+    """Outcome counts and rates per band as kept by the stream so far."""
+    counts = read_published(spark, state_root, OUTCOME_COUNTS)
+    return band_outcomes_from_counts(counts).orderBy(F.col("band").asc_nulls_last())
 
 
 # ------------------------------------------------------------------ live
