@@ -6,9 +6,10 @@ distance covered doubles and a chain of length L is resolved in about
 log2(L) rounds, each one distributed join. Rounds stop as soon as a round
 resolves no node: by then every node left open leads into a cycle (a
 shorter chain would have closed, and a longer one always closes nodes on
-its way). Cycle minima are found the same way. Each round's state is
-checkpointed to the cluster's checkpoint folder, which cuts the lineage and
-lets a lost executor's work be recomputed from the last round.
+its way). Cycle minima are found the same way. Each round checkpoints only
+the nodes still open to the cluster's checkpoint folder, which cuts the
+lineage and lets a lost executor's work be recomputed from the last round;
+resolved nodes are written once and then only read.
 """
 
 from __future__ import annotations
@@ -48,27 +49,37 @@ def resolve_roots(nodes: DataFrame, key: str = "coref", link: str = "holdingcore
         F.when(F.col("_t").isNotNull(), F.lit(OPEN))
         .when(F.col("nxt").isNotNull(), F.lit(BROKEN)).otherwise(F.lit(ROOT)).alias("st")))
 
-    open_rows = state.where(F.col("st") == OPEN).count()
+    # Resolved nodes never change again: they are written once (as part of
+    # the round that resolved them) and only read afterwards. Each round
+    # writes just the nodes that were still open.
+    done_parts = [state.where(F.col("st") != OPEN)]
+    opened = state.where(F.col("st") == OPEN)
+    open_rows = opened.count()
     while open_rows > 0:
-        opened = state.where(F.col("st") == OPEN)
-        done = state.where(F.col("st") != OPEN)
-        look = state.select(F.col("x").alias("_x"), F.col("p").alias("_p"),
-                            F.col("d").alias("_d"), F.col("st").alias("_st"))
-        stepped = opened.join(look, opened["p"] == look["_x"], "inner").select(
+        look = opened
+        for part in done_parts:
+            look = look.unionByName(part)
+        look = look.select(F.col("x").alias("_x"), F.col("p").alias("_p"),
+                           F.col("d").alias("_d"), F.col("st").alias("_st"))
+        stepped = _checkpoint(opened.join(look, opened["p"] == look["_x"], "inner").select(
             "x", F.col("_p").alias("p"), (F.col("d") + F.col("_d")).alias("d"),
-            F.col("_st").alias("st"))
-        state = _checkpoint(done.unionByName(stepped))
-        still_open = state.where(F.col("st") == OPEN).count()
+            F.col("_st").alias("st")))
+        done_parts.append(stepped.where(F.col("st") != OPEN))
+        opened = stepped.where(F.col("st") == OPEN)
+        still_open = opened.count()
         if still_open == open_rows:
             break  # nothing resolved this round: the rest lead into cycles
         open_rows = still_open
 
-    resolved = state.where(F.col("st") != OPEN).select(
+    finished = done_parts[0]
+    for part in done_parts[1:]:
+        finished = finished.unionByName(part)
+    resolved = finished.select(
         F.col("x").alias(key), F.col("p").alias("root_coref"), F.col("d").cast("int").alias("depth"),
         (F.col("st") == BROKEN).alias("broken_link"), F.lit(False).alias("in_cycle"))
     if open_rows == 0:
         return resolved
-    cyclic = _onto_cycles(state.where(F.col("st") == OPEN).select("x", "p", "d"), open_rows)
+    cyclic = _onto_cycles(opened.select("x", "p", "d"), open_rows)
     minima = _cycle_minima(base, cyclic.select(F.col("p").alias("x")).distinct())
     tagged = cyclic.join(minima, cyclic["p"] == minima["_c"], "inner").select(
         F.col("x").alias(key), F.col("_m").alias("root_coref"), F.lit(None).cast("int").alias("depth"),
