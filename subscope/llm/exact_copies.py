@@ -15,11 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subscope.llm.files import opened, stored
+from subscope.llm.files import numbers_of, paths_of, rows_of, stored
 from subscope.llm.texts import cut, texts_of
 
 BITS = 48
@@ -68,12 +67,11 @@ def find(docs: DataFrame) -> DataFrame:
                     "exact-blocks", maxRecordsPerFile=str(BLOCK_ROWS))
     owners = max(parts, math.ceil(prints.count() / OWNED))
     width = -(-(1 << BITS) // owners)
-    blocks = prints.inputFiles()
-    paths = spark.createDataFrame([(x,) for x in blocks], "path string").repartition(max(1, len(blocks)))
+    paths = paths_of(prints)
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (x for batch in batches for x in batch["path"].to_pylist()):
-            own = np.unique(_column(path, "print"))
+            own = np.unique(numbers_of(path, "print"))
             cuts = np.searchsorted(own, np.arange(owners + 1) * width)
             rows = [(k, path, int(b - a), max(0, int(math.log2(width / (b - a)))), own[a:b] - k * width)
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
@@ -90,18 +88,16 @@ def find(docs: DataFrame) -> DataFrame:
     def suspected(table: pa.Table) -> pa.Table:
         answers = sorted(table.to_pylist(), key=lambda x: x["owner"])
         shared = np.concatenate([np.unpackbits(np.frombuffer(x["bits"], np.uint8))[: x["count"]] for x in answers]).astype(bool)
-        files, at = opened(answers[0]["path"])
-        with files.open_input_file(at) as file:
-            _, inverse, counts = np.unique(_column(answers[0]["path"], "print"), return_inverse=True, return_counts=True)
-            suspect, rows = (shared | (counts > 1))[inverse], []
-            for batch in pq.ParquetFile(file).iter_batches(1024, columns=["doc_id", "digest", "text"]):
-                rows.append(batch.filter(pa.array(suspect[: len(batch)])))
-                suspect = suspect[len(batch) :]
+        _, inverse, counts = np.unique(numbers_of(answers[0]["path"], "print"), return_inverse=True, return_counts=True)
+        suspect, rows = (shared | (counts > 1))[inverse], []
+        for batch in rows_of(answers[0]["path"], ["doc_id", "digest", "text"]):
+            rows.append(batch.filter(pa.array(suspect[: len(batch)])))
+            suspect = suspect[len(batch) :]
         return pa.Table.from_batches(rows)
 
     codes = paths.mapInArrow(sent, "owner int, path string, count int, low int, code binary")
     bitmaps = codes.repartition(owners, "owner").groupBy("owner").applyInArrow(answered, "path string, owner int, count int, bits binary")
-    suspects = (bitmaps.repartition(max(1, len(blocks)), "path").groupBy("path")
+    suspects = (bitmaps.repartition(paths.rdd.getNumPartitions(), "path").groupBy("path")
                 .applyInArrow(suspected, "doc_id long, digest binary, text binary"))
     # Grouping by the text itself compares all bytes; each task sends a text once, however many copies it has.
     groups = (suspects.groupBy("digest", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -111,9 +107,3 @@ def find(docs: DataFrame) -> DataFrame:
             .withColumn("keep_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")))
             .select("doc_id", "keep_id", F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
                     F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")))
-
-
-def _column(path: str, name: str) -> np.ndarray:
-    files, at = opened(path)
-    with files.open_input_file(at) as file:
-        return pq.ParquetFile(file).read([name])[name].to_numpy()

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,3 +36,21 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def paths_of(blocks: DataFrame) -> DataFrame:
+    """The files of a ``stored`` table, one row and one task each."""
+    paths = blocks.inputFiles()
+    return blocks.sparkSession.createDataFrame([(x,) for x in paths], "path string").repartition(max(1, len(paths)))
+
+
+def rows_of(path: str, columns: list[str], size: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The rows of one such file."""
+    files, at = opened(path)
+    with files.open_input_file(at) as file:
+        yield from pq.ParquetFile(file).iter_batches(size, columns=columns)
+
+
+def numbers_of(path: str, column: str) -> np.ndarray:
+    """A whole column of numbers of one such file."""
+    return np.concatenate([np.zeros(0, np.int64), *[x[column].to_numpy() for x in rows_of(path, [column], 1 << 16)]])

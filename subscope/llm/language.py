@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subscope.llm.texts import cut, raw, texts_of
+from subscope.llm.texts import cut, raw, sampled, texts_of
 
 WINDOW = 128
 WIDTHS = (2, 3, 4)
@@ -121,15 +121,14 @@ class ByteNetwork:
 
 
 def learn(docs: DataFrame, usable: Column, sample: int = 12_000) -> ByteNetwork:
-    """Train on one window from the middle of each of at most ``sample`` documents.
+    """Train on one window from the middle of each of about ``sample`` documents, or all if fewer.
 
     Those with a null lang or text, or for which ``usable`` doesn't hold, are
     left out; which of the others are taken depends on a hash of doc_id alone.
     """
     middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - WINDOW // 2)
-    rows = (docs.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0))
-            .select("lang", F.substring("text", middle, F.lit(WINDOW)).alias("text"), F.xxhash64("doc_id").alias("order"))
-            .orderBy("order", "lang", "text").limit(sample).toPandas())
+    rows = (sampled(docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()), sample)
+            .select("lang", F.substring("text", middle, F.lit(WINDOW)).alias("text")).where("text != ''").toPandas())
     if rows.empty:
         raise ValueError("no document has both a text and a language to learn from")
     x, row = windows(pa.array(rows["text"], pa.string()))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscope.llm import contamination, exact_copies, language, licences, packing, token_files, toxicity
+from subscope.llm import contamination, exact_copies, language, language_model, licences, packing, token_files, toxicity
 from subscope.llm.texts import fold
 
 
@@ -60,3 +60,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     hit = contamination.n_hit()
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability; a fifth of the documents is held out of the model."""
+    scored = language_model.score(_table(spark, folder, "documents"), fold(5) != 1)
+    return scored.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

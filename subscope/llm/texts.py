@@ -30,6 +30,12 @@ def fold(modulus: int, key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string")) % modulus
 
 
+def sampled(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
+    """About ``size`` of the rows, by a hash of their key; all if there are no more."""
+    share = min(1.0, size / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 def texts_of(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Key and text alone, under the names doc_id and text; a null text is empty."""
     return docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subscope.llm.texts import ALPHANUMERIC, Words, cut, texts_of
+from subscope.llm.texts import ALPHANUMERIC, Words, cut, sampled, texts_of
 
 BITS = 20
 
@@ -82,7 +82,7 @@ def fit(rows: np.ndarray, words: np.ndarray, positive: np.ndarray, prior: float,
 
 def learn(docs: DataFrame, labels: DataFrame, usable: Column, toxic: int = 4000, unlabelled: int = 12_000,
           words: int = 2000) -> ToxicityModel:
-    """Train on at most ``toxic`` confirmed and ``unlabelled`` other documents.
+    """Train on about ``toxic`` confirmed and ``unlabelled`` other documents, or all if fewer.
 
     Only documents for which ``usable`` holds take part, chosen by a hash of
     doc_id; of a longer text the ``words`` distinct words with the least hashes
@@ -93,9 +93,9 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, toxic: int = 4000,
     prior = known.agg(F.avg(F.col("hit").cast("int"))).first()[0]
     if not prior:
         raise ValueError("no toxic example to learn from")
-    keys = known.where("hit").orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxic).select("doc_id")
-    chosen = (texts_of(docs.where(usable)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled).withColumn("hit", F.lit(False)))
-    # The keys are at most ``toxic`` rows.
+    keys = sampled(known.where("hit"), toxic).select("doc_id")
+    chosen = texts_of(sampled(docs.where(usable), unlabelled)).withColumn("hit", F.lit(False))
+    # The keys are about ``toxic`` rows, however many labels there are.
     confirmed = texts_of(docs).join(F.broadcast(keys), "doc_id", "left_semi").withColumn("hit", F.lit(True))
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
