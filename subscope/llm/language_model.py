@@ -115,7 +115,7 @@ def score(docs: DataFrame, training: Column, strength: float = 50.0, block_rows:
 
     def hashes_of(path: str) -> tuple[np.ndarray, np.ndarray]:
         """All hashes of a block, ascending, and their counts in its training documents."""
-        found, used = [], []
+        found, used = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
         for batch in rows_of(path, ["text", "training"]):
             arcs = Traversal(batch["text"])
             own = np.repeat(batch["training"].to_numpy(zero_copy_only=False), arcs.sizes)

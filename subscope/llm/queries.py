@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscope.llm import contamination, exact_copies, language, language_model, licences, packing, token_files, toxicity
+from subscope.llm import contamination, exact_copies, language, language_model, licences, packing, token_files, toxicity, web_archive
 from subscope.llm.texts import fold
 
 
@@ -66,3 +66,9 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log-probability; a fifth of the documents is held out of the model."""
     scored = language_model.score(_table(spark, folder, "documents"), fold(5) != 1)
     return scored.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record in the web archive, as looked up there by URL."""
+    pages = _table(spark, folder, "pages")
+    return web_archive.lookup(web_archive.write(pages), pages, payloads=False).drop("url", "payload")
