@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscope.llm import contamination, exact_copies, language, language_model, licences, packing, token_files, toxicity, web_archive
+from subscope.llm import contamination, exact_copies, language, language_model, licences, near_copies, packing, token_files, toxicity, web_archive
 from subscope.llm.texts import fold
 
 
@@ -68,6 +68,11 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies, by shingles of four words."""
+    return near_copies.find(_table(spark, folder, "documents"), length=4)
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's record in the web archive, as looked up there by URL."""
     pages = _table(spark, folder, "pages")
