@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subscope.llm.files import stored
 from subscope.llm.texts import ALPHANUMERIC, Words, cut, texts_of
 
 SPAN = "struct<start:int,stop:int,first_byte:int,last_byte:int>"
@@ -193,9 +194,10 @@ def cleaned(docs: DataFrame, found: DataFrame, longest: int = 10, coverage: floa
     """The documents without the hit spans of at least ``longest`` words.
 
     A document of which more than ``coverage`` of the words are hit goes as a
-    whole. All others keep their columns, and untouched ones their exact text.
+    whole. All others keep their columns, and untouched ones their exact text;
+    a column ``n_chars`` follows the text.
     """
-    hit = found.where(F.size("spans") > 0).select(
+    hit = stored(found.where(F.size("spans") > 0), "hit-spans").select(  # written first, so that Spark knows its size
         F.col("doc_id").alias("_hit"), (n_hit() > F.col("n_words") * coverage).alias("_covered"),
         F.filter("spans", lambda x: x["stop"] - x["start"] >= longest).alias("_spans"))
     data = F.encode("text", "UTF-8")
@@ -204,4 +206,8 @@ def cleaned(docs: DataFrame, found: DataFrame, longest: int = 10, coverage: floa
     kept = F.array_join(F.transform(F.arrays_zip(starts.alias("a"), stops.alias("b")), lambda x: F.decode(
         F.substring(data, x["a"] + 1, x["b"] - x["a"]), "UTF-8")), "")
     joined = docs.join(hit, docs["doc_id"] == hit["_hit"], "left").where(~F.coalesce("_covered", F.lit(False)))
-    return joined.withColumn("text", F.when(F.size("_spans") > 0, kept).otherwise(F.col("text"))).select(*docs.columns)
+    touched = F.size("_spans") > 0
+    out = joined.withColumn("text", F.when(touched, kept).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.when(touched, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return out.select(*docs.columns)
