@@ -9,7 +9,8 @@ probability. The sets of the pairs that are left are compared exactly.
 
 A bucket is never turned into all its pairs. Its classes are first compared
 with its least one. What that leaves in different components is compared in
-tiles of bounded size that give back only the pairs that pass.
+tiles of bounded size, to which the sets come and from which only links that
+connect components return.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from subscope.llm.components import components
 from subscope.llm.files import rows_of, stored
-from subscope.llm.texts import SPACED, Words, cut, mixed, texts_of
+from subscope.llm.texts import SPACED, Words, cut, mixed, spans, texts_of
 
 BANDS, ROWS = 25, 5
 HASHES = 128
@@ -132,8 +133,7 @@ def find(docs: DataFrame, length: int = 5, percent: int = 80, miss: float = 1e-5
     stars = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = _exact(blocks, _compared(classes, stars, least), length, percent)
     groups = components(links)
-    more = stored(_across(shared, classes, groups, least), "near-rest")
-    links = links.unionByName(_exact(blocks, more, length, percent))
+    links = links.unionByName(_across(blocks, shared, classes, groups, least, length, percent))
     groups = components(links).select(F.col("node").alias("first"), "component")
     return members.select("doc_id", "n_shingles", "first").join(groups, "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"),
@@ -168,10 +168,14 @@ def _compared(classes: DataFrame, pairs: DataFrame, least: list[int]) -> DataFra
     return stored(pairs.join(right, "b").join(left, "a").select("a", "b", "sa", "sb").mapInArrow(passed, "a long, b long"), "near-pairs")
 
 
-def _exact(blocks: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs that are links by their full sets."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    places = blocks.select("doc_id", F.col("_metadata.file_path").alias("path")).join(nodes, "doc_id", "left_semi")
+def _linked(common: np.ndarray, left: int, right: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes with so many common members are similar enough."""
+    return 100 * common >= percent * (left + right - common)
+
+
+def _sets(blocks: DataFrame, nodes: DataFrame, length: int) -> DataFrame:
+    """``node`` and its ``shingles``, computed from the text where it lies."""
+    places = blocks.select("doc_id", F.col("_metadata.file_path").alias("path")).join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
 
     def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted: dict[str, set] = {}
@@ -184,48 +188,66 @@ def _exact(blocks: DataFrame, pairs: DataFrame, length: int, percent: int) -> Da
                 if len(batch):
                     yield pa.RecordBatch.from_pydict({"node": batch["doc_id"], "shingles": pa.array([x.tobytes() for x in shingle_sets(batch["text"], length)], pa.binary())})
 
+    return stored(places.repartition(max(1, len(blocks.inputFiles())), "path").mapInArrow(fetched, "node long, shingles binary").dropDuplicates(["node"]), "near-sets")
+
+
+def _exact(blocks: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs that are links by their full sets."""
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch["xa"], batch["xb"]):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                    keep.append(False)
-                    continue
                 common = int((y[np.searchsorted(y, x).clip(max=len(y) - 1)] == x).sum())
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+                keep.append(bool(_linked(common, len(x), len(y), percent)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = stored(places.repartition(max(1, len(blocks.inputFiles())), "path").mapInArrow(fetched, "node long, shingles binary").dropDuplicates(["node"]), "near-sets")
+    sets = _sets(blocks, pairs.select(F.explode(F.array("a", "b")).alias("node")), length)
     left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"x{x}")) for x in "ab")
     return stored(pairs.join(right, "b").join(left, "a").select("a", "b", "xa", "xb").mapInArrow(linked, "a long, b long"), "near-links")
 
 
-def _across(shared: DataFrame, classes: DataFrame, groups: DataFrame, least: list[int]) -> DataFrame:
-    """The promising pairs of nodes in one bucket but different components.
+def _across(blocks: DataFrame, shared: DataFrame, classes: DataFrame, groups: DataFrame, least: list[int], length: int, percent: int) -> DataFrame:
+    """Links between nodes in one bucket but different components, enough to connect all that belong together.
 
     A bucket's nodes are dealt into tiles; each pair of tiles is one piece of
     work, and each node goes to all pieces of its tile.
     """
     known = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed_up = known.groupBy(F.col("bucket").alias("_bucket")).agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("_bucket")
+    divided = known.groupBy(F.col("bucket").alias("_bucket")).agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("_bucket")
     tiles = F.ceil(F.col("size") / TILE)
-    rows = (known.join(mixed_up, F.col("bucket") == F.col("_bucket"), "left_semi").where("size > 2")
-            .withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
+    # In a bucket of two, both have been compared.
+    rest = stored(known.join(divided, F.col("bucket") == F.col("_bucket"), "left_semi").where("size > 2").select(
+        "bucket", "node", "component", tiles.alias("tiles"), F.pmod(F.xxhash64("node"), tiles).alias("tile")), "near-rest")
+    rows = (rest.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
             .select("bucket", "node", "component", "tile", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
-            .join(classes, "node"))
+            .join(classes.join(_sets(blocks, rest, length), "node"), "node"))
 
     def tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = (row for batch in batches for row in zip(*[batch[x].to_pylist() for x in ("bucket", "i", "j", "tile", "node", "component", "signature")]))
+        columns = ("bucket", "i", "j", "tile", "node", "component", "signature", "shingles")
+        stream = (row for batch in batches for row in zip(*[batch[x].to_pylist() for x in columns]))
         for (_, i, j), piece in groupby(stream, key=lambda x: x[:3]):
-            piece = list(piece)
-            nodes, parts = np.array([x[4] for x in piece]), np.array([x[5] for x in piece])
-            tile, hashes = np.array([x[3] for x in piece]), np.frombuffer(b"".join(x[6] for x in piece), np.uint32).reshape(-1, HASHES)
-            for k in range(len(piece)):
-                rest = np.flatnonzero((parts != parts[k]) & (nodes > nodes[k]) & ((tile != tile[k]) | (i == j)))
-                if len(rest):
-                    rest = rest[promising(np.broadcast_to(hashes[k], (len(rest), HASHES)), hashes[rest], least)]
-                    yield pa.RecordBatch.from_pydict({"a": np.full(len(rest), nodes[k]), "b": nodes[rest]})
-
-    return (rows.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j").mapInArrow(tiled, "a long, b long").distinct())
+            _, _, _, tile, nodes, parts, hashes, sets = zip(*piece)
+            tile, nodes, parts = np.array(tile), np.array(nodes), np.array(parts)
+            hashes = np.frombuffer(b"".join(hashes), np.uint32).reshape(-1, HASHES)
+            sizes = np.array([len(x) // 8 for x in sets])
+            starts = np.cumsum(sizes) - sizes
+            values, members = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)
+            inside, found = np.zeros(len(values), bool), []
+            for k in range(len(nodes)):
+                others = np.flatnonzero((parts != parts[k]) & (nodes > nodes[k]) & ((tile != tile[k]) | (i == j)))
+                others = others[promising(np.broadcast_to(hashes[k], (len(others), HASHES)), hashes[others], least)]
+                if not len(others):
+                    continue
+                own = members[starts[k] : starts[k] + sizes[k]]
+                inside[own] = True
+                common = np.add.reduceat(inside[members[spans(starts[others], sizes[others])]].astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
+                inside[own] = False
+                for x in others[_linked(common, sizes[k], sizes[others], percent)]:
+                    if parts[x] != parts[k]:  # else connected meanwhile
+                        found.append((nodes[k], nodes[x]))
+                        parts[parts == parts[x]] = parts[k]
+            if found:
+                yield pa.RecordBatch.from_pydict({"a": [x for x, _ in found], "b": [x for _, x in found]})
+
+    return stored(rows.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j").mapInArrow(tiled, "a long, b long").distinct(), "near-links")
