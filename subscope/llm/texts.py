@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C17)
 
 _bytes = np.arange(256)

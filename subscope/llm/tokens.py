@@ -41,16 +41,15 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start)
 
 
-class PieceEncoder(dict):
+class PieceEncoder:
     """Token ids of texts, equal to ``encode(text, add_special_tokens=False)``.
 
-    The dict maps a piece's hash to its place in ``starts`` and ``lengths``,
-    which point into ``ids``. Beyond ``kept`` pieces all are forgotten, which
-    bounds memory and changes no result.
+    ``known`` has the hashes of all pieces met, ascending, and ``places`` their
+    places in ``starts`` and ``lengths``, which point into ``ids``. Beyond
+    ``kept`` pieces all are forgotten, which bounds memory and changes no result.
     """
 
     def __init__(self, path: str, kept: int = 1_500_000):
-        super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer, self.kept = Tokenizer.from_file(path), kept
@@ -61,33 +60,34 @@ class PieceEncoder(dict):
         self.forget()
 
     def forget(self) -> None:
-        self.clear()
+        self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint16)
 
-    def learn(self, hashes: list[int], pieces: list[str]) -> None:
+    def learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int32, len(found))
         own = np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))
         if own.max(initial=0) < 1 << 16:
             own = own.astype(np.uint16)
-        self.update(zip(hashes, range(len(self), len(self) + len(hashes))))
+        at = np.searchsorted(self.known, hashes)
+        self.places = np.insert(self.places, at, np.arange(len(self.known), len(self.known) + len(hashes)))
+        self.known = np.insert(self.known, at, hashes)
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths, dtype=np.int64) - lengths])
         self.lengths, self.ids = np.concatenate([self.lengths, lengths]), np.concatenate([self.ids, own])
 
     def encode(self, column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end``, and the number of ids of each text."""
-        if len(self) > self.kept:
+        if len(self.known) > self.kept:
             self.forget()
         data, offsets = raw(column)
         starts = piece_starts(data, offsets)
         hashes, sample, of = np.unique(hashed(CODES[data], starts), return_index=True, return_inverse=True)
-        hashes = hashes.tolist()
-        new = [k for k, x in enumerate(hashes) if x not in self]
-        if new:
+        new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True))
+        if len(new):
             stops, text = np.append(starts, len(data)), data.tobytes()
-            self.learn([hashes[k] for k in new], [text[stops[i] : stops[i + 1]].decode() for i in sample[new].tolist()])
-        pieces = np.fromiter(map(self.__getitem__, hashes), np.int64, len(hashes))[of]
+            self.learn(hashes[new], [text[stops[i] : stops[i + 1]].decode() for i in sample[new].tolist()])
+        pieces = self.places[np.searchsorted(self.known, hashes)][of]
         lengths = self.lengths[pieces].astype(np.int64)
         before = np.concatenate([[0], np.cumsum(lengths)])
         sizes = np.diff(before[np.searchsorted(starts, offsets)]) + 1
