@@ -93,6 +93,15 @@ def repaired_mdy_date(c: ColumnOrName, fixes: dict[str, str] | None = None) -> C
     return out
 
 
+def unless(bad: Column, what: str, value: ColumnOrName) -> Column:
+    """A condition for ``where`` that always holds, or aborts the job where ``bad`` does.
+
+    As a filter it is checked for every row, even if no later step uses the
+    column or keeps the row.
+    """
+    return F.when(F.coalesce(bad, F.lit(False)), fail(what, value).cast("boolean")).otherwise(F.lit(True))
+
+
 def require_date(raw: ColumnOrName, parsed: ColumnOrName, what: str) -> Column:
     """``parsed``, aborting where non-empty ``raw`` text gave no date."""
     raw, parsed = col(raw), col(parsed)

@@ -1,4 +1,8 @@
-"""Cleaning jobs over a folder of raw exports."""
+"""Cleaning jobs over a folder of raw exports.
+
+Each of the four clean tables is published under its name in the warehouse
+folder; a rerun replaces it, and the rows returned are those written.
+"""
 
 from __future__ import annotations
 
@@ -6,22 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subscope.plans import cleaning
 from subscope.plans.inputs import CustomerData
+from subscope.sources.tables import publish, warehouse_root
+
+
+def published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Replace the clean table ``name`` and read it back."""
+    return spark.read.parquet(publish(df, f"{warehouse_root(spark)}/clean", name))
 
 
 def clean_price_list(spark: SparkSession, root: str) -> DataFrame:
-    return CustomerData(spark, root).prices
+    return published(spark, CustomerData(spark, root).prices, "price_list")
 
 
 def clean_supplemental_data(spark: SparkSession, root: str) -> DataFrame:
-    return CustomerData(spark, root).supplemental
+    return published(spark, CustomerData(spark, root).supplemental, "supplemental_data")
 
 
 def clean_live_customers(spark: SparkSession, root: str) -> DataFrame:
-    return CustomerData(spark, root).live
+    return published(spark, CustomerData(spark, root).live, "current_live_customers")
 
 
 def clean_renewing_customers(spark: SparkSession, root: str) -> DataFrame:
-    return CustomerData(spark, root).renewals
+    return published(spark, CustomerData(spark, root).renewals, "renewing_customers")
 
 
 def renewal_categorize(spark: SparkSession, root: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Jobs that write tables, merge exports, follow streams or fit models.
 
 Output goes under the warehouse folder (``subscope.warehouse.dir``, or a
-folder inside the cluster's ``spark.checkpoint.dir``); each run takes a
-new sub-folder of its own, so runs never overwrite one another.
+folder inside the cluster's ``spark.checkpoint.dir``). Staging and clean
+tables have fixed names there, which a rerun replaces; merges and streams
+take a new sub-folder for each run.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subscope.jobs.cleaning import published
 from subscope.plans import merging, model, publishing
 from subscope.plans.inputs import CustomerData
 from subscope.sources.tables import new_run_id, warehouse_root
@@ -20,18 +22,18 @@ def _run_folder(spark: SparkSession, job: str) -> str:
 
 
 def enriched_renewals(spark: SparkSession, root: str) -> DataFrame:
-    """The enriched renewals view, also registered as the temp view ``enriched_renewals``."""
-    df = CustomerData(spark, root).enriched
+    """The enriched renewals, published for reuse and registered as the temp view ``enriched_renewals``."""
+    df = published(spark, CustomerData(spark, root).enriched, "enriched_renewals")
     df.createOrReplaceTempView("enriched_renewals")
     return df
 
 
 def ingest_raw_exports(spark: SparkSession, root: str) -> DataFrame:
-    return publishing.ingest_raw_exports(spark, root, _run_folder(spark, "staging"))
+    return publishing.ingest_raw_exports(spark, root, f"{warehouse_root(spark)}/staging")
 
 
 def build_clean_tables(spark: SparkSession, root: str) -> DataFrame:
-    return publishing.build_clean_tables(spark, root, _run_folder(spark, "clean"))
+    return publishing.build_clean_tables(spark, root, f"{warehouse_root(spark)}/clean")
 
 
 def merge_renewal_export(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:

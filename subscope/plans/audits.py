@@ -187,7 +187,7 @@ def _rules(counts: DataFrame, names: list[str]) -> DataFrame:
     """One (rule, violations) row per named column of a one-row aggregate."""
     stacked = F.stack(F.lit(len(names)), *[x for n in names for x in (F.lit(n), F.col(n))])
     return counts.select(stacked.alias("rule", "violations")).select(
-        "rule", F.col("violations").cast("long").alias("violations"))
+        "rule", F.coalesce(F.col("violations").cast("long"), F.lit(0)).alias("violations"))
 
 
 def data_quality_report(raw_prices: DataFrame, raw_renewals: DataFrame,

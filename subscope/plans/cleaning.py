@@ -50,11 +50,12 @@ def clean_supplemental_data(raw: DataFrame) -> DataFrame:
     """
     ssip = F.col("ssipmember")
     too_long = F.length(F.rtrim(ssip)) > 1
-    return raw.select(
+    checked = (raw.where(C.unless(C.mdy_date_failed("registrationdate"), "unreadable supplemental registrationdate", "registrationdate"))
+               .where(C.unless(too_long, "ssipmember longer than one character", ssip)))
+    return checked.select(
         "coref",
-        C.strict_mdy_date("registrationdate", "supplemental registrationdate").alias("registrationdate"),
-        F.when(too_long, C.fail("ssipmember longer than one character", ssip)).otherwise(ssip)
-        .alias("ssipmember"),
+        C.mdy_date("registrationdate").alias("registrationdate"),
+        "ssipmember",
         F.coalesce(F.col("companytype"), F.lit("Other")).alias("companytype"),
         "industrysector",
     )
@@ -181,13 +182,16 @@ def renewals_prepared(raw: DataFrame, prices: DataFrame) -> DataFrame:
         C.repaired_mdy_date("renewaldate", rules.RENEWAL_DATE_FIXES).alias("_date"),
         renewal_band(F.col("product"), F.col("employees")).alias("band"),
     )
-    r = r.select(*[c for c in r.columns if c != "_date"],
-                 C.require_date("renewaldate_raw", "_date", "renewal date").alias("renewaldate"))
+    unread = (F.col("renewaldate_raw") != F.lit("")) & F.col("_date").isNull()
+    r = r.where(C.unless(unread, "unreadable renewal date", "renewaldate_raw")).withColumnRenamed("_date", "renewaldate")
     listed = broadcast_if_small(prices.select(F.col("band").alias("_band"),
                                               F.col("price").alias("_list_price")))
     r = r.join(listed, r["band"] == listed["_band"], "left")
-    price = F.when(F.col("_band").isNotNull(), F.col("_list_price")).otherwise(
-        C.strict_decimal(F.col("price_raw"), "renewal price"))
+    own = C.try_decimal("price_raw")
+    unpriced = F.col("_band").isNull() & F.col("price_raw").isNotNull() & own.isNull()
+    # Spark moves no later filter below one that isn't deterministic, so rows dropped later are checked too.
+    r = r.where(C.unless(unpriced & (F.monotonically_increasing_id() >= 0), "unreadable renewal price", "price_raw"))
+    price = F.when(F.col("_band").isNotNull(), F.col("_list_price")).otherwise(own)
     return r.select(*[c for c in r.columns if c.endswith("_raw")], "renewaldate", "band",
                     price.alias("price"))
 

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from subscope.plans import cleaning, renewals
-from subscope.sources.tables import read_raw
+from subscope.sources.tables import read_raw, table_path
 
 
 class CustomerData:
@@ -38,6 +38,11 @@ class CustomerData:
     def raw_live(self) -> DataFrame:
         return read_raw(self.spark, self.root, "current_live_customers")
 
+    @cached_property
+    def past_fees(self) -> DataFrame:
+        """The billing ledger's fees of earlier cycles, typed already."""
+        return self.spark.read.parquet(table_path(self.root, "past_fees"))
+
     # clean tables
     @cached_property
     def prices(self) -> DataFrame:

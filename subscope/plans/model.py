@@ -5,7 +5,9 @@ supplemental attributes per customer (partial aggregation absorbs a
 customer with very many client rows). Lost is 1 and Won is 0; other
 outcomes are scored but not used for fitting. A fifth of the labelled
 customers, chosen by a hash of the coref (independent of features and
-label), is held out of fitting so quality can be measured on it.
+label), is held out of fitting so quality can be measured on it. Band and
+company type are free text with any number of values; each value stands for
+the loss rate of its training customers, drawn towards the overall rate.
 
 Training and scoring run in Spark ML, distributed over the partitions.
 """
@@ -14,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,23 +53,36 @@ def churn_features(renewals: DataFrame, supplemental: DataFrame) -> DataFrame:
 
 
 def churn_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     imputer = Imputer(inputCols=NUMERIC, outputCols=[f"{c}_filled" for c in NUMERIC], strategy="median")
     assembler = VectorAssembler(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL] + [f"{c}_filled" for c in NUMERIC] +
+        inputCols=[f"{c}_rate" for c in CATEGORICAL] + [f"{c}_filled" for c in NUMERIC] +
         [f"{c}_missing" for c in NUMERIC],
         outputCol="features")
     # A forest of shallow trees: robust on small samples, trained tree by tree
     # across the partitions, and scored in one pass.
-    model = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100, maxDepth=6,
-                                   maxBins=64, seed=7)
-    return Pipeline(stages=[*indexers, imputer, assembler, model])
+    model = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=100, maxDepth=6, seed=7)
+    return Pipeline(stages=[imputer, assembler, model])
 
 
 def _with_missing_flags(df: DataFrame) -> DataFrame:
     return df.withColumns({f"{c}_missing": F.col(c).isNull().cast("double") for c in NUMERIC})
 
 
+def with_loss_rates(features: DataFrame, weight: int = 20) -> DataFrame:
+    """Add each categorical value's loss rate among training customers.
+
+    The overall rate counts like ``weight`` further customers, and alone for
+    a value that no training customer has.
+    """
+    train = features.where(F.col("label").isNotNull() & ~F.col("held_out"))
+    overall = train.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
+    for c in CATEGORICAL:
+        rates = train.groupBy(F.col(c).alias("_value")).agg(
+            ((F.sum("label") + weight * overall) / (F.count("label") + weight)).alias(f"{c}_rate"))
+        features = features.join(rates, features[c] == rates["_value"], "left").drop("_value").fillna({f"{c}_rate": overall})
+    return features
+
+
 def fit_churn_model(features: DataFrame) -> PipelineModel:
     train = _with_missing_flags(features.where(F.col("label").isNotNull() & ~F.col("held_out")))
     return churn_pipeline().fit(train)
@@ -75,7 +90,7 @@ def fit_churn_model(features: DataFrame) -> PipelineModel:
 
 def churn_propensity(renewals: DataFrame, supplemental: DataFrame) -> DataFrame:
     """coref, churn_probability in [0, 1] and held_out for every clean renewal."""
-    features = churn_features(renewals, supplemental).cache()
+    features = with_loss_rates(churn_features(renewals, supplemental).cache()).cache()
     model = fit_churn_model(features)
     scored = model.transform(_with_missing_flags(features))
     return scored.select("coref", vector_to_array("probability")[1].alias("churn_probability"),

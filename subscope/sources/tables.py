@@ -41,43 +41,10 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# A scan is spread over more tasks only when it carries at least this much input.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def _input_bytes(df: DataFrame) -> int:
-    spark = df.sparkSession
-    total = 0
-    for f in df.inputFiles():
-        fs, path = _fs(spark, f)
-        total += fs.getFileStatus(path).getLen()
-    return total
-
-
-def spread_small_scan(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
-    """Rebalance a scan that yields fewer tasks than the cluster has cores.
-
-    An export written as one large row group is read by a single task, and
-    every per-row rule before the first shuffle (date parsing, typing) would
-    then run on one core. Such a scan, if it holds at least
-    ``SPREAD_MIN_BYTES``, is spread round-robin over ``min_tasks`` (default:
-    the ``subscope.scan.minTasks`` setting, else the default parallelism; 0
-    turns this off). Large inputs already have many splits and tiny ones are
-    not worth a shuffle; both are returned unchanged.
-    """
-    spark = df.sparkSession
-    if min_tasks is None:
-        configured = spark.conf.get("subscope.scan.minTasks", None)
-        min_tasks = int(configured) if configured is not None else spark.sparkContext.defaultParallelism
-    if min_tasks <= 0 or df.rdd.getNumPartitions() >= min_tasks:
-        return df
-    return df.repartition(min_tasks) if _input_bytes(df) >= SPREAD_MIN_BYTES else df
-
-
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw export stored as Parquet under ``root``, schema-checked."""
     df = spark.read.parquet(table_path(root, name))
-    return spread_small_scan(check_schema(df, RAW_SCHEMAS[name], name))
+    return check_schema(df, RAW_SCHEMAS[name], name)
 
 
 def load_staging_csv(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
@@ -93,7 +60,7 @@ def load_staging_csv(spark: SparkSession, path: str, name: str, multi_line: bool
           .option("header", True).option("encoding", "UTF-8").option("mode", "FAILFAST")
           .option("nullValue", CSV_NULL_TOKEN).option("emptyValue", "").option("escape", '"')
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .option("multiLine", multi_line)
+          .option("multiLine", multi_line).option("enforceSchema", False)  # the header's names must match
           .csv(path))
     return df
 

@@ -273,3 +273,23 @@ def test_subsidiary_link_audit(spark):
     got = {r.rule: r.violations for r in live.subsidiary_link_audit(df, live.ultimate_parent_groups(df)).collect()}
     assert got == {"missing_link": 1, "empty_link": 1, "dangling_link": 1, "circular_link": 1,
                    "indirect_link": 1}
+
+
+def test_unreadable_text_fails_even_where_nothing_uses_it(spark):
+    """Made-up rows whose bad text no later step needs: a dropped row, an unread column."""
+    from subscope.plans import cleaning
+    from subscope.schemas import RAW_SCHEMAS
+
+    prices = spark.createDataFrame([("Band A", 100)], "band string, price int").selectExpr("band", "cast(price as decimal(10,2)) as price")
+
+    def renewal(**values):
+        row = {"coref": "CR1", "product": "Scheme Band A", "prospectstatus": "Duplicate Entry"} | values
+        return spark.createDataFrame([tuple(row.get(c) for c in RAW_SCHEMAS["renewing_customers"].names)], RAW_SCHEMAS["renewing_customers"])
+
+    supplemental = spark.createDataFrame([(None, "CR1", "30/30/2020", "Y", "Other", "x")], RAW_SCHEMAS["supplemental_data"])
+    member = spark.createDataFrame([(None, "CR1", "", "Yes", "Other", "x")], RAW_SCHEMAS["supplemental_data"])
+    for plan in (cleaning.clean_renewing_customers(renewal(renewaldate="30/30/2020"), prices, member),
+                 cleaning.clean_renewing_customers(renewal(product="Scheme Band Z", price="n/a"), prices, member),
+                 cleaning.clean_supplemental_data(supplemental).select("coref"), cleaning.clean_supplemental_data(member).select("coref")):
+        with pytest.raises(Exception, match="unreadable|longer"):
+            plan.collect()
