@@ -2,23 +2,35 @@
 
 Output goes under the warehouse folder (``subscope.warehouse.dir``, or a
 folder inside the cluster's ``spark.checkpoint.dir``). Staging and clean
-tables have fixed names there, which a rerun replaces; merges and streams
-take a new sub-folder for each run.
+tables have fixed names there, which a rerun replaces. Merges and streams
+save their progress there too: a second run over the same export files goes
+on where the first one stopped.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subscope.jobs.cleaning import published
 from subscope.plans import merging, model, publishing
 from subscope.plans.inputs import CustomerData
-from subscope.sources.tables import new_run_id, warehouse_root
+from subscope.sources.tables import warehouse_root
 from subscope.streaming import renewals as streams
 
 
-def _run_folder(spark: SparkSession, job: str) -> str:
-    return f"{warehouse_root(spark)}/{job}/{new_run_id()}"
+def _progress_folder(job: str, *exports: DataFrame) -> str:
+    """The folder for a job's progress over these export files.
+
+    It is named by their paths, sizes and times of change, so that a file
+    replaced by a newer one isn't taken for read already.
+    """
+    files = reduce(DataFrame.union, [x.select(F.xxhash64(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")) for x in exports])
+    name = files.distinct().agg(F.hex(F.bit_xor("file"))).first()[0]
+    return f"{warehouse_root(exports[0].sparkSession)}/{job}/{name}"
 
 
 def enriched_renewals(spark: SparkSession, root: str) -> DataFrame:
@@ -37,33 +49,32 @@ def build_clean_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_renewal_export(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
-    """Merge the renewal export in hash-split batches; returns the clean renewals table."""
+    """Merge the renewal export in hash-split batches and publish the clean renewals table."""
     d = CustomerData(spark, root)
     parts = merging.split_batches(d.raw_renewals, batches)
-    kept = merging.merge_exports(spark, parts, d.prices, _run_folder(spark, "merge"))
-    return merging.read_merged(kept, d.raw_supplemental)
+    kept = merging.merge_exports(spark, parts, d.prices, _progress_folder("merge", d.raw_renewals, d.raw_prices))
+    return published(spark, merging.read_merged(kept, d.raw_supplemental), "renewing_customers")
 
 
 def stream_renewal_latest(spark: SparkSession, root: str) -> DataFrame:
     d = CustomerData(spark, root)
-    run = _run_folder(spark, "stream-renewals")
+    run = _progress_folder("stream-renewals", d.raw_renewals, d.raw_prices)
     stream = streams.renewal_export_stream(spark, root, "renewing_customers.parquet")
     streams.keep_renewals_current(stream, d.prices, f"{run}/tables", f"{run}/checkpoint")
-    return streams.current_renewals(spark, f"{run}/tables", d.raw_supplemental)
+    return published(spark, streams.current_renewals(spark, f"{run}/tables", d.raw_supplemental), "renewing_customers")
 
 
 def stream_outcomes_by_band(spark: SparkSession, root: str) -> DataFrame:
     d = CustomerData(spark, root)
-    run = _run_folder(spark, "stream-band-outcomes")
+    run = _progress_folder("stream-band-outcomes", d.raw_renewals, d.raw_prices)
     stream = streams.renewal_export_stream(spark, root, "renewing_customers.parquet")
-    streams.keep_renewals_current(stream, d.prices, f"{run}/tables", f"{run}/checkpoint",
-                                  with_band_outcomes=True)
+    streams.keep_renewals_current(stream, d.prices, f"{run}/tables", f"{run}/checkpoint")
     return streams.current_band_outcomes(spark, f"{run}/tables")
 
 
 def stream_live_survivorship(spark: SparkSession, root: str) -> DataFrame:
     d = CustomerData(spark, root)
-    run = _run_folder(spark, "stream-live")
+    run = _progress_folder("stream-live", d.raw_live, d.raw_prices)
     stream = streams.live_export_stream(spark, root, "current_live_customers.parquet")
     streams.keep_live_current(stream, d.prices, f"{run}/tables", f"{run}/checkpoint")
     return streams.current_live(spark, f"{run}/tables")

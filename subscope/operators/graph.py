@@ -17,16 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subscope.sources.tables import scratch_root
+from subscope.sources.tables import checkpointed
 
 OPEN, ROOT, BROKEN = "open", "root", "broken"
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    scratch_root(df.sparkSession)  # the checkpoint folder named by the session
-    return df.checkpoint(eager=True)
-
-
 def resolve_roots(nodes: DataFrame, key: str = "coref", link: str = "holdingcoref") -> DataFrame:
     """Root, depth, broken-link and cycle flags for every node.
 
@@ -42,7 +37,7 @@ def resolve_roots(nodes: DataFrame, key: str = "coref", link: str = "holdingcore
         F.when(F.coalesce(F.col(link), F.lit("")) != F.lit(""), F.col(link)).alias("nxt"))
     targets = base.select(F.col("x").alias("_t"))
     first = base.join(targets, base["nxt"] == targets["_t"], "left")
-    state = _checkpoint(first.select(
+    state = checkpointed(first.select(
         "x",
         F.when(F.col("_t").isNotNull(), F.col("_t")).otherwise(F.col("x")).alias("p"),
         F.when(F.col("_t").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("d"),
@@ -61,7 +56,7 @@ def resolve_roots(nodes: DataFrame, key: str = "coref", link: str = "holdingcore
             look = look.unionByName(part)
         look = look.select(F.col("x").alias("_x"), F.col("p").alias("_p"),
                            F.col("d").alias("_d"), F.col("st").alias("_st"))
-        stepped = _checkpoint(opened.join(look, opened["p"] == look["_x"], "inner").select(
+        stepped = checkpointed(opened.join(look, opened["p"] == look["_x"], "inner").select(
             "x", F.col("_p").alias("p"), (F.col("d") + F.col("_d")).alias("d"),
             F.col("_st").alias("st")))
         done_parts.append(stepped.where(F.col("st") != OPEN))
@@ -97,7 +92,7 @@ def _onto_cycles(cyclic: DataFrame, size: int) -> DataFrame:
     jump = cyclic.agg(F.max("d")).first()[0]
     while jump < size:
         look = cyclic.select(F.col("x").alias("_x"), F.col("p").alias("_p"), F.col("d").alias("_d"))
-        cyclic = _checkpoint(cyclic.join(look, cyclic["p"] == look["_x"], "inner").select(
+        cyclic = checkpointed(cyclic.join(look, cyclic["p"] == look["_x"], "inner").select(
             "x", F.col("_p").alias("p"), (F.col("d") + F.col("_d")).alias("d")))
         jump *= 2
     return cyclic
@@ -106,13 +101,13 @@ def _onto_cycles(cyclic: DataFrame, size: int) -> DataFrame:
 def _cycle_minima(base: DataFrame, on_cycle: DataFrame) -> DataFrame:
     """Smallest key on the cycle of each cycle node, by doubling min-propagation."""
     members = on_cycle.join(base, "x", "inner").select("x", "nxt")
-    state = _checkpoint(members.select(F.col("x").alias("_c"), F.col("nxt").alias("_j"),
+    state = checkpointed(members.select(F.col("x").alias("_c"), F.col("nxt").alias("_j"),
                                        F.least(F.col("x"), F.col("nxt")).alias("_m")))
     while True:
         look = state.select(F.col("_c").alias("_k"), F.col("_j").alias("_jj"), F.col("_m").alias("_mm"))
         nxt = state.join(look, state["_j"] == look["_k"], "inner").select(
             "_c", F.col("_jj").alias("_j"), F.least("_m", "_mm").alias("_m"), F.col("_m").alias("_old"))
-        nxt = _checkpoint(nxt)
+        nxt = checkpointed(nxt)
         changed = nxt.where(F.col("_m") != F.col("_old")).count()
         state = nxt.drop("_old")
         if changed == 0:

@@ -2,20 +2,19 @@
 
 Audits report problems instead of repairing them: they read dates
 leniently (an unreadable value is reported, not fatal) and keep every raw
-row. Duplicate-key checks are partially aggregated ``groupBy`` counts, and
-per-row ranks come from the distributed ranking operator, so a customer key
-holding a large share of the rows never lands in a single task.
+row. Duplicate-key checks and row numbers come from partially aggregated
+``groupBy`` counts, so a customer key holding a large share of the rows never
+lands in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscope import rules
 from subscope.functions import columns as C
 from subscope.operators.joins import broadcast_if_small
-from subscope.operators.ranking import rank_within
 from subscope.plans import cleaning
 
 LIVE, RENEWALS, SUPPLEMENTAL, PRICES = (
@@ -57,18 +56,17 @@ def audit_tenure_estimate(raw_live: DataFrame) -> DataFrame:
         "coref", "tenure", cleaning.estimated_tenure(F.col("reg"), latest).alias("estimated_tenure"))
 
 
-def _numbered_repeats(counts: DataFrame, keep: list[str], n: str = "n") -> DataFrame:
-    """Rows 2..n for each group of n rows (n above 1), as ``row_num``.
+def _numbered(groups: DataFrame, keep: list[str], first: Column, last: Column) -> DataFrame:
+    """A row for each number from ``first`` to ``last`` of every group, as ``row_num``.
 
     Large groups are first cut into chunks of row numbers that are spread
     over tasks, so one huge group never builds one huge array.
     """
-    extra = F.col(n) - 1
-    chunks = counts.where(F.col(n) > 1).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), ((extra - 1) / _ROW_NUMBER_CHUNK).cast("long"))))
+    chunks = groups.select(*keep, first.alias("_first"), last.alias("_last")).where("_first <= _last").withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), ((F.col("_last") - F.col("_first")) / _ROW_NUMBER_CHUNK).cast("long"))))
     chunks = chunks.repartition("_chunk", *keep)
-    lo = F.col("_chunk") * _ROW_NUMBER_CHUNK + 2
-    hi = F.least(F.col(n), lo + _ROW_NUMBER_CHUNK - 1)
+    lo = F.col("_first") + F.col("_chunk") * _ROW_NUMBER_CHUNK
+    hi = F.least(F.col("_last"), lo + _ROW_NUMBER_CHUNK - 1)
     numbered = chunks.select(*keep, F.explode(F.sequence(lo, hi)).alias("row_num"))
     return numbered.withColumn("row_num", F.col("row_num").cast("int"))
 
@@ -77,7 +75,7 @@ def audit_repeated_rows(raw_live: DataFrame, raw_renewals: DataFrame) -> DataFra
     """Second and later rows of groups equal on their identifying columns."""
     def repeats(df: DataFrame, identity: list[str], source: str) -> DataFrame:
         counts = df.groupBy(*identity).agg(F.count(F.lit(1)).alias("n"))
-        return _numbered_repeats(counts, ["coref"]).select(_lit_source(source), "coref", "row_num")
+        return _numbered(counts, ["coref"], F.lit(2), F.col("n")).select(_lit_source(source), "coref", "row_num")
     return repeats(raw_live, LIVE_IDENTITY, LIVE).unionByName(
         repeats(raw_renewals, RENEWAL_IDENTITY, RENEWALS))
 
@@ -165,11 +163,17 @@ def audit_customer_lookup(raw_supplemental: DataFrame, coref: str | None = None)
 
 
 def audit_superseded_rows(raw_renewals: DataFrame, prices: DataFrame) -> DataFrame:
-    """Renewal rows that deduplication discards, with their rank within the coref."""
+    """Renewal rows that deduplication discards, with their rank within the coref.
+
+    Rows of one coref and date look alike here, so they are counted, ranked as
+    a group and numbered afterwards.
+    """
     prepared = cleaning.without_duplicate_entries(cleaning.renewals_prepared(raw_renewals, prices))
-    ranked = rank_within(prepared, ["coref_raw"], cleaning.renewal_latest_order(), "row_num")
-    return ranked.where(F.col("row_num") >= 2).select(
-        F.col("coref_raw").alias("coref"), "renewaldate", "row_num")
+    days = prepared.groupBy(F.col("coref_raw").alias("coref"), "renewaldate").agg(F.count(F.lit(1)).alias("n"))
+    newest_first = Window.partitionBy("coref").orderBy(F.col("renewaldate").desc_nulls_first())
+    ranked = days.withColumn("last", F.sum("n").over(newest_first.rowsBetween(Window.unboundedPreceding, 0)))
+    first = F.greatest(F.col("last") - F.col("n") + 1, F.lit(2))
+    return _numbered(ranked, ["coref", "renewaldate"], first, F.col("last"))
 
 
 def audit_postconditions(renewals: DataFrame, live: DataFrame, supplemental: DataFrame) -> DataFrame:

@@ -94,13 +94,13 @@ def estimated_tenure(registration: Column, as_of: Column) -> Column:
     return C.completed_years(registration, as_of) + 1
 
 
-def live_impute_tenure(live: DataFrame) -> DataFrame:
+def live_impute_tenure(live: DataFrame, latest: Column | None = None) -> DataFrame:
     """NULL tenure from registration to the table's latest stage date.
 
-    The latest date is one aggregate over the whole table, run once; its
-    value is then used as a literal.
+    Unless given, the latest date is one aggregate over the whole table, run
+    once; its value is then used as a literal.
     """
-    latest = C.scalar(live.agg(F.max("accountstagedate")))
+    latest = C.scalar(live.agg(F.max("accountstagedate"))) if latest is None else latest
     return live.withColumn(
         "tenure", F.coalesce(F.col("tenure"), estimated_tenure(F.col("registrationdate"), latest)))
 
@@ -140,6 +140,11 @@ def live_before_dedup(raw: DataFrame, prices: DataFrame) -> DataFrame:
     return live_impute_tenure(live_fill_price(live_typed(raw), prices))
 
 
+def live_finish(priced: DataFrame, latest: Column) -> DataFrame:
+    """The clean live table from typed and priced rows and the latest stage date."""
+    return live_impute_renewal_date(live_survivorship(live_impute_tenure(priced, latest)))
+
+
 def clean_live_customers(raw: DataFrame, prices: DataFrame) -> DataFrame:
     """Live accounts typed, repaired, priced, imputed and deduplicated by coref."""
     return live_impute_renewal_date(live_survivorship(live_before_dedup(raw, prices)))
@@ -205,6 +210,11 @@ def renewal_latest_order() -> list[SortKey]:
     return [desc("renewaldate", nulls_first=True)] + [asc(f"{c}_raw") for c in RENEWAL_RAW_TIEBREAK]
 
 
+def renewal_outcome(status: Column, outcome: Column) -> Column:
+    """The recorded outcome, or Pending where the status says so."""
+    return F.when(marks_pending(status), F.lit(rules.PENDING_OUTCOME)).otherwise(outcome)
+
+
 def without_duplicate_entries(prepared: DataFrame) -> DataFrame:
     status = F.col("prospectstatus_raw")
     return prepared.where(~F.coalesce(status == F.lit(rules.DUPLICATE_STATUS), F.lit(False)))
@@ -220,8 +230,7 @@ def renewals_finish(latest: DataFrame, client_counts: DataFrame) -> DataFrame:
     counts = client_counts.select(F.col("coref").alias("_c"), F.col("clients").alias("_clients"))
     j = latest.join(counts, latest["coref_raw"] == counts["_c"], "left")
     status = F.col("prospectstatus_raw")
-    outcome = F.when(marks_pending(status), F.lit(rules.PENDING_OUTCOME)).otherwise(
-        F.col("prospectoutcome_raw"))
+    outcome = renewal_outcome(status, F.col("prospectoutcome_raw"))
     return j.select(
         F.col("coref_raw").alias("coref"),
         "renewaldate",

@@ -130,16 +130,17 @@ def subsidiary_link_audit(live: DataFrame, groups: DataFrame) -> DataFrame:
     """Count live accounts whose holding link needs attention, one row per kind.
 
     missing_link and empty_link: subsidiaries with a NULL or empty holding
-    coref; dangling_link: chains ending at a coref that exists nowhere;
-    circular_link: chains that loop; indirect_link: accounts more than one
-    link below their ultimate parent.
+    coref; dangling_link: accounts whose own link names a coref that exists
+    nowhere (those below them aren't counted); circular_link: accounts
+    without an ultimate parent, as their chain loops; indirect_link: accounts
+    more than one link below their ultimate parent.
     """
     sub = F.col("subsidiarytype") == F.lit(rules.SUBSIDIARY)
     j = live.select("coref", "subsidiarytype", "holdingcoref").join(groups, "coref", "inner")
     counts = j.agg(
         F.count_if(sub & F.col("holdingcoref").isNull()).alias("missing_link"),
         F.count_if(sub & (F.col("holdingcoref") == F.lit(""))).alias("empty_link"),
-        F.count_if(F.col("broken_link")).alias("dangling_link"),
+        F.count_if(F.col("broken_link") & (F.col("depth") == 0)).alias("dangling_link"),
         F.count_if(F.col("in_cycle")).alias("circular_link"),
         F.count_if(F.col("depth") > 1).alias("indirect_link"),
     )

@@ -1,56 +1,64 @@
 """Upserting renewal exports into the clean renewals table, batch by batch.
 
-The table keeps, per coref, the prepared row (repaired, banded, priced,
-with its raw columns) that the clean renewals job would keep. Merging a
-batch takes the best row per coref of the current rows and the batch rows
-under the same ordering; that choice is commutative, associative and
-idempotent, so the result does not depend on how the export is split, in
-what order batches arrive, or whether a batch is replayed. 'Duplicate
-Entry' rows are dropped before they can enter. Client counts, categories
-and the Pending outcome are derived from the kept rows when the table is
+Of each batch only its own best row per coref is written, as prepared by the
+clean renewals job (repaired, banded, priced, with its raw columns). The best
+row of all batches is chosen when the table is read, under the same ordering.
+That choice is commutative, associative and idempotent, so the result does
+not depend on how the export is split, in what order batches arrive, or
+whether a batch is replayed, and a small batch costs a small write. Now and
+then all batches so far are folded into one, which bounds what a read has to
+choose from. 'Duplicate Entry' rows are dropped before they can enter. Client
+counts, categories and the Pending outcome are derived when the table is
 read, exactly as in the one-shot cleaning job.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscope.operators.joins import broadcast_if_small
 from subscope.plans import cleaning
-from subscope.sources.tables import publish, read_published
-
+from subscope.sources.tables import committed_folder, committed_versions, publish
 
-def prepare_batch(batch_raw: DataFrame, prices: DataFrame) -> DataFrame:
-    """Prepared rows of a raw batch, without 'Duplicate Entry' rows."""
-    return cleaning.without_duplicate_entries(cleaning.renewals_prepared(batch_raw, prices))
+#: After this many batches, the rows kept so far are written as one.
+FOLD_EVERY = 50
 
 
-def merge_parts(current: DataFrame | None, batch_raw: DataFrame,
-                prices: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFrame]:
-    """Upsert one raw batch: (rows kept elsewhere, rows replaced, rows now kept).
+def append_batch(rows: DataFrame, root: str, table: str, number: int,
+                 choose: Callable[[DataFrame], DataFrame], fold_every: int = FOLD_EVERY) -> None:
+    """Add the rows that batch ``number`` contributes; a committed number is never written again.
 
-    Only the corefs present in the batch are re-decided. Their keys are at
-    most the batch's rows: after a size check they are broadcast, so the
-    kept table is filtered in place and never shuffled (a batch too large
-    for that falls back to a shuffle join). The replaced and decided rows
-    are what a downstream running count retracts and adds.
+    ``choose`` reduces the rows of many batches to those worth keeping.
     """
-    incoming = prepare_batch(batch_raw, prices)
-    order = cleaning.renewal_latest_order()
-    if current is None:
-        return incoming.limit(0), None, cleaning.keep_first_per_key(incoming, ["coref_raw"], order)
-    touched = broadcast_if_small(incoming.select("coref_raw").distinct())
-    untouched = current.join(touched, "coref_raw", "left_anti")
-    replaced = current.join(touched, "coref_raw", "left_semi")
-    decided = cleaning.keep_first_per_key(replaced.unionByName(incoming), ["coref_raw"], order)
-    return untouched, replaced, decided
+    version = f"batch-{number:012d}"
+    publish(rows, root, table, version)
+    if (number + 1) % fold_every == 0:
+        publish(choose(read_batches(rows.sparkSession, root, table)), root, f"{table}_folded", version)
+
+
+def read_batches(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The rows of all batches: the newest folded ones and those added since."""
+    folded = committed_versions(spark, root, f"{table}_folded")[-1:]
+    paths = [committed_folder(spark, root, f"{table}_folded", v) for v in folded]
+    paths += [committed_folder(spark, root, table, v) for v in committed_versions(spark, root, table)
+              if not folded or v > folded[0]]
+    if not paths:
+        raise FileNotFoundError(f"no batch of {table} under {root}")
+    return spark.read.parquet(*paths)
+
+
+def latest_rows(prepared: DataFrame) -> DataFrame:
+    """The best prepared row per coref."""
+    return cleaning.keep_first_per_key(prepared, ["coref_raw"], cleaning.renewal_latest_order())
 
 
-def merge_batch(current: DataFrame | None, batch_raw: DataFrame, prices: DataFrame) -> DataFrame:
-    """The kept rows after upserting one raw batch into ``current``."""
-    untouched, _, decided = merge_parts(current, batch_raw, prices)
-    return untouched.unionByName(decided)
+def append_renewals(batch_raw: DataFrame, prices: DataFrame, root: str, table: str, number: int,
+                    fold_every: int = FOLD_EVERY) -> None:
+    """Upsert one raw batch of renewal rows."""
+    prepared = cleaning.renewals_latest(cleaning.renewals_prepared(batch_raw, prices))
+    append_batch(prepared, root, table, number, latest_rows, fold_every)
 
 
 def read_merged(kept: DataFrame, supplemental_raw: DataFrame) -> DataFrame:
@@ -65,17 +73,14 @@ def split_batches(raw: DataFrame, batches: int) -> list[DataFrame]:
     return [tagged.where(F.col("_batch") == i).drop("_batch") for i in range(batches)]
 
 
-def merge_exports(spark: SparkSession, batches: list[DataFrame], prices: DataFrame,
-                  table_root: str, table: str = "renewals_kept") -> DataFrame:
-    """Merge batches one at a time into a published table and return the kept rows.
+def merge_exports(spark: SparkSession, batches: list[DataFrame], prices: DataFrame, table_root: str,
+                  table: str = "renewals_kept", fold_every: int = FOLD_EVERY) -> DataFrame:
+    """Merge batches into what the table holds already and return the kept rows.
 
-    Each merge reads the last committed version and commits a new one, so
-    the lineage stays one batch long and a stop loses at most the batch in
-    flight.
+    A stop loses at most the batch in flight, and merging all batches again
+    afterwards changes nothing. One job at a time may merge into a table.
     """
-    current = None
-    for batch in batches:
-        merged = merge_batch(current, batch, prices)
-        publish(merged, table_root, table)
-        current = read_published(spark, table_root, table)
-    return current
+    start = len(committed_versions(spark, table_root, table))
+    for number, batch in enumerate(batches, start):
+        append_renewals(batch, prices, table_root, table, number, fold_every)
+    return latest_rows(read_batches(spark, table_root, table))

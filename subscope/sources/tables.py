@@ -113,6 +113,12 @@ def warehouse_root(spark: SparkSession) -> str:
     return (configured or f"{scratch_root(spark)}/subscope-warehouse").rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder; every later use reads it there."""
+    scratch_root(df.sparkSession)  # the checkpoint folder named by the session
+    return df.checkpoint(eager=True)
+
+
 def new_run_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
@@ -170,15 +176,19 @@ def committed_folder(spark: SparkSession, root: str, name: str, version: str) ->
     return _read_marker(spark, base, version) if fs.exists(marker) else None
 
 
+def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The names of all committed versions in their order."""
+    fs, commits = _fs(spark, f"{root.rstrip('/')}/{name}/_commits")
+    if not fs.exists(commits):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(commits)
+                  if not st.getPath().getName().startswith("."))
+
+
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     """The data folder of the newest committed version, or None."""
-    base = f"{root.rstrip('/')}/{name}"
-    fs, commits = _fs(spark, f"{base}/_commits")
-    if not fs.exists(commits):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(commits)
-                   if not st.getPath().getName().startswith("."))
-    return _read_marker(spark, base, names[-1]) if names else None
+    names = committed_versions(spark, root, name)
+    return committed_folder(spark, root, name, names[-1]) if names else None
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:

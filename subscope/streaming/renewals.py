@@ -1,45 +1,31 @@
 """Structured Streaming jobs that keep clean tables current as exports arrive.
 
 Each stream reads raw export files as they land (``readStream`` with the
-declared raw schema) and upserts every micro-batch into a kept-rows table
-with ``foreachBatch``. The table version written for a micro-batch is named
-after the batch id, and ``publish`` ignores a version that is already
-committed, so a batch replayed after a restart is applied exactly once.
-The stream's own checkpoint records which files were consumed, so a
-restart neither loses nor repeats input.
-
-The state kept per customer is the row the one-shot cleaning job would
-keep; choosing it is commutative and idempotent (see ``plans.merging``),
-so arrival order and micro-batch boundaries do not change the result and
-an earlier-cycle row arriving late never displaces a later one.
+declared raw schema) and, with ``foreachBatch``, adds every micro-batch's own
+best rows to the kept ones. They are stored under the batch id, and an id
+that is already committed is not written again, so a batch replayed after a
+restart is applied exactly once. The stream's own checkpoint records which
+files were consumed, so a restart neither loses nor repeats input.
+
+The row of each customer is chosen among the kept ones when the table is
+read (see ``plans.merging``). Arrival order and micro-batch boundaries do not
+change the result, and an earlier-cycle row arriving late never displaces a
+later one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscope.functions import columns as C
-from subscope.operators.joins import broadcast_if_small
-from subscope import rules
-from subscope.plans import cleaning, merging
+from subscope.plans import cleaning, merging, renewals
 from subscope.schemas import RAW_SCHEMAS
-from subscope.sources.tables import latest_version, publish, read_published
 
 KEPT_RENEWALS = "renewals_kept"
-OUTCOME_COUNTS = "band_outcome_counts"
 KEPT_LIVE = "live_kept"
 
 
-def _version(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
-
-
-def _current(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    path = latest_version(spark, root, table)
-    return None if path is None else spark.read.parquet(path)
-
-
 def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True) -> None:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     query = (writer.trigger(availableNow=True) if once else writer).start()
@@ -49,128 +35,93 @@ def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True) -> None
 
 def _export_stream(spark: SparkSession, name: str, folder: str, files: str,
                    max_files: int | None) -> DataFrame:
-    reader = (spark.readStream.schema(RAW_SCHEMAS[name]).option("pathGlobFilter", files)
-              .option("recursiveFileLookup", "false"))
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # In braces, even a plain name is a pattern, which may stand for a single file as well as for a folder.
+    return reader.parquet(f"{folder}/{{{files}}}")
 
 
 def renewal_export_stream(spark: SparkSession, folder: str, files: str = "*.parquet",
                           max_files: int | None = None) -> DataFrame:
-    """Renewal export files landing in ``folder`` (names matching ``files``) as a stream."""
+    """Renewal exports landing in ``folder`` (files, or folders of them, matching ``files``) as a stream."""
     return _export_stream(spark, "renewing_customers", folder, files, max_files)
 
 
-def _outcome_counts(kept_rows: DataFrame, sign: int) -> DataFrame:
-    """Signed row counts per (band, outcome) of prepared renewal rows."""
-    outcome = F.when(cleaning.marks_pending(F.col("prospectstatus_raw")), F.lit(rules.PENDING_OUTCOME)) \
-        .otherwise(F.col("prospectoutcome_raw"))
-    return kept_rows.groupBy(F.col("band"), outcome.alias("prospectoutcome")).agg(
-        (F.count(F.lit(1)) * sign).alias("n"))
-
-
-def band_outcomes_from_counts(counts: DataFrame) -> DataFrame:
-    """outcomes_by_band from running (band, outcome, n) counts."""
-    def of(outcome: str):
-        return F.sum(F.when(F.col("prospectoutcome") == F.lit(outcome), F.col("n")).otherwise(0))
-    g = counts.groupBy("band").agg(F.sum("n").alias("clients_in_band"), of(rules.WON).alias("renewed_clients"),
-                                   of(rules.LOST).alias("lost_clients"),
-                                   of(rules.PENDING_OUTCOME).alias("pending_clients"))
-    g = g.where(F.col("clients_in_band") > 0)
-    return g.select(
-        "band", "clients_in_band", "renewed_clients", "lost_clients", "pending_clients",
-        C.pct("renewed_clients", "clients_in_band").alias("band_renewal_rate_pct"),
-        C.pct("lost_clients", "clients_in_band").alias("band_loss_rate_pct"),
-        C.pct("pending_clients", "clients_in_band").alias("band_pending_rate_pct"))
-
-
 def keep_renewals_current(stream: DataFrame, prices: DataFrame, state_root: str, checkpoint: str,
-                          with_band_outcomes: bool = False, once: bool = True) -> None:
-    """Upsert each micro-batch of raw renewal rows into the kept-rows table.
-
-    With ``with_band_outcomes`` a running count per (band, outcome) is kept
-    beside the rows: each batch adds its newly kept rows and retracts the
-    rows they replace, so a superseded or duplicate row stops counting as
-    soon as a better row for its customer arrives, and the per-batch work on
-    the counts follows the batch, not the table.
-    """
-    spark = stream.sparkSession
-
+                          once: bool = True) -> None:
+    """Upsert each micro-batch of raw renewal rows into the kept rows."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = _version(batch_id)
-        current = _current(spark, state_root, KEPT_RENEWALS)
-        untouched, replaced, decided = merging.merge_parts(current, batch, prices)
-        if with_band_outcomes:
-            # The counts version is committed first: if the rows commit then
-            # fails, a replay recomputes both from the same previous rows.
-            counts = _current(spark, state_root, OUTCOME_COUNTS)
-            delta = _outcome_counts(decided, 1)
-            if replaced is not None:
-                delta = delta.unionByName(_outcome_counts(replaced, -1))
-            if counts is not None:
-                delta = delta.unionByName(counts)
-            running = delta.groupBy("band", "prospectoutcome").agg(F.sum("n").alias("n")).where("n <> 0")
-            publish(running, state_root, OUTCOME_COUNTS, version)
-        publish(untouched.unionByName(decided), state_root, KEPT_RENEWALS, version)
+        merging.append_renewals(batch, prices, state_root, KEPT_RENEWALS, batch_id)
 
     _run(stream, upsert, checkpoint, once)
 
 
+def _kept_renewals(spark: SparkSession, state_root: str) -> DataFrame:
+    return merging.latest_rows(merging.read_batches(spark, state_root, KEPT_RENEWALS))
+
+
 def current_renewals(spark: SparkSession, state_root: str, supplemental_raw: DataFrame) -> DataFrame:
     """The clean renewals table as kept by the stream so far."""
-    return merging.read_merged(read_published(spark, state_root, KEPT_RENEWALS), supplemental_raw)
+    return merging.read_merged(_kept_renewals(spark, state_root), supplemental_raw)
 
 
 def current_band_outcomes(spark: SparkSession, state_root: str) -> DataFrame:
-    """Outcome counts and rates per band as kept by the stream so far."""
-    counts = read_published(spark, state_root, OUTCOME_COUNTS)
-    return band_outcomes_from_counts(counts).orderBy(F.col("band").asc_nulls_last())
+    """Outcome counts and rates per band over the rows kept so far.
+
+    A superseded or repeated row stops counting as soon as a better row for
+    its customer has arrived.
+    """
+    outcome = cleaning.renewal_outcome(F.col("prospectstatus_raw"), F.col("prospectoutcome_raw"))
+    return renewals.outcomes_by_band(
+        _kept_renewals(spark, state_root).select("band", outcome.alias("prospectoutcome")))
 
 
 # ------------------------------------------------------------------ live
 
 def live_export_stream(spark: SparkSession, folder: str, files: str = "*.parquet",
                        max_files: int | None = None) -> DataFrame:
-    """Live-account export files landing in ``folder`` (names matching ``files``) as a stream."""
+    """Live-account exports landing in ``folder`` (files, or folders of them, matching ``files``) as a stream."""
     return _export_stream(spark, "current_live_customers", folder, files, max_files)
 
 
-def keep_live_current(stream: DataFrame, prices: DataFrame, state_root: str, checkpoint: str,
-                      once: bool = True) -> None:
-    """Keep the best live row per customer as account changes arrive.
+def _live_candidates(live: DataFrame, latest_stage_date: Column) -> DataFrame:
+    """The rows that can still turn out best for their customer, with the latest stage date seen.
 
-    Each batch is typed, priced and its missing tenures estimated against
-    the latest stage date seen so far (kept beside the rows); the survivor
-    per customer is chosen with the same ordering as the one-shot cleaning.
+    A missing tenure is estimated from the registration date and the latest
+    stage date of the whole table, which isn't known before the end. Rows of
+    a customer with a known tenure, or without one but with the same
+    registration date, compare alike at any such date: of each of these
+    groups the best row is enough.
     """
-    spark = stream.sparkSession
+    unknown = F.col("tenure").isNull()
+    keyed = live.withColumn("_unknown", unknown).withColumn("_since", F.when(unknown, F.col("registrationdate")))
+    best = cleaning.keep_first_per_key(keyed, ["coref", "_unknown", "_since"], cleaning.live_survivor_order(live.columns))
+    return best.drop("_unknown", "_since").withColumn("latest_stage_date", latest_stage_date)
+
 
+def _fold_live(kept: DataFrame) -> DataFrame:
+    latest = C.scalar(kept.agg(F.max("latest_stage_date")))
+    return _live_candidates(kept.drop("latest_stage_date"), latest)
+
+
+def keep_live_current(stream: DataFrame, prices: DataFrame, state_root: str, checkpoint: str,
+                      once: bool = True, fold_every: int = merging.FOLD_EVERY) -> None:
+    """Keep what is needed to tell the best live row per customer as account changes arrive.
+
+    The latest stage date seen is stored with the rows, as the row that bore
+    it may be discarded.
+    """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = _version(batch_id)
-        current = _current(spark, state_root, KEPT_LIVE)
         typed = cleaning.live_fill_price(cleaning.live_typed(batch), prices)
-        seen = typed.select("accountstagedate")
-        if current is not None:
-            seen = seen.unionByName(current.select("accountstagedate"))
-        latest = C.scalar(seen.agg(F.max("accountstagedate")))
-        imputed = typed.withColumn("tenure", F.coalesce(
-            F.col("tenure"), cleaning.estimated_tenure(F.col("registrationdate"), latest)))
-        if current is None:
-            kept = cleaning.live_survivorship(imputed)
-        else:
-            # Only the batch's customers are re-decided; their keys (at most
-            # the batch's rows, size-checked) are broadcast, so the kept rows
-            # of everyone else are filtered in place, not shuffled.
-            touched = broadcast_if_small(imputed.select("coref").distinct())
-            untouched = current.join(touched, "coref", "left_anti")
-            contested = current.join(touched, "coref", "left_semi").unionByName(imputed)
-            kept = untouched.unionByName(cleaning.live_survivorship(contested))
-        publish(kept, state_root, KEPT_LIVE, version)
+        latest = C.scalar(typed.agg(F.max("accountstagedate")))
+        merging.append_batch(_live_candidates(typed, latest), state_root, KEPT_LIVE, batch_id, _fold_live, fold_every)
 
     _run(stream, upsert, checkpoint, once)
 
 
 def current_live(spark: SparkSession, state_root: str) -> DataFrame:
-    """The live table as kept by the stream so far, renewal dates imputed."""
-    return cleaning.live_impute_renewal_date(read_published(spark, state_root, KEPT_LIVE))
+    """The clean live table over all rows seen so far."""
+    kept = merging.read_batches(spark, state_root, KEPT_LIVE)
+    latest = C.scalar(kept.agg(F.max("latest_stage_date")))
+    return cleaning.live_finish(kept.drop("latest_stage_date"), latest)

@@ -268,6 +268,7 @@ def test_subsidiary_link_audit(spark):
         {"coref": "S4", "subsidiarytype": "Subsidiary", "holdingcoref": ""},
         {"coref": "S5", "subsidiarytype": "Subsidiary", "holdingcoref": "GONE"},
         {"coref": "S6", "subsidiarytype": "Subsidiary", "holdingcoref": "S6"},   # points at itself
+        {"coref": "S7", "subsidiarytype": "Subsidiary", "holdingcoref": "S5"},   # sound itself, broken above
     ]
     df = live_clean_df(spark, rows)
     got = {r.rule: r.violations for r in live.subsidiary_link_audit(df, live.ultimate_parent_groups(df)).collect()}
@@ -275,6 +276,32 @@ def test_subsidiary_link_audit(spark):
                    "indirect_link": 1}
 
 
+def test_holding_group_value(spark):
+    rows = [
+        {"coref": "P", "price": Decimal("100"), "tenure": 3},
+        {"coref": "A", "holdingcoref": "P", "price": Decimal("50"), "tenure": 2},
+        {"coref": "B", "holdingcoref": "A", "price": None, "tenure": 4},             # no price
+        {"coref": "C", "holdingcoref": "GONE", "price": Decimal("10"), "tenure": 1},  # broken link
+        {"coref": "Y", "holdingcoref": "X", "price": Decimal("20"), "tenure": None},  # X and Y form a cycle
+        {"coref": "X", "holdingcoref": "Y", "price": None, "tenure": 1},
+        {"coref": "Z", "holdingcoref": "Y", "price": None, "tenure": None},
+    ]
+    df = live_clean_df(spark, rows)
+    got = sorted(tuple(r) for r in live.holding_group_value(df, live.ultimate_parent_groups(df)).collect())
+    assert got == [("C", 1, Decimal("10.00"), 0, 0), ("P", 3, Decimal("400.00"), 1, 2), ("X", 3, None, 3, None)]
+
+
+def test_superseded_rows_are_numbered_over_all_dates(spark):
+    from subscope.plans import audits
+    from subscope.schemas import RAW_SCHEMAS
+    prices = spark.createDataFrame([("Band A", Decimal("100.00"))], "band string, price decimal(10,2)")
+    dates = [("C1", "1/15/2020"), ("C1", "1/15/2020"), ("C1", ""), ("C1", "1/15/2019"), ("C2", "1/15/2020")]
+    raw = spark.createDataFrame([tuple({"coref": c, "renewaldate": d, "product": "Gold Band A"}.get(f.name) for f in
+                                       RAW_SCHEMAS["renewing_customers"].fields) for c, d in dates], RAW_SCHEMAS["renewing_customers"])
+    got = sorted((r.row_num, r.coref, str(r.renewaldate)) for r in audits.audit_superseded_rows(raw, prices).collect())
+    assert got == [(2, "C1", "2020-01-15"), (3, "C1", "2020-01-15"), (4, "C1", "2019-01-15")]
+
+
 def test_unreadable_text_fails_even_where_nothing_uses_it(spark):
     """Made-up rows whose bad text no later step needs: a dropped row, an unread column."""
     from subscope.plans import cleaning

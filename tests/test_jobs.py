@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -12,7 +13,7 @@ from subscope.jobs import tables as table_jobs
 from subscope.plans import merging, renewals
 from subscope.plans.inputs import CustomerData
 from subscope.schemas import RAW_SCHEMAS
-from subscope.sources.tables import SchemaMismatch, check_schema, read_published, scratch_root
+from subscope.sources.tables import SchemaMismatch, check_schema, read_published, scratch_root, table_path
 from subscope.streaming import renewals as streams
 
 from .compare import normalised
@@ -38,15 +39,17 @@ def test_merge_is_split_and_order_independent(spark, data):
         parts = merging.split_batches(data.raw_renewals, n)
         if reverse:
             parts = parts[::-1]
-        kept = merging.merge_exports(spark, parts, data.prices, scratch(spark, "merge"))
+        kept = merging.merge_exports(spark, parts, data.prices, scratch(spark, "merge"), fold_every=2)
         same_rows(merging.read_merged(kept, data.raw_supplemental), want)
 
 
 def test_merge_replay_changes_nothing(spark, data):
     parts = merging.split_batches(data.raw_renewals, 2)
-    once = merging.merge_batch(None, parts[0], data.prices)
-    twice = merging.merge_batch(once, parts[0], data.prices)
-    same_rows(twice.select(*once.columns), once)
+    table = scratch(spark, "merge")
+    first = merging.merge_exports(spark, parts[:1], data.prices, table)
+    once = spark.createDataFrame(first.collect(), first.schema)
+    twice = merging.merge_exports(spark, parts[:1], data.prices, table)
+    same_rows(twice, once)
     dup = once.where(F.col("prospectstatus_raw") == "Duplicate Entry").count()
     assert dup == 0
 
@@ -72,9 +75,9 @@ def test_stream_restart_gives_clean_table(spark, data):
         stream = (spark.readStream.schema(RAW_SCHEMAS["renewing_customers"])
                   .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
                   .parquet(landing))
-        streams.keep_renewals_current(stream, prices, state, ckpt, with_band_outcomes=True)
+        streams.keep_renewals_current(stream, prices, state, ckpt)
     run()
-    first = read_published(spark, state, streams.KEPT_RENEWALS).count()
+    first = merging.read_batches(spark, state, streams.KEPT_RENEWALS).count()
     for i in (3, 1):
         parts[i].coalesce(1).write.parquet(f"{landing}/export-{i}")
     run()
@@ -92,6 +95,54 @@ def test_stream_jobs_equal_batch(spark, sf001, data):
     same_rows(table_jobs.stream_live_survivorship(spark, sf001), data.live)
 
 
+def test_stream_and_merge_jobs_continue_from_saved_progress(spark, sf0001):
+    folder = scratch(spark, "exports")
+    for name in RAW_SCHEMAS:
+        spark.read.parquet(table_path(sf0001, name)).coalesce(1).write.parquet(table_path(folder, name))
+    spark.conf.set("subscope.warehouse.dir", scratch(spark, "warehouse"))
+    try:
+        warehouse = spark.conf.get("subscope.warehouse.dir")
+        want = normalised(CustomerData(spark, folder).renewals.collect())
+        for job, where in [(table_jobs.stream_renewal_latest, "stream-renewals/*/tables"), (table_jobs.merge_renewal_export, "merge/*")]:
+            rows = []
+            for _ in range(2):
+                assert normalised(job(spark, folder).collect()) == want
+                assert normalised(read_published(spark, f"{warehouse}/clean", "renewing_customers").collect()) == want
+                rows.append(spark.read.parquet(f"{warehouse}/{where}/renewals_kept/data/*").count())
+            if job is table_jobs.stream_renewal_latest:
+                assert rows[0] == rows[1]  # the second run had nothing left to read
+        # An export replaced under its old name is read again.
+        half = CustomerData(spark, folder).raw_renewals.where(F.pmod(F.xxhash64("coref"), F.lit(2)) == 0)
+        spark.createDataFrame(half.collect(), half.schema).coalesce(1).write.mode("overwrite").parquet(
+            table_path(folder, "renewing_customers"))
+        got = table_jobs.stream_renewal_latest(spark, folder)
+        same_rows(got, CustomerData(spark, folder).renewals)
+        assert 0 < got.count() < len(want)
+    finally:
+        spark.conf.unset("subscope.warehouse.dir")
+
+
+def test_live_stream_remembers_the_stage_date_of_a_discarded_row(spark):
+    base = scratch(spark, "live-date")
+    schema = RAW_SCHEMAS["current_live_customers"]
+    prices = spark.createDataFrame([("Band A", Decimal("100.00"))], "band string, price decimal(10,2)")
+
+    def row(**cols):
+        return tuple({"registrationdate": "1/15/2010", **cols}.get(f.name) for f in schema.fields)
+    batches = [
+        # The newest stage date stands on the worse row of its customer.
+        [row(coref="C1", accountstage="Active", accountstagedate="1/20/2018", tenure=3),
+         row(coref="C1", accountstage="Suspended", accountstagedate="1/20/2020", tenure=3)],
+        [row(coref="C2", accountstage="Active", accountstagedate="1/20/2018")],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{base}/landing/export-{i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{base}/landing")
+        streams.keep_live_current(stream, prices, f"{base}/state", f"{base}/checkpoint", fold_every=1)
+    got = {r.coref: r.tenure for r in streams.current_live(spark, f"{base}/state").collect()}
+    assert got == {"C1": 3, "C2": 11}
+
+
 def test_churn_model_held_out_quality(spark, sf001):
     scored = table_jobs.churn_propensity_model(spark, sf001).cache()
     data = CustomerData(spark, sf001)
@@ -179,11 +230,11 @@ def test_live_stream_over_two_files_equals_cleaning(spark, data):
     landing, state, ckpt = f"{base}/landing", f"{base}/state", f"{base}/checkpoint"
     raw = data.raw_live
     latest = raw.agg(F.max(mdy_date("accountstagedate"))).first()[0]
-    # The first file holds half the customers and the row with the latest stage
-    # date, so tenure estimates already use the final latest date; customers
-    # with rows in both files are re-decided when the second file arrives.
-    first = (F.pmod(F.xxhash64("coref"), F.lit(2)) == 0) | (mdy_date("accountstagedate") == F.lit(latest))
-    raw.where(first).coalesce(1).write.parquet(f"{landing}/export-0")
+    # The second file holds the row with the latest stage date, so tenures
+    # missing in the first can't be estimated before it arrives.
+    first = (F.pmod(F.xxhash64("dummy_split"), F.lit(2)) == 0) & ~(F.coalesce(mdy_date("accountstagedate") == F.lit(latest), F.lit(False)))
+    raw = raw.withColumn("dummy_split", F.concat_ws("|", *raw.columns))
+    raw.where(first).drop("dummy_split").coalesce(1).write.parquet(f"{landing}/export-0")
     prices = data.prices
 
     def run():
@@ -191,6 +242,6 @@ def test_live_stream_over_two_files_equals_cleaning(spark, data):
                   .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(landing))
         streams.keep_live_current(stream, prices, state, ckpt)
     run()
-    raw.where(~F.coalesce(first, F.lit(False))).coalesce(1).write.parquet(f"{landing}/export-1")
+    raw.where(~first).drop("dummy_split").coalesce(1).write.parquet(f"{landing}/export-1")
     run()
     same_rows(streams.current_live(spark, state), data.live)
