@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscope.jobs.cleaning import published
-from subscope.plans import merging, model, publishing
+from subscope.plans import analysis, merging, model, publishing
 from subscope.plans.inputs import CustomerData
 from subscope.sources.tables import warehouse_root
 from subscope.streaming import renewals as streams
@@ -48,6 +48,10 @@ def build_clean_tables(spark: SparkSession, root: str) -> DataFrame:
     return publishing.build_clean_tables(spark, root, f"{warehouse_root(spark)}/clean")
 
 
+def publish_analysis_reports(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.publish_reports(spark, root, warehouse_root(spark))
+
+
 def merge_renewal_export(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """Merge the renewal export in hash-split batches and publish the clean renewals table."""
     d = CustomerData(spark, root)

@@ -7,12 +7,15 @@ publishes again and readers never see a partial table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subscope.plans import cleaning
-from subscope.schemas import RAW_TABLES
-from subscope.sources.tables import new_run_id, publish, read_raw
+from subscope.schemas import RAW_SCHEMAS, RAW_TABLES
+from subscope.sources.tables import checkpointed, load_staging_csv, new_run_id, publish, read_raw
 
 SUMMARY_SCHEMA = T.StructType([T.StructField("table_name", T.StringType(), False),
                                T.StructField("rows_written", T.LongType(), False)])
@@ -33,6 +36,40 @@ def ingest_raw_exports(spark: SparkSession, root: str, out_root: str) -> DataFra
     return _summary(spark, counts)
 
 
+def load_csv_exports(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
+    """Load the CSV exports ``<name>.csv`` (files or folders) into staging tables and profile their columns.
+
+    Records that can't be read as declared are set aside, as they came, in
+    ``unreadable_<name>``. Returns a row per table and column: the table's
+    rows, and the column's NULLs, empty texts and distinct values.
+    """
+    run_id = new_run_id()
+    profiles = []
+    for name in RAW_TABLES:
+        # Parsed once for both tables.
+        records = checkpointed(load_staging_csv(spark, f"{folder}/{name}.csv", name, multi_line=True, unreadable="record"))
+        publish(records.where(F.col("record").isNotNull()).select("record"), out_root, f"unreadable_{name}", run_id)
+        path = publish(records.where(F.col("record").isNull()).drop("record"), out_root, f"staging_{name}", run_id)
+        profiles.append(column_profile(spark.read.parquet(path), name))
+    return reduce(DataFrame.union, profiles)
+
+
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """Rows, NULLs, empty texts and distinct values of each column.
+
+    Values are counted per column and value first, so no task holds the
+    distinct values of a whole column.
+    """
+    columns = table.sparkSession.createDataFrame([(c,) for c in table.columns], "column_name string")
+    cells = table.select([F.col(c).cast("string").alias(c) for c in table.columns]).unpivot(
+        [], table.columns, "column_name", "value")
+    counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("column_name").agg(
+        F.sum("n").alias("rows_loaded"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_values"),
+        F.sum(F.when(F.col("value") == "", F.col("n"))).alias("empty_values"), F.count("value").alias("distinct_values"))
+    return columns.join(counts, "column_name", "left").select(F.lit(name).alias("table_name"), "column_name", *[
+        F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_loaded", "null_values", "empty_values", "distinct_values")])
+
+
 def build_clean_tables(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Run every cleaning job in dependency order and publish the four clean tables.
 

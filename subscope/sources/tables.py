@@ -47,17 +47,25 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return check_schema(df, RAW_SCHEMAS[name], name)
 
 
-def load_staging_csv(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
+def load_staging_csv(spark: SparkSession, path: str, name: str, multi_line: bool = False,
+                     unreadable: str | None = None) -> DataFrame:
     """A raw CSV export read with its declared schema (header row, UTF-8).
 
     An unquoted empty field is NULL and a quoted empty field stays the empty
     string, so the two kinds of "missing" survive the import. Set
     ``multi_line`` when quoted fields may hold line breaks (each file is then
-    read by one task).
+    read by one task). A header whose names or order differ fails the read.
+    So does a record with a wrong number of fields or with text in a number
+    column, unless ``unreadable`` names a further column to hold such records
+    as they came (NULL for all others).
     """
-    schema = RAW_SCHEMAS[name]
+    schema = T.StructType(list(RAW_SCHEMAS[name]))
+    mode = "FAILFAST"
+    if unreadable:
+        schema, mode = schema.add(unreadable, T.StringType()), "PERMISSIVE"
     df = (spark.read.schema(schema)
-          .option("header", True).option("encoding", "UTF-8").option("mode", "FAILFAST")
+          .option("header", True).option("encoding", "UTF-8").option("mode", mode)
+          .option("columnNameOfCorruptRecord", unreadable or "_unreadable")
           .option("nullValue", CSV_NULL_TOKEN).option("emptyValue", "").option("escape", '"')
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("multiLine", multi_line).option("enforceSchema", False)  # the header's names must match
@@ -144,6 +152,23 @@ def publish(df: DataFrame, root: str, name: str, run_id: str | None = None) -> s
     folder = f"{run_id}-{uuid.uuid4().hex[:12]}"
     data = f"{base}/data/{folder}"
     df.write.mode("errorifexists").parquet(data)
+    return _commit(spark, root, name, run_id, folder)
+
+
+def publish_set(tables: dict[str, DataFrame], root: str, name: str) -> str:
+    """Write several tables as one new version of ``name``, which readers see all at once.
+
+    Returns the folder that holds a sub-folder for each table.
+    """
+    run_id = new_run_id()
+    for table, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{name}/data/{run_id}/{table}")
+    return _commit(df.sparkSession, root, name, run_id, run_id)
+
+
+def _commit(spark: SparkSession, root: str, name: str, run_id: str, folder: str) -> str:
+    """Make a completely written data folder the version ``run_id``."""
+    base = f"{root.rstrip('/')}/{name}"
     fs, tmp = _fs(spark, f"{base}/_commits/.{folder}.tmp")
     fs.mkdirs(tmp.getParent())
     out = fs.create(tmp, False)
@@ -156,7 +181,7 @@ def publish(df: DataFrame, root: str, name: str, run_id: str | None = None) -> s
         if existing is None:
             raise RuntimeError(f"could not commit {name} version {run_id}")
         return existing
-    return data
+    return f"{base}/data/{folder}"
 
 
 def _read_marker(spark: SparkSession, base: str, version: str) -> str:

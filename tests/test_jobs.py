@@ -13,7 +13,7 @@ from subscope.jobs import tables as table_jobs
 from subscope.plans import merging, renewals
 from subscope.plans.inputs import CustomerData
 from subscope.schemas import RAW_SCHEMAS
-from subscope.sources.tables import SchemaMismatch, check_schema, read_published, scratch_root, table_path
+from subscope.sources.tables import SchemaMismatch, check_schema, latest_version, publish_set, read_published, scratch_root, table_path
 from subscope.streaming import renewals as streams
 
 from .compare import normalised
@@ -245,3 +245,45 @@ def test_live_stream_over_two_files_equals_cleaning(spark, data):
     raw.where(~first).drop("dummy_split").coalesce(1).write.parquet(f"{landing}/export-1")
     run()
     same_rows(streams.current_live(spark, state), data.live)
+
+
+def test_csv_load_sets_unreadable_records_aside(spark, sf0001):
+    from subscope.plans.publishing import load_csv_exports
+    from subscope.sources.tables import write_csv_export
+    folder, out = scratch(spark, "csv-exports"), scratch(spark, "csv-staging")
+    rows = {"renewing_customers": [(" x,", "C1", "", 3, 'say "hi"\nthere', None, "Won", 1, "5"),
+                                   (None, "C1", "1/2/2020", None, "", None, "Won", 1, "5")]}
+    for name, schema in RAW_SCHEMAS.items():
+        write_csv_export(spark.createDataFrame(rows.get(name, []), schema).coalesce(1), f"{folder}/{name}.csv")
+    # Made-up records that can't be read: text for a number, and a field too few.
+    bad = ["x,C2,1/2/2020,many,p,s,Won,1,5", "x,C3,1/2/2020,4,p,s,Won,1"]
+    header = ",".join(RAW_SCHEMAS["renewing_customers"].names)
+    spark.createDataFrame([(line,) for line in [header, *bad]], "value string").coalesce(1).write.mode("append").text(
+        f"{folder}/renewing_customers.csv")
+    got = {(r.table_name, r.column_name): tuple(r)[2:] for r in load_csv_exports(spark, folder, out).collect()}
+    assert len(got) == sum(len(s) for s in RAW_SCHEMAS.values())
+    assert got["price_list", "band"] == (0, 0, 0, 0)
+    assert got["renewing_customers", "coref"] == (2, 0, 0, 1)
+    assert got["renewing_customers", "renewaldate"] == (2, 0, 1, 2)
+    assert got["renewing_customers", "employees"] == (2, 1, 0, 1)
+    assert got["renewing_customers", "prospectstatus"] == (2, 2, 0, 0)
+    assert sorted(tuple(r) for r in read_published(spark, out, "staging_renewing_customers").na.fill("-").na.fill(-1).collect()) == sorted(
+        tuple({int: -1, str: "-"}[int if i in (3, 7) else str] if v is None else v for i, v in enumerate(r)) for r in rows["renewing_customers"])
+    assert sorted(r.record.strip() for r in read_published(spark, out, "unreadable_renewing_customers").collect()) == sorted(bad)
+
+
+def test_reports_are_published_together(spark, sf0001):
+    from subscope.plans import analysis
+    root = scratch(spark, "reports")
+    written = {r.report_name: r.rows_written for r in analysis.publish_reports(spark, sf0001, root).collect()}
+    folder = latest_version(spark, root, "analysis")
+    data = CustomerData(spark, sf0001)
+    for name, want in [("outcomes_by_band", renewals.outcomes_by_band(data.renewals)),
+                       ("competitor_by_sector", renewals.competitor_by_sector(data.enriched))]:
+        same_rows(spark.read.parquet(f"{folder}/{name}"), want)
+        assert written[name] == want.count()
+    assert len(written) == 46
+    with pytest.raises(Exception, match="no price"):
+        broken = spark.range(1).select(F.raise_error(F.lit("no price")).alias("x"))
+        publish_set({"outcomes_by_band": spark.range(1), "revenue_at_risk": broken}, root, "analysis")
+    assert latest_version(spark, root, "analysis") == folder
