@@ -13,25 +13,25 @@ from subscope.plans.inputs import CustomerData
 from subscope.sources.tables import publish, warehouse_root
 
 
-def published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Replace the clean table ``name`` and read it back."""
     return spark.read.parquet(publish(df, f"{warehouse_root(spark)}/clean", name))
 
 
 def clean_price_list(spark: SparkSession, root: str) -> DataFrame:
-    return published(spark, CustomerData(spark, root).prices, "price_list")
+    return _published(spark, CustomerData(spark, root).prices, "price_list")
 
 
 def clean_supplemental_data(spark: SparkSession, root: str) -> DataFrame:
-    return published(spark, CustomerData(spark, root).supplemental, "supplemental_data")
+    return _published(spark, CustomerData(spark, root).supplemental, "supplemental_data")
 
 
 def clean_live_customers(spark: SparkSession, root: str) -> DataFrame:
-    return published(spark, CustomerData(spark, root).live, "current_live_customers")
+    return _published(spark, CustomerData(spark, root).live, "current_live_customers")
 
 
 def clean_renewing_customers(spark: SparkSession, root: str) -> DataFrame:
-    return published(spark, CustomerData(spark, root).renewals, "renewing_customers")
+    return _published(spark, CustomerData(spark, root).renewals, "renewing_customers")
 
 
 def renewal_categorize(spark: SparkSession, root: str) -> DataFrame:

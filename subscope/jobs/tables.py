@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscope.jobs.cleaning import published
+from subscope.jobs.cleaning import _published
 from subscope.plans import analysis, merging, model, publishing
 from subscope.plans.inputs import CustomerData
 from subscope.sources.tables import warehouse_root
@@ -35,7 +35,7 @@ def _progress_folder(job: str, *exports: DataFrame) -> str:
 
 def enriched_renewals(spark: SparkSession, root: str) -> DataFrame:
     """The enriched renewals, published for reuse and registered as the temp view ``enriched_renewals``."""
-    df = published(spark, CustomerData(spark, root).enriched, "enriched_renewals")
+    df = _published(spark, CustomerData(spark, root).enriched, "enriched_renewals")
     df.createOrReplaceTempView("enriched_renewals")
     return df
 
@@ -57,7 +57,7 @@ def merge_renewal_export(spark: SparkSession, root: str, batches: int = 4) -> Da
     d = CustomerData(spark, root)
     parts = merging.split_batches(d.raw_renewals, batches)
     kept = merging.merge_exports(spark, parts, d.prices, _progress_folder("merge", d.raw_renewals, d.raw_prices))
-    return published(spark, merging.read_merged(kept, d.raw_supplemental), "renewing_customers")
+    return _published(spark, merging.read_merged(kept, d.raw_supplemental), "renewing_customers")
 
 
 def stream_renewal_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +65,7 @@ def stream_renewal_latest(spark: SparkSession, root: str) -> DataFrame:
     run = _progress_folder("stream-renewals", d.raw_renewals, d.raw_prices)
     stream = streams.renewal_export_stream(spark, root, "renewing_customers.parquet")
     streams.keep_renewals_current(stream, d.prices, f"{run}/tables", f"{run}/checkpoint")
-    return published(spark, streams.current_renewals(spark, f"{run}/tables", d.raw_supplemental), "renewing_customers")
+    return _published(spark, streams.current_renewals(spark, f"{run}/tables", d.raw_supplemental), "renewing_customers")
 
 
 def stream_outcomes_by_band(spark: SparkSession, root: str) -> DataFrame:
