@@ -46,7 +46,7 @@ def windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class ByteNetwork:
     """The network's weights, its training and its use."""
 
-    def __init__(self, languages: list[str], size: int = 8, seed: int = 7):
+    def __init__(self, languages: list[str | None], size: int = 8, seed: int = 7):
         draw = np.random.default_rng(seed).normal
         self.languages = languages
         self.weights = {"bytes": draw(0, 0.5, (256, size)), "out": draw(0, 0.1, (len(WIDTHS) * FILTERS, len(languages))), "bias": np.zeros(len(languages))}
@@ -125,12 +125,13 @@ def learn(docs: DataFrame, usable: Column, sample: int = 12_000) -> ByteNetwork:
 
     Those with a null lang or text, or for which ``usable`` doesn't hold, are
     left out; which of the others are taken depends on a hash of doc_id alone.
+    If none is left, the network knows no language.
     """
     middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - WINDOW // 2)
     rows = (sampled(docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()), sample)
             .select("lang", F.substring("text", middle, F.lit(WINDOW)).alias("text")).where("text != ''").toPandas())
     if rows.empty:
-        raise ValueError("no document has both a text and a language to learn from")
+        return ByteNetwork([None])
     x, row = windows(pa.array(rows["text"], pa.string()))
     languages = sorted(rows["lang"].unique())
     y = np.searchsorted(languages, rows["lang"].to_numpy())[row]
@@ -141,7 +142,8 @@ def learn(docs: DataFrame, usable: Column, sample: int = 12_000) -> ByteNetwork:
 def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (its probability) of every whole text.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0. If the network
+    knows no language, any other text's is null, with score 0 too.
     """
     network.tabled()
     shared = docs.sparkSession.sparkContext.broadcast(network)
@@ -163,6 +165,6 @@ def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"],
                 "lang_pred": pa.array(np.where(seen, np.array(net.languages, object)[best], UNDETERMINED), pa.string()),
-                "score": np.where(seen, chance[np.arange(n), best], 0.0)})
+                "score": np.where(seen & (net.languages != [None]), chance[np.arange(n), best], 0.0)})
 
     return texts_of(docs).mapInArrow(predicted, "doc_id long, lang_pred string, score double")

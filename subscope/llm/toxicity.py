@@ -87,12 +87,12 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, toxic: int = 4000,
     Only documents for which ``usable`` holds take part, chosen by a hash of
     doc_id; of a longer text the ``words`` distinct words with the least hashes
     count in training. The prior is the toxic share among the usable labels.
-    Null labels say nothing. Without a toxic example the job fails.
+    Null labels say nothing. If there are no toxic or no other documents to
+    learn from, every text gets the prior as its score.
     """
     known = labels.where(usable & F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic") == 1).alias("hit"))
     prior = known.agg(F.avg(F.col("hit").cast("int"))).first()[0]
-    if not prior:
-        raise ValueError("no toxic example to learn from")
+    prior = min(max(prior or 0.0, 1e-6), 0.99)
     keys = sampled(known.where("hit"), toxic).select("doc_id")
     chosen = texts_of(sampled(docs.where(usable), unlabelled)).withColumn("hit", F.lit(False))
     # The keys are about ``toxic`` rows, however many labels there are.
@@ -106,9 +106,11 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, toxic: int = 4000,
                 [pairs[1, a : min(b, a + words)].astype("<i4").tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     rows = confirmed.unionByName(chosen).mapInArrow(words_of, "hit boolean, words binary").toArrow()
+    hits = rows["hit"].to_numpy()
+    if hits.all() or not hits.any():
+        return ToxicityModel(np.zeros(1 << BITS), float(np.log(prior / (1 - prior))))
     found = [np.frombuffer(x, "<i4").astype(np.int64) for x in rows["words"].to_pylist()]
-    return fit(np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate(found),
-               rows["hit"].to_numpy(), float(min(prior, 0.99)))
+    return fit(np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate(found), hits, prior)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

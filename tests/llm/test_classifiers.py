@@ -1,5 +1,3 @@
-import pytest
-
 from subscope.llm import language, licences, queries, toxicity
 from subscope.llm.texts import fold
 
@@ -17,8 +15,12 @@ def test_texts_without_letters(odd, none):
     assert {i for i, r in found.items() if r["lang_pred"] == "und" and r["score"] == 0} == {1, 2, 3, 11}
     assert found[8]["lang_pred"] == "de" and all(0 <= r["score"] <= 1 for r in found.values())
     assert language.identify(none, network).collect() == []
-    with pytest.raises(ValueError):
-        language.learn(odd, fold(4) >= 0)
+
+
+def test_no_language_to_learn(odd, none):
+    for docs in odd, none:
+        found = language.identify(odd, language.learn(docs, fold(4) >= 0)).collect()
+        assert {r["doc_id"]: (r["lang_pred"], r["score"]) for r in found} == {i: ("und" if i in (1, 2, 3, 11) else None, 0) for i in range(1, 13)}
 
 
 #: Made-up documents in which one insult marks the toxic ones.
@@ -33,8 +35,9 @@ def test_toxicity_of_unseen_documents(spark, odd, none):
     assert all((r["score"] >= 0.5) == (r["doc_id"] % 9 == 0) for r in found)
     assert all(0 <= r["score"] <= 1 for r in toxicity.score(odd, model).collect())
     assert toxicity.score(none, model).collect() == []
-    with pytest.raises(ValueError):
-        toxicity.learn(docs, labels.limit(0), fold(5) != 0)
+    for known, texts in (labels.limit(0), docs), (labels.where("toxic = 0"), docs), (labels, none):
+        scores = {r["score"] for r in toxicity.score(odd, toxicity.learn(texts, known, fold(5) != 0)).collect()}
+        assert len(scores) == 1 and scores.pop() < 0.5
 
 
 def dice(a, b):
