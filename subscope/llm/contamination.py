@@ -20,26 +20,26 @@ from subscope.llm.files import stored
 from subscope.llm.texts import ALPHANUMERIC, Words, cut, texts_of
 
 SPAN = "struct<start:int,stop:int,first_byte:int,last_byte:int>"
-FOUND = f"doc_id long, n_words long, spans array<{SPAN}>, items array<string>"
+FOUND = f"doc_id long, text_hash long, n_words long, spans array<{SPAN}>, items array<string>"
 
 
 class SuffixAutomaton:
     """All passages of a set of items given as sequences of word hashes."""
 
-    def __init__(self, items: dict[str, np.ndarray], window: int):
+    def __init__(self, items: list[tuple[str, np.ndarray]], window: int):
         self.window = window
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.words = np.unique(np.concatenate([np.zeros(0, np.uint64), *items.values()]))
-        sequences = {name: np.searchsorted(self.words, x).tolist() for name, x in items.items() if len(x)}
-        for sequence in sequences.values():
+        self.words = np.unique(np.concatenate([np.zeros(0, np.uint64), *[x for _, x in items]]))
+        sequences = [(name, np.searchsorted(self.words, x).tolist()) for name, x in items if len(x)]
+        for _, sequence in sequences:
             last = 0
             for word in sequence:
                 last = self._extended(last, word)
-        #: By state: the items in which its passages occur, and short items that are one of its passages.
+        #: By state: the items in which its passages occur, and short items that are one of its passages, with their lengths.
         self.items: list[list[str]] = [[] for _ in self.link]
-        self.short: list[list[str]] = [[] for _ in self.link]
-        for name, sequence in sequences.items():
+        self.short: list[list[tuple[int, str]]] = [[] for _ in self.link]
+        for name, sequence in sequences:
             state = 0
             for word in sequence:
                 state = above = self.next[state][word]
@@ -49,9 +49,8 @@ class SuffixAutomaton:
             if len(sequence) < window:
                 while self.length[self.link[state]] >= len(sequence):
                     state = self.link[state]
-                self.short[state].append(name)
-        self.shortest = min([window, *map(len, sequences.values())]) if sequences else 0
-        self.sizes = {name: len(x) for name, x in sequences.items()}
+                self.short[state].append((len(sequence), name))
+        self.shortest = min([window, *[len(x) for _, x in sequences]]) if sequences else 0
 
     def _state(self, following: dict[int, int], link: int, length: int) -> int:
         self.next.append(following)
@@ -98,21 +97,21 @@ class SuffixAutomaton:
                 yield end, self.window, self.items[above]
             above = state
             while above > 0:
-                names = [x for x in self.short[above] if self.sizes[x] <= length]
-                if names:
-                    yield end, max(self.sizes[x] for x in names), names
+                own = [x for x in self.short[above] if x[0] <= length]
+                if own:
+                    yield end, max(own)[0], [name for _, name in own]
                 above = self.link[above]
 
 
-def _blocks(items: DataFrame, block_words: int) -> Iterator[dict[str, np.ndarray]]:
-    """The items' word hashes, in dicts of about ``block_words`` words; the last may be empty."""
-    block, size = {}, 0
+def _blocks(items: DataFrame, block_words: int) -> Iterator[list[tuple[str, np.ndarray]]]:
+    """The items' ids and word hashes, in lists of about ``block_words`` words; the last may be empty."""
+    block, size = [], 0
     for row in items.toLocalIterator():
-        block[row["item"]] = words = Words(pa.array([row["text"]], pa.string()), ALPHANUMERIC).hashes
-        size += len(words)
+        block.append((row["item"], Words(pa.array([row["text"]], pa.string()), ALPHANUMERIC).hashes))
+        size += len(block[-1][1])
         if size >= block_words:
             yield block
-            block, size = {}, 0
+            block, size = [], 0
     yield block
 
 
@@ -121,14 +120,15 @@ def find(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_words: i
 
     An item of fewer words, but not none, is one window. Words are runs of
     ASCII letters, digits and characters beyond ASCII, A-Z lower-cased. Returns
-    a row for each document, hit or not: ``doc_id``; ``n_words``; ``spans`` of
+    a row for each document, hit or not: ``doc_id``; ``text_hash``; ``n_words``; ``spans`` of
     hit words, apart and in order, with their places in the text's UTF-8 bytes;
     ``items``, the ids with a window in the document, in no order. A null or
-    empty text has no words; a null item_id counts as the text 'null'. The
+    empty text has no words; a null item_id counts as the text 'null'. Items that
+    share an id count as one, with the windows of all. The
     benchmark is taken in blocks of ``block_words`` words, each with its own
     automaton and its own pass over the documents.
     """
-    docs = texts_of(docs)
+    docs = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item"), F.col("text")).where("text is not null")
     passes = [_matched(docs, SuffixAutomaton(block, window)) for block in _blocks(items, block_words)]
     if len(passes) == 1:
@@ -144,7 +144,7 @@ def find(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_words: i
                 F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["stop"], x["stop"]).alias("stop"),
                 F.element_at(done, -1)["first_byte"].alias("first_byte"), F.greatest(F.element_at(done, -1)["last_byte"], x["last_byte"]).alias("last_byte")))))
         .otherwise(F.concat(done, F.array(x))))
-    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), merged.alias("spans"),
+    return found.groupBy("doc_id", "text_hash").agg(F.max("n_words").alias("n_words"), merged.alias("spans"),
                                        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
 
 
@@ -176,7 +176,7 @@ def _matched(docs: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
                         spans[row].append((start, stop))
                         items[row].update(names)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"], "n_words": np.diff(words.rows),
+                "doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_words": np.diff(words.rows),
                 "spans": pa.array([[{"start": a - first, "stop": b - first, "first_byte": int(words.starts[a]) - at, "last_byte": int(words.ends[b - 1]) - at}
                                     for a, b in own] for own, first, at in zip(spans, words.rows.tolist(), words.offsets.tolist())],
                                   pa.list_(pa.struct([(x, pa.int32()) for x in ("start", "stop", "first_byte", "last_byte")]))),
@@ -195,17 +195,18 @@ def cleaned(docs: DataFrame, found: DataFrame, longest: int = 10, coverage: floa
 
     A document of which more than ``coverage`` of the words are hit goes as a
     whole. All others keep their columns, and untouched ones their exact text;
-    a column ``n_chars`` follows the text.
+    a column ``n_chars`` follows the text. Rows that share a doc_id, or have
+    none, are each cleaned by their own text.
     """
     hit = stored(found.where(F.size("spans") > 0), "hit-spans").select(  # written first, so that Spark knows its size
-        F.col("doc_id").alias("_hit"), (n_hit() > F.col("n_words") * coverage).alias("_covered"),
-        F.filter("spans", lambda x: x["stop"] - x["start"] >= longest).alias("_spans"))
+        F.col("doc_id").alias("_hit"), F.col("text_hash").alias("_hash"), (n_hit() > F.col("n_words") * coverage).alias("_covered"),
+        F.filter("spans", lambda x: x["stop"] - x["start"] >= longest).alias("_spans")).dropDuplicates(["_hit", "_hash"])
     data = F.encode("text", "UTF-8")
     starts = F.concat(F.array(F.lit(0)), F.transform("_spans", lambda x: x["last_byte"]))
     stops = F.concat(F.transform("_spans", lambda x: x["first_byte"]), F.array(F.octet_length("text")))
     kept = F.array_join(F.transform(F.arrays_zip(starts.alias("a"), stops.alias("b")), lambda x: F.decode(
         F.substring(data, x["a"] + 1, x["b"] - x["a"]), "UTF-8")), "")
-    joined = docs.join(hit, docs["doc_id"] == hit["_hit"], "left").where(~F.coalesce("_covered", F.lit(False)))
+    joined = docs.join(hit, docs["doc_id"].eqNullSafe(hit["_hit"]) & (F.xxhash64("text") == hit["_hash"]), "left").where(~F.coalesce("_covered", F.lit(False)))
     touched = F.size("_spans") > 0
     out = joined.withColumn("text", F.when(touched, kept).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

@@ -17,7 +17,7 @@ def expected(docs, items, window=10):
         w = words(text)
         size = min(window, len(w))
         for k in range(len(w) - size + 1 if w else 0):
-            windows.setdefault(tuple(w[k : k + size]), set()).add(str(name))
+            windows.setdefault(tuple(w[k : k + size]), set()).add("null" if name is None else str(name))
     out = {}
     for i, text in docs:
         w, hit, found = words(text), set(), set()
@@ -35,7 +35,7 @@ def as_sets(rows):
 
 
 #: Made-up test items and documents.
-ITEMS = [(1, "a b c d e f g h i j k l"), (2, "Short one"), (3, "c d e f g h i j k l m"), (4, None), (5, "..."), (6, "one"), (7, "one one two"), (8, "Short ONE")]
+ITEMS = [(1, "a b c d e f g h i j k l"), (2, "Short one"), (3, "c d e f g h i j k l m"), (4, None), (5, "..."), (6, "one"), (7, "one one two"), (8, "Short ONE"), (8, "x a b c d e f g h i"), (None, "one two"), (None, "k l m n")]
 DOCS = [(1, "x a b c d e f g h i j y"), (2, "short, ONE one two"), (3, None), (4, "b c d e f g h i j k l m n"), (5, "one"), (6, "a b c d e f g h i z j k l"),
         (7, "é Short one " * 30), (8, "a b c d e f g h i j k l b c d e f g h i j k l m")]
 
@@ -67,3 +67,11 @@ def test_hit_spans_are_cut_out(spark):
     left = {r["doc_id"]: r["text"] for r in contamination.cleaned(docs, contamination.find(docs, items)).collect()}
     assert left[9] == "É one. " + " ".join("z" * 30) + ", ! Ü fin"
     assert 1 not in left and left[3] is None and left[2] == DOCS[1][1]
+
+
+def test_rows_that_share_an_id_are_cleaned_apart(spark):
+    passage, rest = ITEMS[0][1], " ".join("z" * 30)
+    rows = [(1, f"{passage} {rest}"), (1, f"{passage} {rest}"), (1, f"{rest} {passage}"), (1, rest), (None, f"{rest} {passage} end")]
+    docs, items = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(ITEMS[:1], "item_id long, text string")
+    left = [(r["doc_id"], r["text"]) for r in contamination.cleaned(docs, contamination.find(docs, items)).collect()]
+    assert sorted(left, key=str) == sorted([(1, f" {rest}"), (1, f" {rest}"), (1, f"{rest} "), (1, rest), (None, f"{rest}  end")], key=str)
