@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subscope.llm.texts import cut, spans, texts_of
+from subscope.llm.texts import cut, id_column, ids_of, spans, texts_of
 from subscope.llm.tokens import encoder
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -71,7 +71,7 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 1, window: int = 2048, pena
 
     Returns a row for each piece of a document: where it starts in the
     document and in its sequence. A null or empty text is one piece of one
-    token. Ties go to the earlier cut. No documents, no rows. ``window`` is a
+    token; a null doc_id stays null. Ties go to the earlier cut. No documents, no rows. ``window`` is a
     power of two.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +79,7 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 1, window: int = 2048, pena
         for batch in cut(batches):
             part = batch["part"][0].as_py() if part is None else part
             tokens, sizes = encoder(tokenizer).encode(batch["text"], end)
-            held.append((batch["doc_id"].to_numpy(zero_copy_only=False), sizes, np.zeros(len(sizes), np.int64), sizes, tokens))
+            held.append((ids_of(batch["doc_id"]), sizes, np.zeros(len(sizes), np.int64), sizes, tokens))
             if sum(len(x[4]) for x in held) >= STRETCH:
                 out, rest, sequence = stretch([np.concatenate(x) for x in zip(*held)], sequence, part, False)
                 held = [rest]
@@ -111,7 +111,7 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 1, window: int = 2048, pena
         doc, seq = np.searchsorted(doc_ends, starts, "right"), np.searchsorted(cuts, starts, "right")
         flat = tokens.astype("<u4").tobytes()
         out = pa.RecordBatch.from_pydict({
-            "doc_id": ids[doc], "start": befores[doc] + starts - (doc_ends - sizes)[doc], "length": stops - starts,
+            "doc_id": id_column(ids[doc]), "start": befores[doc] + starts - (doc_ends - sizes)[doc], "length": stops - starts,
             "ids_crc32": pa.array([zlib.crc32(flat[4 * a : 4 * b]) for a, b in zip(starts.tolist(), stops.tolist())], pa.int64()),
             "doc_tokens": totals[doc], "sequence_id": (part << 33) + sequence + seq,
             "offset": starts - np.concatenate([[0], cuts])[seq]})

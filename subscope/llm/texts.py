@@ -25,6 +25,20 @@ CODES = np.random.default_rng(20240229).integers(0, 2**64, 256, dtype=np.uint64)
 _codes = CODES[np.where(_upper, _bytes + 32, _bytes)]
 
 
+#: Stands for a null id among numbers; it sorts first, as null does.
+NO_ID = np.iinfo(np.int64).min
+
+
+def ids_of(column: pa.Array) -> np.ndarray:
+    """A column of ids as numbers."""
+    return pc.fill_null(column.cast(pa.int64()), NO_ID).to_numpy(zero_copy_only=False)
+
+
+def id_column(ids: np.ndarray) -> pa.Array:
+    """The column of such numbers."""
+    return pa.array(ids, pa.int64(), mask=ids == NO_ID)
+
+
 def fold(modulus: int, key: str = "doc_id") -> Column:
     """The row's fold: crc32 of the key as text, modulo ``modulus``."""
     return F.crc32(F.col(key).cast("string")) % modulus

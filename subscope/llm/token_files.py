@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscope.llm.files import new_folder, opened, stored
-from subscope.llm.texts import cut, texts_of
+from subscope.llm.texts import cut, id_column, ids_of, texts_of
 from subscope.llm.tokens import encoder
 
 MANIFEST = "part int, path string, width int, documents long, tokens long, base long"
@@ -31,8 +31,8 @@ def write(docs: DataFrame, tokenizer: str, end: int = 2, width: int = 2) -> Data
     ``tokenizer`` is a tokenizers file at a path that all executors have;
     ``end`` follows each document. ``width`` is the bytes of an id, 2 or 4; an
     id that doesn't fit fails the job. A null or empty text has the end id
-    alone. A doc_id may repeat; a null one fails the job. No documents: no
-    files. Returns the manifest: one row for each pair of files (``path`` with
+    alone. A doc_id may repeat; null ones come first and are 2**63 in the files.
+    No documents: no files. Returns the manifest: one row for each pair of files (``path`` with
     ``.bin`` or ``.idx``) with its counts and the position of its first token.
     """
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "tokens")
@@ -50,7 +50,7 @@ def write(docs: DataFrame, tokenizer: str, end: int = 2, width: int = 2) -> Data
             if tokens.max() > np.iinfo(kind).max:
                 raise ValueError(f"id {tokens.max()} doesn't fit {width} bytes")
             out.write(tokens.astype(kind).tobytes())
-            ids.append(batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.uint64))
+            ids.append(ids_of(batch["doc_id"]).astype(np.uint64))
             sizes.append(n)
         if out is None:
             return
@@ -60,8 +60,7 @@ def write(docs: DataFrame, tokenizer: str, end: int = 2, width: int = 2) -> Data
             lengths.write(np.concatenate([np.concatenate(ids), n.astype(np.uint64)]).astype("<u8").tobytes())
         yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "path": [path], "documents": [len(n)], "tokens": [int(n.sum())]})
 
-    ordered = (texts_of(docs).withColumn("doc_id", F.coalesce("doc_id", F.raise_error(F.lit("a document has no doc_id"))))
-               .repartitionByRange(int(parts), "doc_id").sortWithinPartitions("doc_id")
+    ordered = (texts_of(docs).repartitionByRange(int(parts), "doc_id").sortWithinPartitions("doc_id")
                .select("doc_id", "text", F.spark_partition_id().alias("part")))
     made = stored(ordered.mapInArrow(encoded, "part int, path string, documents long, tokens long"), "token-parts")
     # One row a file: few enough for the single task of this window.
@@ -93,7 +92,7 @@ def read(manifest: DataFrame) -> DataFrame:
                 stops = np.append(starts[1:], row["base"] + row["tokens"]) - row["base"]
                 begins = starts - row["base"]
                 sums = [zlib.crc32(tokens[a:b].astype("<u4").tobytes()) for a, b in zip(begins.tolist(), stops.tolist())]
-                yield pa.RecordBatch.from_pydict({"doc_id": ids, "start": starts, "n_tokens": stops - begins, "ids_crc32": pa.array(sums, pa.int64())})
+                yield pa.RecordBatch.from_pydict({"doc_id": id_column(ids), "start": starts, "n_tokens": stops - begins, "ids_crc32": pa.array(sums, pa.int64())})
 
     return manifest.repartition(parts, "part").mapInArrow(documents, READ)
 

@@ -44,11 +44,11 @@ def url_key(url: str | None) -> str:
     return f"{','.join(reversed(host.split('.')))}){parts.path or '/'}{query}"
 
 
-def record(page: int, url: str | None, payload: bytes, digest: str, original: int | None, date: str) -> bytes:
+def record(page: int | None, url: str | None, payload: bytes, digest: str, original: int | None, date: str) -> bytes:
     """One gzip member with the page's WARC record; a revisit has all headers but no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http if original is not None else http + payload
-    head = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page}>", f"WARC-Date: {date}",
+    head = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page is None else page}>", f"WARC-Date: {date}",
             f"WARC-Target-URI: {quote(url or '', safe=':/?#[]@!$&()*+,;=%~')}", f"WARC-Payload-Digest: sha256:{digest}",
             "Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}"]
     if original is not None:
@@ -62,7 +62,7 @@ def parsed(data: bytes, url: str | None) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     digest, original = fields["WARC-Payload-Digest"].removeprefix("sha256:"), fields.get("WARC-Refers-To")
-    number = lambda x: int(x.removeprefix("<urn:page:").removesuffix(">"))
+    number = lambda x: int(x[10:-1]) if x != "<urn:page:>" else None
     if original is None and hashlib.sha256(payload).hexdigest() != digest:
         raise ValueError(f"record {fields['WARC-Record-ID']} is damaged")
     return {"page_id": number(fields["WARC-Record-ID"]), "url": url, "payload_bytes": int(http.decode().rpartition("Content-Length: ")[2]),
@@ -74,14 +74,14 @@ def write(pages: DataFrame, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
 
     The payload is ``html`` in UTF-8; null counts as empty. Of equal payloads of at
     least 100 bytes the page with the smallest page_id is a response and the
-    others revisit it. Rows that repeat its page_id are responses too. A null
-    url counts as empty; a null page_id fails the job. Returns the index: a row for each index
-    file with its ``path``, first and last key.
+    others revisit it. Rows that repeat its page_id are responses too, and so are
+    pages without a page_id. A null url stays null. Returns the index: a row
+    for each index file with its ``path``, first and last key.
     """
     spark, folder = pages.sparkSession, new_folder(pages.sparkSession, "archive")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     opened(folder)[0].create_dir(opened(folder)[1], recursive=True)
-    rows = pages.select(F.coalesce("page_id", F.raise_error(F.lit("a page has no page_id"))).cast("long").alias("page_id"), "url",
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url",
                         F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("text"))
     rows = rows.withColumn("digest", F.sha2("text", 256))
     firsts = (rows.where(F.length("text") >= LEAST_SHARED).groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))

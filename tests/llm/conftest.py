@@ -14,6 +14,12 @@ def odd(spark):
     return spark.createDataFrame([(i, t, None, "s", 1, "x") for i, t in ODD], "doc_id long, text string, lang string, print string, part int, words string")
 
 
+@pytest.fixture()
+def keyless(odd):
+    """The same without any id."""
+    return odd.selectExpr("cast(null as long) as doc_id", "* except (doc_id)")
+
+
 @pytest.fixture()
 def none(odd):
     return odd.limit(0)

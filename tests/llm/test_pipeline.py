@@ -17,6 +17,13 @@ def test_each_stage_takes_effect(spark, sf001):
     assert pieces.select("doc_id").distinct().count() == docs.count()
 
 
+def test_no_documents_and_no_ids(spark, none, keyless, sf001):
+    for docs, left in (none, 0), (keyless, 12):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, sf001).checkpoint()
+        assert docs.count() == left and (corpus_pipeline.pack_sequences(spark, docs, sf001).count() > 0) == (left > 0)
+
+
 def test_odd_documents(spark, odd, none, sf001):
     odd = odd.selectExpr("doc_id", "text", "'en' as lang", "part", "words", "print")
     for _, stage in corpus_pipeline.STAGES[:-1]:

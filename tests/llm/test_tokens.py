@@ -43,6 +43,15 @@ def test_token_files_round_trip(odd):
     check_files(odd.collect(), token_files.read(token_files.write(odd.repartition(3), BYTES)).collect())
 
 
+def test_documents_without_ids(keyless):
+    files = token_files.read(token_files.write(keyless, BYTES)).collect()
+    pieces = packing.pack(keyless, WORDS).collect()
+    assert {r["doc_id"] for r in files + pieces} == {None}
+    texts = [r["text"] or "" for r in keyless.collect()]
+    assert sorted(r["ids_crc32"] for r in files) == sorted(map(crc, encoded(BYTES, texts, 2)))
+    assert sum(r["length"] for r in pieces) == sum(map(len, encoded(WORDS, texts, 1)))
+
+
 def test_no_token_files(none):
     assert token_files.read(token_files.write(none, BYTES)).collect() == []
 

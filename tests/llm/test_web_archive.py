@@ -40,6 +40,12 @@ def test_odd_pages_round_trip(spark):
     assert [r["page_id"] for r in only] == [3]
 
 
+def test_pages_without_ids(spark):
+    pages = spark.createDataFrame([(None, "http://a.example/", "x" * 200), (4, None, "x" * 200), (7, "http://a.example/", "x" * 200)], "page_id long, url string, html string")
+    found = web_archive.lookup(web_archive.write(pages), pages).collect()
+    assert {(r["page_id"], r["record_type"], r["refers_to"]) for r in found} == {(None, "response", None), (4, "response", None), (7, "revisit", 4)}
+
+
 def test_no_pages(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert web_archive.lookup(web_archive.write(none), none).collect() == []
