@@ -1,8 +1,9 @@
 """Cleaning jobs: raw exports to typed, repaired, deduplicated tables.
 
 Each job is a pure ``DataFrame -> DataFrame`` plan. A value the rules
-cannot read (an impossible date, unreadable price text, an over-long
-membership flag) aborts the job rather than being silently dropped.
+cannot read (an impossible date, an unreadable list price, an over-long
+membership flag) aborts the job rather than being silently dropped. Only a
+renewal's own price text may be no number: such a renewal has no price.
 
 Plan shape at scale: the price list (a handful of rows, size-checked) is
 broadcast; supplemental rows are counted per customer with a partial
@@ -179,8 +180,8 @@ def renewals_prepared(raw: DataFrame, prices: DataFrame) -> DataFrame:
     """Raw renewal rows repaired, banded and priced; every raw column kept.
 
     The raw columns (suffixed ``_raw``) are kept for the deduplication
-    tie-break. The price text is parsed only where no list price replaces
-    it, so overwritten junk such as ``n/a`` never fails the job.
+    tie-break. A band without a list price keeps the row's own price, NULL
+    where its text (such as ``n/a``) isn't a number.
     """
     r = raw.select(
         *[F.col(c).alias(f"{c}_raw") for c in raw.columns],
@@ -188,15 +189,12 @@ def renewals_prepared(raw: DataFrame, prices: DataFrame) -> DataFrame:
         renewal_band(F.col("product"), F.col("employees")).alias("band"),
     )
     unread = (F.col("renewaldate_raw") != F.lit("")) & F.col("_date").isNull()
-    r = r.where(C.unless(unread, "unreadable renewal date", "renewaldate_raw")).withColumnRenamed("_date", "renewaldate")
+    # Spark moves no later filter below one that isn't deterministic, so rows dropped later are checked too.
+    r = r.where(C.unless(unread & (F.monotonically_increasing_id() >= 0), "unreadable renewal date", "renewaldate_raw")).withColumnRenamed("_date", "renewaldate")
     listed = broadcast_if_small(prices.select(F.col("band").alias("_band"),
                                               F.col("price").alias("_list_price")))
     r = r.join(listed, r["band"] == listed["_band"], "left")
-    own = C.try_decimal("price_raw")
-    unpriced = F.col("_band").isNull() & F.col("price_raw").isNotNull() & own.isNull()
-    # Spark moves no later filter below one that isn't deterministic, so rows dropped later are checked too.
-    r = r.where(C.unless(unpriced & (F.monotonically_increasing_id() >= 0), "unreadable renewal price", "price_raw"))
-    price = F.when(F.col("_band").isNotNull(), F.col("_list_price")).otherwise(own)
+    price = F.when(F.col("_band").isNotNull(), F.col("_list_price")).otherwise(C.try_decimal("price_raw"))
     return r.select(*[c for c in r.columns if c.endswith("_raw")], "renewaldate", "band",
                     price.alias("price"))
 

@@ -141,8 +141,6 @@ RENEWALS_CTE = f"""ren_prepared AS (
   SELECT r.*, b.band AS band_clean,
          CASE WHEN r.renewaldate = '29/10.2020' THEN DATE '2020-10-29' ELSE {strict_mdy('r.renewaldate')} END AS rdate,
          CASE WHEN p.band IS NOT NULL THEN p.price
-              WHEN r.price IS NOT NULL AND TRY_CAST(r.price AS DECIMAL(10,2)) IS NULL
-                   THEN error('unreadable renewal price: ' || r.price)
               ELSE TRY_CAST(r.price AS DECIMAL(10,2)) END AS price_clean
   FROM renewing_customers r
   CROSS JOIN LATERAL (SELECT CASE

@@ -119,11 +119,12 @@ def test_band_c_split(spark):
         ["Band C1", "Band C1", "Band C2", "Band C2", "Band C1", "Band C1"]
 
 
-def test_unlisted_band_with_unreadable_price_fails(spark):
-    rows = [{"coref": "CR1", "renewaldate": "1/1/2020", "product": "Solo", "price": "n/a"}]
+def test_unlisted_band_keeps_its_own_price_if_a_number(spark):
+    texts = {"CR1": "n/a", "CR2": "£240.00", "CR3": "240.5", "CR4": None, "CR5": ""}
+    rows = [{"coref": c, "renewaldate": "1/1/2020", "product": None if c == "CR2" else "Solo", "price": p} for c, p in texts.items()]
     ren = raw(spark, "renewing_customers", rows)
-    with pytest.raises(Exception):
-        cleaning.clean_renewing_customers(ren, prices(spark), raw(spark, "supplemental_data", [])).collect()
+    out = cleaning.clean_renewing_customers(ren, prices(spark), raw(spark, "supplemental_data", [])).collect()
+    assert {r.coref: r.price for r in out} == {"CR1": None, "CR2": None, "CR3": Decimal("240.50"), "CR4": None, "CR5": None}
 
 
 def test_supplemental_rules(spark):
@@ -316,7 +317,6 @@ def test_unreadable_text_fails_even_where_nothing_uses_it(spark):
     supplemental = spark.createDataFrame([(None, "CR1", "30/30/2020", "Y", "Other", "x")], RAW_SCHEMAS["supplemental_data"])
     member = spark.createDataFrame([(None, "CR1", "", "Yes", "Other", "x")], RAW_SCHEMAS["supplemental_data"])
     for plan in (cleaning.clean_renewing_customers(renewal(renewaldate="30/30/2020"), prices, member),
-                 cleaning.clean_renewing_customers(renewal(product="Scheme Band Z", price="n/a"), prices, member),
                  cleaning.clean_supplemental_data(supplemental).select("coref"), cleaning.clean_supplemental_data(member).select("coref")):
         with pytest.raises(Exception, match="unreadable|longer"):
             plan.collect()
