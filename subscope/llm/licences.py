@@ -1,9 +1,10 @@
 """Search of documents for licence statements and texts.
 
-Lines, paragraphs and whole documents are compared with licence templates by
-the Dice coefficient of their sets of word bigrams: twice the common bigrams
-over the sum of both sets. Two sets of very different size can't reach the
-least coefficient, so most templates are ruled out by size alone.
+Lines, paragraphs, whole documents and windows of a template's own length are
+compared with licence templates by the Dice coefficient of their sets of word
+bigrams: twice the common bigrams over the sum of both sets. A window begins at
+a bigram that it shares with the template. Most are ruled out by the mere
+number of such bigrams in them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from subscope.llm.texts import ALPHANUMERIC, Words, cut, mixed, texts_of
+from subscope.llm.texts import ALPHANUMERIC, Words, cut, mixed, spans, texts_of
 
 #: Common statements and short licence texts, by SPDX identifier.
 TEMPLATES: list[tuple[str, str]] = [
@@ -39,79 +40,130 @@ TEMPLATES: list[tuple[str, str]] = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 FOUND = "doc_id long, licences array<string>, matches array<struct<licence:string,dice:double,first_byte:int,last_byte:int>>"
+#: Bigrams of windows that are compared at a time.
+COMPARED = 1 << 21
 
 
 def _bigrams(words: np.ndarray) -> np.ndarray:
     return mixed(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
 
 
+class Matcher:
+    """The bigrams of all templates, and the search for them."""
+
+    def __init__(self, templates: list[tuple[str, str]], least: float):
+        self.names, self.least = [name for name, _ in templates], least
+        words = [Words(pa.array([text], pa.string()), ALPHANUMERIC).hashes for _, text in templates]
+        sets = [np.unique(_bigrams(x)) for x in words]
+        self.sizes, self.lengths = np.array([len(x) for x in sets], int), np.array([len(x) for x in words], int)
+        grams, owner = np.concatenate([np.zeros(0, np.uint64), *sets]), np.repeat(np.arange(len(sets)), self.sizes)
+        order = np.lexsort((owner, grams))
+        self.grams, self.owner = grams[order], owner[order]
+
+    def matches(self, words: Words) -> Iterator[tuple[int, dict]]:
+        """The row and the place of each match; of those that overlap, the one with most common bigrams."""
+        own = _bigrams(words.hashes)
+        if not len(own) or not len(self.grams):
+            return
+        low = np.searchsorted(self.grams, own)
+        hit = np.flatnonzero(self.grams[low.clip(max=len(self.grams) - 1)] == own)
+        if not len(hit):
+            return
+        low = low[hit]
+        counts = np.searchsorted(self.grams, own[hit], "right") - low
+        at, template = np.repeat(hit, counts), self.owner[spans(low, counts)]
+        # Where each bigram was last before: it is new to a stretch that begins after that place.
+        order = np.argsort(own, kind="stable")
+        before = np.full(len(own), -1)
+        again = own[order[1:]] == own[order[:-1]]
+        before[order[1:][again]] = order[:-1][again]
+        found = [self._stretches(breaks, before, at, template, len(own) + 1) for breaks in _levels(words)]
+        found += self._windows(words.rows, before, at, template)
+        template, first, last, common, dice = (np.concatenate(x) for x in zip(*found))
+        taken = np.zeros(len(own) + 1, bool)
+        for k in np.lexsort((first, template, -dice, -common)).tolist():
+            a, b = int(first[k]), int(last[k])
+            if not taken[a:b].any():
+                taken[a:b] = True
+                row = int(np.searchsorted(words.rows, a, "right")) - 1
+                yield row, {"licence": self.names[template[k]], "dice": float(dice[k]),
+                            "first_byte": int(words.starts[a] - words.offsets[row]), "last_byte": int(words.ends[b - 1] - words.offsets[row])}
+
+    def _good(self, template: np.ndarray, first: np.ndarray, last: np.ndarray, common: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+        dice = 2 * common / (size + self.sizes[template])
+        good = dice >= self.least
+        return template[good], first[good], last[good], common[good], dice[good]
+
+    def _stretches(self, breaks: np.ndarray, before: np.ndarray, at: np.ndarray, template: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+        """Matches among the stretches that begin at the words ``breaks``, of ``n`` words in all."""
+        ends = np.append(breaks[1:], n)
+        stretch = np.repeat(np.arange(len(breaks)), ends - breaks)[:-1]
+        new = (before < breaks[stretch]) & (np.arange(1, n) < ends[stretch])
+        size = np.bincount(stretch[new], minlength=len(breaks))
+        at, template = at[new[at]], template[new[at]]
+        pairs, common = np.unique(stretch[at] * len(self.sizes) + template, return_counts=True)
+        stretch, template = np.divmod(pairs, len(self.sizes))
+        return self._good(template, breaks[stretch], ends[stretch], common, size[stretch])
+
+    def _windows(self, rows: np.ndarray, before: np.ndarray, at: np.ndarray, template: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Matches among the windows of each template's length, or up to the text's end."""
+        n = len(before) + 1
+        end = rows[np.searchsorted(rows, at, "right")] - 1
+        inner = at < end
+        at, template, end = at[inner], template[inner], end[inner]
+        order = np.argsort(template * n + at)
+        at, template, end = at[order], template[order], end[order]
+        stop = np.minimum(at + self.lengths[template] - 1, end)
+        counts = np.searchsorted(template * n + at, template * n + stop) - np.arange(len(at))
+        # A window has at least the common bigrams, which gives their least number.
+        near = np.flatnonzero(counts * (2 - self.least) >= self.least * self.sizes[template] - 1e-9)
+        parts = np.cumsum(stop[near] - at[near]) // COMPARED
+        for own in np.split(near, np.flatnonzero(np.diff(parts)) + 1):
+            common = _new(before, at[spans(own, counts[own])], at[own], counts[own])
+            size = _new(before, spans(at[own], stop[own] - at[own]), at[own], stop[own] - at[own])
+            yield self._good(template[own], at[own], stop[own] + 1, common, size)
+
+
+def _new(before: np.ndarray, places: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The number of distinct bigrams at each window's ``counts`` places."""
+    window = np.repeat(np.arange(len(starts)), counts)
+    return np.bincount(window[before[places] < starts[window]], minlength=len(starts))
+
+
 def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
     """Licences stated in each whole document.
 
-    A match is a line, a paragraph (lines up to an empty one) or a whole text
-    whose Dice coefficient with a template is ``least`` or more; of several
-    templates for the same stretch the best counts, on a tie the first. Words are runs
-    of ASCII letters, digits and characters beyond ASCII, A-Z lower-cased.
+    A match is a line, a paragraph (lines up to one without a word), a whole
+    text or a window of as many words as a template, whose Dice coefficient with
+    the template is ``least`` or more. Of matches that overlap, the one with most
+    common bigrams counts, then the best, then that of the first template. Words
+    are runs of ASCII letters, digits and characters beyond ASCII, A-Z
+    lower-cased, so comment signs and line ends within a notice don't matter.
     Returns a row for each document: ``doc_id``, ``licences`` (each once,
     sorted) and ``matches`` with their places in the text's UTF-8 bytes. Null,
     empty and one-word texts match nothing.
     """
-    templates = TEMPLATES if templates is None else templates
-    sets = [np.unique(_bigrams(Words(pa.array([text], pa.string()), ALPHANUMERIC).hashes)) for _, text in templates]
-    grams = np.concatenate([np.zeros(0, np.uint64), *sets])
-    owner = np.repeat(np.arange(len(sets)), np.array([len(x) for x in sets], int))
-    order = np.lexsort((owner, grams))
-    grams, owner, sizes = grams[order], owner[order], np.array([len(x) for x in sets], int)
+    matcher = Matcher(TEMPLATES if templates is None else templates, least)
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in cut(batches):
-            words = Words(batch["text"], ALPHANUMERIC)
-            matches = [{} for _ in range(len(batch))]
-            for breaks in _levels(words):
-                for row, match in found(words, breaks):
-                    matches[row].setdefault((match["first_byte"], match["last_byte"]), match)
-            matches = [list(x.values()) for x in matches]
+            matches = [[] for _ in range(len(batch))]
+            for row, match in matcher.matches(Words(batch["text"], ALPHANUMERIC)):
+                matches[row].append(match)
+            matches = [sorted(x, key=lambda m: m["first_byte"]) for x in matches]
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "licences": [sorted({m["licence"] for m in x}) for x in matches], "matches": matches},
                                              pa.schema([("doc_id", pa.int64()), ("licences", pa.list_(pa.string())), ("matches", pa.list_(pa.struct([
                                                  ("licence", pa.string()), ("dice", pa.float64()), ("first_byte", pa.int32()), ("last_byte", pa.int32())])))]))
 
-    def found(words: Words, breaks: np.ndarray) -> Iterator[tuple[int, dict]]:
-        """Matches among the stretches that begin at the words ``breaks``."""
-        n = len(words.hashes)
-        if n < 2 or not len(grams):
-            return
-        stretch = np.searchsorted(breaks, np.arange(n), "right") - 1
-        inner = stretch[:-1] == stretch[1:]
-        own, stretch = _bigrams(words.hashes)[inner], stretch[:-1][inner]
-        # A stretch with more words than any template allows can't have a small enough set unless it repeats itself.
-        first, last = np.searchsorted(grams, own, "left"), np.searchsorted(grams, own, "right")
-        near = np.unique(stretch[last > first])
-        mine = np.isin(stretch, near)
-        own, stretch, first, last = own[mine], stretch[mine], first[mine], last[mine]
-        _, once = np.unique(np.stack([stretch.astype(np.uint64), own]), axis=1, return_index=True)
-        stretch, first, last = stretch[once], first[once], last[once]
-        size = np.bincount(stretch, minlength=len(breaks))
-        # Only stretches of a size that some template allows are counted.
-        fits = ((2 * np.minimum(size[near][:, None], sizes) >= least * (size[near][:, None] + sizes)) & (sizes > 0))
-        for s, allowed in zip(near[fits.any(1)].tolist(), fits[fits.any(1)]):
-            a, b = np.searchsorted(stretch, [s, s + 1])
-            common = np.bincount(np.concatenate([owner[i:j] for i, j in zip(first[a:b], last[a:b])]), minlength=len(sizes))
-            dice = np.where(allowed, 2 * common / np.maximum(size[s] + sizes, 1), 0)
-            best = int(dice.argmax())
-            if dice[best] >= least:
-                head, tail = int(breaks[s]), int(breaks[s + 1] if s + 1 < len(breaks) else n) - 1
-                row = int(np.searchsorted(words.rows, head, "right")) - 1
-                yield row, {"licence": templates[best][0], "dice": float(dice[best]),
-                            "first_byte": int(words.starts[head] - words.offsets[row]), "last_byte": int(words.ends[tail] - words.offsets[row])}
-
     return texts_of(docs).mapInArrow(scanned, FOUND)
 
 
 def _levels(words: Words) -> Iterator[np.ndarray]:
     """The first words of all lines, of all paragraphs and of all texts."""
-    rows = words.rows[:-1]
-    lines = np.flatnonzero(words.data == 0x0A)
-    paragraphs = lines[1:][np.diff(lines) == 1]
-    for ends in (lines, paragraphs, lines[:0]):
-        starts = np.union1d(rows, np.searchsorted(words.starts, ends))
+    rows, data = words.rows[:-1], words.data
+    ends = np.flatnonzero((data == 0x0A) | ((data == 0x0D) & (np.append(data[1:], 0) != 0x0A)))
+    lines = np.searchsorted(words.starts, ends)
+    paragraphs = lines[1:][np.diff(lines) == 0]
+    for following in (lines, paragraphs, lines[:0]):
+        starts = np.union1d(rows, following)
         yield starts[starts < len(words.hashes)]

@@ -60,6 +60,20 @@ def test_licence_lines_and_texts(spark, odd, none):
     assert all(r["licences"] == [] for r in licences.scan(docs, []).collect())
 
 
+def test_licence_notices_among_other_words(spark):
+    permission = next(t for n, t in licences.TEMPLATES if n == "MIT" and t.startswith("Permission"))
+    header = ["Copyright 2020 A. Nobody", "", *permission.replace(", ", ",\n").split("\n"), "", "The above copyright notice shall be included in all copies."]
+    sentence = "This project is released under the MIT License."
+    docs = spark.createDataFrame([
+        (1, sentence), (2, "/*\n" + "\n".join(f" * {x}" for x in header) + "\n */\nint main() { return 0; }\n" * 30), (3, "\n".join(f"# {x}" for x in header)),
+        (4, "\r\n".join(["prose " * 40, "", *header, "", "prose " * 40])), (5, "many words before " * 500 + sentence + " and after" * 500),
+        (6, "under the MIT " * 300), (7, "released under"), (8, "the MIT License")], "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: r for r in licences.scan(docs).collect()}
+    assert {i: r["licences"] for i, r in found.items()} == {i: ["MIT"] if i < 6 else [] for i in range(1, 9)}
+    match = found[1]["matches"][0]
+    assert match["dice"] == 1 and sentence[match["first_byte"] : match["last_byte"]] == "released under the MIT License"
+
+
 def test_licences_of_whole_table(spark, sf001):
     docs = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     stated = {name: text for name, text in reversed(licences.TEMPLATES)}
