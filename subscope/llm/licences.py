@@ -9,37 +9,21 @@ number of such bigrams in them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from subscope.llm.licence_templates import TEMPLATES
 from subscope.llm.texts import ALPHANUMERIC, Words, cut, mixed, spans, texts_of
 
-#: Common statements and short licence texts, by SPDX identifier.
-TEMPLATES: list[tuple[str, str]] = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
-     "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
-     "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, "
-     "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished "
-     "to do so, subject to the following conditions:"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-     "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
-     "provided that the above copyright notice and this permission notice appear in all copies."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-     "following conditions are met:"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
-]
 FOUND = "doc_id long, licences array<string>, matches array<struct<licence:string,dice:double,first_byte:int,last_byte:int>>"
+#: Words that tell a licence from its variants; a match needs each of the template's with the word before it.
+TELLING = re.compile("v?[1-9]|licen[cs]e|general|lesser|library|affero|sa|nc|nd|share|sharealike|noncommercial|noderivatives|noderivs|commercial|universal|later|only")
+#: What follows a version if later ones are allowed too, as in GPL-2.0+.
+LATER = re.compile(rb"\+|\W+or\W+(at\W+your\W+option\W+)?(any\W+)?later\b", re.IGNORECASE)
 #: Bigrams of windows that are compared at a time.
 COMPARED = 1 << 21
 
@@ -57,6 +41,9 @@ class Matcher:
         sets = [np.unique(_bigrams(x)) for x in words]
         self.sizes, self.lengths = np.array([len(x) for x in sets], int), np.array([len(x) for x in words], int)
         grams, owner = np.concatenate([np.zeros(0, np.uint64), *sets]), np.repeat(np.arange(len(sets)), self.sizes)
+        said = [re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]+", lambda x: x[0].lower(), text)) for _, text in templates]
+        # Text that names a licence without being under it doesn't state it.
+        self.needed = [_bigrams(x)[np.array([a == "under" or TELLING.fullmatch(b) is not None for a, b in zip(t, t[1:])], bool)] for x, t in zip(words, said)]
         order = np.lexsort((owner, grams))
         self.grams, self.owner = grams[order], owner[order]
 
@@ -83,10 +70,13 @@ class Matcher:
         taken = np.zeros(len(own) + 1, bool)
         for k in np.lexsort((first, template, -dice, -common)).tolist():
             a, b = int(first[k]), int(last[k])
-            if not taken[a:b].any():
+            if not taken[a:b].any() and np.isin(self.needed[template[k]], own[a : b - 1]).all():
                 taken[a:b] = True
                 row = int(np.searchsorted(words.rows, a, "right")) - 1
-                yield row, {"licence": self.names[template[k]], "dice": float(dice[k]),
+                name, end = self.names[template[k]], words.ends[b - 1]
+                if LATER.match(words.data[end : min(end + 80, words.offsets[row + 1])].tobytes()):
+                    name = re.sub("-only$", "-or-later", name)
+                yield row, {"licence": name, "dice": float(dice[k]),
                             "first_byte": int(words.starts[a] - words.offsets[row]), "last_byte": int(words.ends[b - 1] - words.offsets[row])}
 
     def _good(self, template: np.ndarray, first: np.ndarray, last: np.ndarray, common: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -135,7 +125,8 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least:
 
     A match is a line, a paragraph (lines up to one without a word), a whole
     text or a window of as many words as a template, whose Dice coefficient with
-    the template is ``least`` or more. Of matches that overlap, the one with most
+    the template is ``least`` or more and which has the template's version and
+    other words that tell variants apart. Of matches that overlap, the one with most
     common bigrams counts, then the best, then that of the first template. Words
     are runs of ASCII letters, digits and characters beyond ASCII, A-Z
     lower-cased, so comment signs and line ends within a notice don't matter.

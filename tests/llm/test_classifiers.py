@@ -74,6 +74,37 @@ def test_licence_notices_among_other_words(spark):
     assert match["dice"] == 1 and sentence[match["first_byte"] : match["last_byte"]] == "released under the MIT License"
 
 
+#: Made-up statements and the licences that they state.
+STATED = [
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.", "CC-BY-NC-SA-3.0"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("See https://creativecommons.org/licenses/by-nd/4.0/ for details.", "CC-BY-ND-4.0"), ("Texts are licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0-only"),
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0-only"),
+    ("This work is licensed under the GNU General Public License, version 2 or later.", "GPL-2.0-or-later"),
+    ("This work is licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1-only"),
+    ("This work is licensed under the GNU General Public License, version 7.", None),
+    ("// SPDX-License-Identifier: GPL-2.0+", "GPL-2.0-or-later"), ("// SPDX-License-Identifier: BSD-2-Clause", "BSD-2-Clause"),
+    ("This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU Affero General Public License as published by\n"
+     "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.", "AGPL-3.0-or-later"),
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nCopyright (C) 1989, 1991 Free Software Foundation, Inc.,\n51 Franklin Street", "GPL-2.0-only"),
+    ("Licensed under the Apache License, Version 1.1.", None), ("Creative Commons Legal Code\n\nCC0 1.0 Universal", "CC0-1.0"),
+]
+
+
+def test_versions_and_variants_of_licences(spark):
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(STATED)], "doc_id long, text string")
+    found = {r["doc_id"]: r["licences"] for r in licences.scan(docs).collect()}
+    assert [(text, found[i]) for i, (text, _) in enumerate(STATED)] == [(text, [name] if name else []) for text, name in STATED]
+
+
+def test_every_template_states_its_own_licence(spark):
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(licences.TEMPLATES)], "doc_id long, text string")
+    found = {r["doc_id"]: r["licences"] for r in licences.scan(docs).collect()}
+    assert [(text, found[i]) for i, (_, text) in enumerate(licences.TEMPLATES)] == [(text, [name]) for name, text in licences.TEMPLATES]
+
+
 def test_licences_of_whole_table(spark, sf001):
     docs = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     stated = {name: text for name, text in reversed(licences.TEMPLATES)}
