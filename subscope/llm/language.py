@@ -17,12 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subscope.llm.texts import cut, raw, sampled, texts_of
+from subscope.llm.texts import cut, raw, texts_of
 
 WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 UNDETERMINED = "und"
+#: Hashes of documents are taken modulo this.
+HASHES = 1 << 30
 _bytes = np.arange(256)
 _letter = (_bytes >= 0x80) | ((_bytes >= 0x61) & (_bytes <= 0x7A))
 
@@ -120,18 +122,25 @@ class ByteNetwork:
         return np.maximum(np.concatenate(pooled, 1), 0) @ self.weights["out"] + self.weights["bias"]
 
 
-def learn(docs: DataFrame, usable: Column, sample: int = 12_000) -> ByteNetwork:
+def learn(docs: DataFrame, usable: Column, sample: int = 12_000, least: int = 200) -> ByteNetwork:
     """Train on one window from the middle of each of about ``sample`` documents, or all if fewer.
 
-    Those with a null lang or text, or for which ``usable`` doesn't hold, are
-    left out; which of the others are taken depends on a hash of doc_id alone.
-    If none is left, the network knows no language.
+    Those with a null lang, or a null or empty text, or for which ``usable``
+    doesn't hold, are left out. Each language gives about the same share of its
+    documents, but ``least`` or more, or all that it has if fewer; which ones
+    depends on a hash of doc_id and text. If none is left, the network knows no
+    language.
     """
-    middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - WINDOW // 2)
-    rows = (sampled(docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()), sample)
-            .select("lang", F.substring("text", middle, F.lit(WINDOW)).alias("text")).where("text != ''").toPandas())
-    if rows.empty:
+    known = docs.where(usable & F.col("lang").isNotNull() & (F.col("text") != ""))
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not counts:
         return ByteNetwork([None])
+    share = sample / sum(counts.values())
+    parts = {lang: min(1.0, max(share, least / n)) for lang, n in counts.items()}
+    bound = F.create_map(*[F.lit(x) for lang, part in parts.items() for x in (lang, int(part * HASHES))])[F.col("lang")]
+    middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - WINDOW // 2)
+    rows = (known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(HASHES)) < bound)
+            .select("lang", F.substring("text", middle, F.lit(WINDOW)).alias("text")).toPandas())
     x, row = windows(pa.array(rows["text"], pa.string()))
     languages = sorted(rows["lang"].unique())
     y = np.searchsorted(languages, rows["lang"].to_numpy())[row]

@@ -17,6 +17,18 @@ def test_texts_without_letters(odd, none):
     assert language.identify(none, network).collect() == []
 
 
+def test_rare_languages_are_learnt(spark):
+    words = {"en": "the quick fox jumps over this lazy dog with", "el": "και το είναι στην από με για που δεν", "ru": "это как его на что она был они все",
+             "he": "של את על לא הוא גם כי זה עם", "th": "และ ที่ ใน เป็น ของ ได้ ให้ มี ไม่"}
+    texts = [(i, " ".join(words[lang].split()[(i * k) % 9] for k in range(1, 40)), lang)
+             for i, lang in enumerate(["en"] * 4000 + [x for x in words if x != "en"] * 4)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    network = language.learn(docs, fold(4) >= 0, sample=100)
+    assert network.languages == sorted(words)
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs.where("lang != 'en'"), network).collect()}
+    assert found == {i: lang for i, _, lang in texts if lang != "en"}
+
+
 def test_no_language_to_learn(odd, none):
     for docs in odd, none:
         found = language.identify(odd, language.learn(docs, fold(4) >= 0)).collect()
