@@ -42,21 +42,28 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-total.clip(-50, 50)))
 
 
+def tells(inside: np.ndarray, outside: np.ndarray, toxic: int, other: int, least: int = 5, errors: float = 5.0) -> np.ndarray:
+    """Which words have a weight, by their numbers of confirmed and of unlabelled examples.
+
+    Those in ``least`` examples or more whose shares of the two differ by
+    ``errors`` standard errors; the chance company of rare words would drown them.
+    """
+    share = (inside + outside) / (toxic + other)
+    error = np.sqrt(share * (1 - share) * (1 / toxic + 1 / other)) + 1e-12
+    return (inside + outside >= least) & (np.abs(inside / toxic - outside / other) >= errors * error)
+
+
 def fit(rows: np.ndarray, words: np.ndarray, positive: np.ndarray, prior: float, steps: int = 250, rate: float = 0.1,
-        decay: float = 1e-4, least: int = 5, telling: float = 5.0) -> ToxicityModel:
+        decay: float = 1e-4) -> ToxicityModel:
     """Minimise the non-negative risk by Adam.
 
     ``rows`` and ``words``: one entry for each word of each example;
     ``positive``: by example, whether it is confirmed toxic, else unlabelled.
-    Words have a weight if they are in ``least`` examples or more and their
-    shares of the confirmed and of the unlabelled ones differ by ``telling``
-    standard errors; the chance company of rare words would drown the others.
+    Only words that ``tells`` picks have a weight.
     """
     kept, inverse, counts = np.unique(words, return_inverse=True, return_counts=True)
-    inside, share = np.bincount(inverse, positive[rows], len(kept)), counts / len(positive)
-    gap = inside / positive.sum() - (counts - inside) / (~positive).sum()
-    error = np.sqrt(share * (1 - share) * (1 / positive.sum() + 1 / (~positive).sum())) + 1e-12
-    common = (counts >= least) & (np.abs(gap) >= telling * error)
+    inside = np.bincount(inverse, positive[rows], len(kept))
+    common = tells(inside, counts - inside, positive.sum(), (~positive).sum())
     place = np.cumsum(common) - 1
     rows, words, kept = rows[common[inverse]], place[inverse[common[inverse]]], kept[common]
     n, toxic, other = len(positive), positive.sum(), (~positive).sum()
@@ -80,13 +87,12 @@ def fit(rows: np.ndarray, words: np.ndarray, positive: np.ndarray, prior: float,
     return ToxicityModel(weights, float(x[-1]))
 
 
-def learn(docs: DataFrame, labels: DataFrame, usable: Column, toxic: int = 4000, unlabelled: int = 12_000,
-          words: int = 2000) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, usable: Column, toxic: int = 4000, unlabelled: int = 12_000) -> ToxicityModel:
     """Train on about ``toxic`` confirmed and ``unlabelled`` other documents, or all if fewer.
 
     Only documents for which ``usable`` holds take part, chosen by a hash of
-    doc_id; of a longer text the ``words`` distinct words with the least hashes
-    count in training. The prior is the toxic share among the usable labels.
+    doc_id, with their whole texts. All words are counted first, so that only
+    those with a weight are collected. The prior is the toxic share among the usable labels.
     Null labels say nothing. If there are no toxic or no other documents to
     learn from, every text gets the prior as its score.
     """
@@ -98,17 +104,38 @@ def learn(docs: DataFrame, labels: DataFrame, usable: Column, toxic: int = 4000,
     # The keys are about ``toxic`` rows, however many labels there are.
     confirmed = texts_of(docs).join(F.broadcast(keys), "doc_id", "left_semi").withColumn("hit", F.lit(True))
 
+    examples = confirmed.unionByName(chosen)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # By word and hit; the last two are the numbers of examples.
+        totals = np.zeros((1 << BITS) * 2 + 2, np.int64)
+        for batch in cut(batches):
+            hit = batch["hit"].to_numpy(zero_copy_only=False).astype(np.int64)
+            row, word = features(batch["text"])
+            pairs = np.unique(row << BITS | word)
+            np.add.at(totals, (pairs & ((1 << BITS) - 1)) * 2 + hit[pairs >> BITS], 1)
+            np.add.at(totals, (1 << BITS) * 2 + hit, 1)
+        place = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_pydict({"place": place, "n": totals[place]})
+
+    sums = examples.mapInArrow(counted, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros((1 << BITS) * 2 + 2, np.int64)
+    totals[sums["place"].to_numpy()] = sums["n"].to_numpy()
+    others, hits = totals[-2:].tolist()
+    if not others or not hits:
+        return ToxicityModel(np.zeros(1 << BITS), float(np.log(prior / (1 - prior))))
+    telling = tells(totals[1:-2:2], totals[:-2:2], hits, others)
+
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in cut(batches):
-            pairs = np.unique(np.stack(features(batch["text"])), axis=1) if len(batch) else np.zeros((2, 0), np.int64)
-            cuts = np.searchsorted(pairs[0], np.arange(len(batch) + 1))
-            yield pa.RecordBatch.from_pydict({"hit": batch["hit"], "words": pa.array(
-                [pairs[1, a : min(b, a + words)].astype("<i4").tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+            row, word = features(batch["text"])
+            pairs = np.unique((row << BITS | word)[telling[word]])
+            cuts = np.searchsorted(pairs >> BITS, np.arange(len(batch) + 1))
+            words = (pairs & ((1 << BITS) - 1)).astype("<i4")
+            yield pa.RecordBatch.from_pydict({"hit": batch["hit"], "words": pa.array([words[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
-    rows = confirmed.unionByName(chosen).mapInArrow(words_of, "hit boolean, words binary").toArrow()
+    rows = examples.mapInArrow(words_of, "hit boolean, words binary").toArrow()
     hits = rows["hit"].to_numpy()
-    if hits.all() or not hits.any():
-        return ToxicityModel(np.zeros(1 << BITS), float(np.log(prior / (1 - prior))))
     found = [np.frombuffer(x, "<i4").astype(np.int64) for x in rows["words"].to_pylist()]
     return fit(np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate(found), hits, prior)
 

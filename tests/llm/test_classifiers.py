@@ -1,3 +1,5 @@
+import pyarrow as pa
+
 from subscope.llm import language, licences, queries, toxicity
 from subscope.llm.texts import fold
 
@@ -52,6 +54,17 @@ def test_toxicity_of_unseen_documents(spark, odd, none):
         assert len(scores) == 1 and scores.pop() < 0.5
 
 
+def test_toxic_words_of_long_documents(spark):
+    # Made-up texts of 4,000 distinct words; the insult is the word with the highest hash.
+    names = [f"insult{i}" for i in range(500)]
+    insult = names[int(toxicity.features(pa.array(names))[1].argmax())]
+    text = " ".join(f"w{i}" for i in range(4000))
+    docs = spark.createDataFrame([(i, f"{text} {insult if i % 5 == 0 else 'friend'}") for i in range(300)], "doc_id long, text string")
+    model = toxicity.learn(docs, docs.selectExpr("doc_id", "cast(doc_id % 5 = 0 as int) as toxic"), fold(5) >= 0)
+    toxic, harmless = model.scores(pa.array([f"you {insult}", "you friend"]))
+    assert toxic > 0.5 > harmless
+
+
 def dice(a, b):
     a, b = (set(zip(x, x[1:])) for x in (a, b))
     return 2 * len(a & b) / (len(a) + len(b)) if a or b else 0
