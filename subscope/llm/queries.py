@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscope.llm import contamination, exact_copies, language, language_model, licences, near_copies, packing, token_files, toxicity, web_archive
+from subscope.llm import contamination, exact_copies, language, language_model, licences, near_copies, packing, periodic_runs, token_files, toxicity, web_archive
 from subscope.llm.texts import fold
 
 
@@ -77,3 +77,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's record in the web archive, as looked up there by URL."""
     pages = _table(spark, folder, "pages")
     return web_archive.lookup(web_archive.write(pages), pages, payloads=False).drop("url", "payload")
+
+
+def repetitions(docs: DataFrame) -> DataFrame:
+    """Every document with the number of its periodic runs, the one of most periods, and digests of all.
+
+    Of runs with equally many periods the first counts, then that of the
+    smallest period. Without a run, its four columns are null.
+    """
+    more = lambda x, y: x["length"] * y["period"] > y["length"] * x["period"]
+    best = F.aggregate("runs", F.element_at("runs", 1), lambda done, x: F.when(more(x, done), x).otherwise(done))
+    listed = F.transform("runs", lambda x: F.concat_ws(",", x["start"], x["length"], x["period"]))
+    found = periodic_runs.find(docs).withColumn("best", F.when(F.size("runs") > 0, best))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))

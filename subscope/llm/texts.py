@@ -22,7 +22,7 @@ ALPHANUMERIC = (_bytes >= 0x80) | _upper | ((_bytes >= 0x61) & (_bytes <= 0x7A))
 #: A random 64-bit code for each byte.
 CODES = np.random.default_rng(20240229).integers(0, 2**64, 256, dtype=np.uint64)
 #: The same, with those of a-z for A-Z.
-_codes = CODES[np.where(_upper, _bytes + 32, _bytes)]
+LOWER_CODES = CODES[np.where(_upper, _bytes + 32, _bytes)]
 
 
 #: Stands for a null id among numbers; it sorts first, as null does.
@@ -94,14 +94,16 @@ def hashed(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of a text column, A-Z lower-cased: 64-bit hashes and places.
+    """The words of a text column: 64-bit hashes and places.
+
+    A-Z count as a-z unless ``codes`` are those of all bytes as they are.
 
     ``hashes``: one for each word, of all rows in order. ``rows``: the number
     of words before each row, with the total at the end. ``starts``, ``ends``:
     the words' places in ``data``, all bytes of the column.
     """
 
-    def __init__(self, column: pa.Array, inside: np.ndarray):
+    def __init__(self, column: pa.Array, inside: np.ndarray, codes: np.ndarray = LOWER_CODES):
         self.data, self.offsets = data, offsets = raw(column)
         keep = inside[data]
         first = keep.copy()
@@ -112,12 +114,25 @@ class Words:
         self.rows = np.searchsorted(self.starts, offsets)
         own, at = data[keep], np.flatnonzero(first[keep])
         self.ends = self.starts + np.diff(np.append(at, len(own)))
-        self.hashes = hashed(_codes[own], at)
+        self.hashes = hashed(codes[own], at)
 
     def row_of(self) -> np.ndarray:
         """The row of each word."""
         return np.repeat(np.arange(len(self.rows) - 1), np.diff(self.rows))
 
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """Each row's words for which ``kept`` holds, joined by one space."""
+        starts, sizes = self.starts[kept], (self.ends - self.starts)[kept] + 1
+        ends = np.append(0, np.cumsum(sizes))
+        data = np.full(int(ends[-1]) + 1, 0x20, np.uint8)
+        places = np.ones(len(data), bool)
+        places[ends[1:] - 1] = places[-1] = False
+        data[places] = self.data[spans(starts, sizes - 1)]
+        bounds = ends[np.append(0, np.cumsum(kept))[self.rows]]
+        # The space after a row's last word isn't part of it.
+        texts = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+        return pc.binary_slice(texts, 0, -1).cast(pa.large_string()).cast(pa.string())
+
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indexes start, start+1, ... of each span of the given length, one after the other."""
