@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscope.llm import contamination, exact_copies, language, language_model, licences, near_copies, packing, periodic_runs, token_files, toxicity, web_archive
+from subscope.llm import contamination, exact_copies, language, language_model, licences, near_copies, packing, periodic_runs, repeated_passages, token_files, toxicity, web_archive
 from subscope.llm.texts import fold
 
 
@@ -94,3 +94,9 @@ def repetitions(docs: DataFrame) -> DataFrame:
         F.expr("1000 * best.length div best.period").alias("exponent_milli"),
         F.sha2(F.array_join(F.transform(listed, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the number of its words that repeat an earlier one, and a digest of the others."""
+    found = repeated_passages.find(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
