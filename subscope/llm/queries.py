@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscope.llm import contamination, exact_copies, language, language_model, licences, near_copies, packing, periodic_runs, repeated_passages, token_files, toxicity, web_archive
+from subscope.llm import contamination, exact_copies, language, language_model, licences, near_copies, packing, periodic_runs, repeated_passages, token_files, toxicity, web_archive, whitening
 from subscope.llm.texts import fold
 
 
@@ -100,3 +100,17 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the number of its words that repeat an earlier one, and a digest of the others."""
     found = repeated_passages.find(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in 32 uncorrelated coordinates, one row each.
+
+    Embeddings are taken in fixed-point form: 64ths, counted from -1,000,000.
+    Those with an entry that is no finite number, or too large for that form,
+    are left out.
+    """
+    finite = "embedding is not null and not exists(embedding, c -> c is null or isnan(c) or abs(c) = double('infinity'))"
+    fixed = F.transform("embedding", lambda c: F.try_add(F.floor(c.cast("double") * 64), F.lit(1_000_000).cast("long")))
+    found = whitening.whiten(_table(spark, folder, "embeddings").where(finite).select("vec_id", fixed.alias("x")), components=32)
+    each = found.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value"))
+    return each.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")
