@@ -18,6 +18,7 @@ ColumnOrName = Column | str
 # Month/day/year with one or two digit month and day and a four-digit year.
 MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 MDY_FORMAT = "M/d/yyyy"
+PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def col(c: ColumnOrName) -> Column:
@@ -60,6 +61,11 @@ def try_decimal(c: ColumnOrName, precision: int = 10, scale: int = 2) -> Column:
     return col(c).try_cast(f"decimal({precision},{scale})")
 
 
+def plain_decimal(c: ColumnOrName) -> Column:
+    """Digits with an optional sign and decimal point as money; NULL for any other text."""
+    return F.when(col(c).rlike(PLAIN_NUMBER), try_decimal(c))
+
+
 def strict_decimal(c: ColumnOrName, what: str, precision: int = 10, scale: int = 2) -> Column:
     """Text as a decimal; text that does not parse aborts the job."""
     parsed = try_decimal(c, precision, scale)

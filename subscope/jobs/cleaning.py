@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subscope.plans import cleaning
 from subscope.plans.inputs import CustomerData
-from subscope.sources.tables import publish, warehouse_root
+from subscope.sources.tables import as_declared, publish, warehouse_root
 
 
 def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Replace the clean table ``name`` and read it back."""
-    return spark.read.parquet(publish(df, f"{warehouse_root(spark)}/clean", name))
+    """Replace the clean table ``name``, held to its declared schema, and read it back."""
+    return spark.read.parquet(publish(as_declared(df, name), f"{warehouse_root(spark)}/clean", name))
 
 
 def clean_price_list(spark: SparkSession, root: str) -> DataFrame:

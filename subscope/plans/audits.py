@@ -198,10 +198,10 @@ def data_quality_report(raw_prices: DataFrame, raw_renewals: DataFrame,
                         raw_supplemental: DataFrame, raw_live: DataFrame) -> DataFrame:
     """One count per known defect of the raw exports, as a pre-cleaning checklist.
 
-    Each export is read once and grouped once by coref; every rule of that
-    export is a conditional count in the same aggregate (partial aggregation
-    absorbs a customer with very many rows), and a second tiny aggregate sums
-    the per-customer counts.
+    Each export is read once. The live rows are grouped once by coref, renewal
+    and supplemental rows together; every rule is a conditional count in the
+    same aggregate (partial aggregation absorbs a customer with very many rows),
+    and a second tiny aggregate sums the per-customer counts.
     """
     bands = broadcast_if_small(raw_prices.select(C.trim_spaces("band").alias("_band")).distinct())
     live = raw_live.join(bands, F.col("band") == F.col("_band"), "left").groupBy("coref").agg(
@@ -214,17 +214,14 @@ def data_quality_report(raw_prices: DataFrame, raw_renewals: DataFrame,
         F.sum("_unlisted").alias("live_unlisted_band"),
         F.sum("_tenure").alias("live_missing_tenure"),
         F.sum("_renewal").alias("live_missing_renewaldate"))
-    supp = raw_supplemental.groupBy("coref").agg(
-        F.count_if(F.col("companytype").isNull()).alias("_no_type"))
-    ren = raw_renewals.groupBy("coref").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(C.mdy_date_failed("renewaldate")).alias("_bad_date"))
-    ren = ren.join(supp.select("coref", F.lit(True).alias("_has_supp")), "coref", "left")
-    ren_counts = ren.agg(
+    due = raw_renewals.select("coref", F.lit(True).alias("_due"), C.mdy_date_failed("renewaldate").alias("_bad_date"), F.lit(False).alias("_no_type"))
+    clients = raw_supplemental.select("coref", F.lit(False).alias("_due"), F.lit(False).alias("_bad_date"), F.col("companytype").isNull().alias("_no_type"))
+    both = due.unionByName(clients).groupBy("coref").agg(
+        F.count_if("_due").alias("_rows"), F.count_if(~F.col("_due")).alias("_clients"), F.count_if("_bad_date").alias("_bad_date"), F.count_if("_no_type").alias("_no_type"))
+    known = F.col("coref").isNotNull()
+    counts = both.agg(
         F.count_if(F.col("_rows") > 1).alias("renewal_repeated_corefs"),
-        F.count_if(F.col("_has_supp").isNull()).alias("renewal_without_supplemental"),
-        F.sum("_bad_date").alias("renewal_bad_date"))
-    supp_counts = supp.agg(F.sum("_no_type").alias("supplemental_missing_companytype"))
-    return (_rules(live_counts, live_counts.columns)
-            .unionByName(_rules(ren_counts, ren_counts.columns))
-            .unionByName(_rules(supp_counts, supp_counts.columns)))
+        F.count_if((F.col("_rows") > 0) & ~(known & (F.col("_clients") > 0))).alias("renewal_without_supplemental"),
+        F.sum("_bad_date").alias("renewal_bad_date"),
+        F.sum("_no_type").alias("supplemental_missing_companytype"))
+    return _rules(live_counts, live_counts.columns).unionByName(_rules(counts, counts.columns))

@@ -111,7 +111,7 @@ LIVE_USED_IN_ORDER = {"coref", "accountstage", "membershipstatus", "accountstage
 
 
 def live_survivor_order(columns: list[str]) -> list[SortKey]:
-    """Best live row first: stage, membership, latest date, price, tenure, then the rest."""
+    """Best live row first: stage, membership, latest date, price, tenure, the columns not used so far, then each date and text."""
     order = [
         asc(C.rank_of("accountstage", rules.ACCOUNT_STAGE_ORDER)),
         asc(C.rank_of("membershipstatus", rules.MEMBERSHIP_ORDER)),
@@ -120,8 +120,8 @@ def live_survivor_order(columns: list[str]) -> list[SortKey]:
         desc("tenure"),
     ]
     order += [asc(c) for c in columns if c not in LIVE_USED_IN_ORDER]
-    order += [asc(c) for c in ["accountstage", "membershipstatus", "accountstagedate",
-                               "auditstatusdate", "renewaldate"]]
+    order += [desc(c) for c in ["accountstagedate", "auditstatusdate", "renewaldate"]]
+    order += [asc(c) for c in ["accountstage", "membershipstatus"]]
     return order
 
 
@@ -176,25 +176,26 @@ def marks_pending(status: Column) -> Column:
     return F.coalesce(status.isin(rules.PENDING_STATUSES), F.lit(False))
 
 
+def renewals_dated(raw: DataFrame) -> DataFrame:
+    """All raw columns (suffixed ``_raw``) and the repaired renewal date."""
+    r = raw.select(*[F.col(c).alias(f"{c}_raw") for c in raw.columns], C.repaired_mdy_date("renewaldate", rules.RENEWAL_DATE_FIXES).alias("_date"))
+    unread = (F.col("renewaldate_raw") != F.lit("")) & F.col("_date").isNull()
+    # Spark moves no later filter below one that isn't deterministic, so rows dropped later are checked too.
+    return r.where(C.unless(unread & (F.monotonically_increasing_id() >= 0), "unreadable renewal date", "renewaldate_raw")).withColumnRenamed("_date", "renewaldate")
+
+
 def renewals_prepared(raw: DataFrame, prices: DataFrame) -> DataFrame:
     """Raw renewal rows repaired, banded and priced; every raw column kept.
 
     The raw columns (suffixed ``_raw``) are kept for the deduplication
     tie-break. A band without a list price keeps the row's own price, NULL
-    where its text (such as ``n/a``) isn't a number.
+    where its text (such as ``n/a`` or ``1e3``) isn't a plain number.
     """
-    r = raw.select(
-        *[F.col(c).alias(f"{c}_raw") for c in raw.columns],
-        C.repaired_mdy_date("renewaldate", rules.RENEWAL_DATE_FIXES).alias("_date"),
-        renewal_band(F.col("product"), F.col("employees")).alias("band"),
-    )
-    unread = (F.col("renewaldate_raw") != F.lit("")) & F.col("_date").isNull()
-    # Spark moves no later filter below one that isn't deterministic, so rows dropped later are checked too.
-    r = r.where(C.unless(unread & (F.monotonically_increasing_id() >= 0), "unreadable renewal date", "renewaldate_raw")).withColumnRenamed("_date", "renewaldate")
+    r = renewals_dated(raw).withColumn("band", renewal_band(F.col("product_raw"), F.col("employees_raw")))
     listed = broadcast_if_small(prices.select(F.col("band").alias("_band"),
                                               F.col("price").alias("_list_price")))
     r = r.join(listed, r["band"] == listed["_band"], "left")
-    price = F.when(F.col("_band").isNotNull(), F.col("_list_price")).otherwise(C.try_decimal("price_raw"))
+    price = F.when(F.col("_band").isNotNull(), F.col("_list_price")).otherwise(C.plain_decimal("price_raw"))
     return r.select(*[c for c in r.columns if c.endswith("_raw")], "renewaldate", "band",
                     price.alias("price"))
 

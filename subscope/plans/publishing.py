@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from subscope.plans import cleaning
 from subscope.schemas import RAW_SCHEMAS, RAW_TABLES
-from subscope.sources.tables import checkpointed, load_staging_csv, new_run_id, publish, read_raw
+from subscope.sources.tables import as_declared, checkpointed, load_staging_csv, new_run_id, publish, read_raw
 
 SUMMARY_SCHEMA = T.StructType([T.StructField("table_name", T.StringType(), False),
                                T.StructField("rows_written", T.LongType(), False)])
@@ -80,16 +80,14 @@ def build_clean_tables(spark: SparkSession, root: str, out_root: str) -> DataFra
     run_id = new_run_id()
     raw = {name: read_raw(spark, root, name) for name in RAW_TABLES}
     written: dict[str, str] = {}
-    written["price_list"] = publish(cleaning.clean_price_list(raw["price_list"]), out_root,
-                                    "price_list", run_id)
-    written["supplemental_data"] = publish(
-        cleaning.clean_supplemental_data(raw["supplemental_data"]), out_root, "supplemental_data", run_id)
+
+    def write(name: str, table: DataFrame) -> None:
+        written[name] = publish(as_declared(table, name), out_root, name, run_id)
+
+    write("price_list", cleaning.clean_price_list(raw["price_list"]))
+    write("supplemental_data", cleaning.clean_supplemental_data(raw["supplemental_data"]))
     prices = spark.read.parquet(written["price_list"])
-    written["current_live_customers"] = publish(
-        cleaning.clean_live_customers(raw["current_live_customers"], prices), out_root,
-        "current_live_customers", run_id)
-    written["renewing_customers"] = publish(
-        cleaning.clean_renewing_customers(raw["renewing_customers"], prices, raw["supplemental_data"]),
-        out_root, "renewing_customers", run_id)
+    write("current_live_customers", cleaning.clean_live_customers(raw["current_live_customers"], prices))
+    write("renewing_customers", cleaning.clean_renewing_customers(raw["renewing_customers"], prices, raw["supplemental_data"]))
     counts = [(name, spark.read.parquet(path).count()) for name, path in written.items()]
     return _summary(spark, counts)

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what each report returns.
 
-Each query reads the four raw exports as views named ``price_list``,
-``renewing_customers``, ``supplemental_data`` and ``current_live_customers``
-and repeats the cleaning rules in plain SQL, so a test can run the same
+Each query reads the four raw exports and the billing ledger as views named
+``price_list``, ``renewing_customers``, ``supplemental_data``,
+``current_live_customers`` and ``past_fees`` and repeats the cleaning rules in plain SQL, so a test can run the same
 question through DuckDB and compare it with the Spark plan. Percentages
 and rounded means use exact integer arithmetic (money in pence) so that
 rounding half away from zero matches the Spark side exactly.
@@ -104,8 +104,7 @@ SUPPLEMENTAL_CTE = f"""supplemental_clean AS (
   FROM supplemental_data)"""
 
 _LIVE_REST = ["subsidiarytype", "noofsubsidiaries", "holdingcoref", "noofanchorings",
-              "registrationdate", "auditstatus", "package", "band",
-              "accountstage", "membershipstatus", "accountstagedate", "auditstatusdate", "renewaldate"]
+              "registrationdate", "auditstatus", "package", "band"]
 
 LIVE_CTE = f"""live_typed AS (
   SELECT coref, subsidiarytype, noofsubsidiaries, holdingcoref, noofanchorings,
@@ -126,7 +125,9 @@ live_ranked AS (
       {rank_of('membershipstatus', rules.MEMBERSHIP_ORDER)},
       greatest(coalesce(accountstagedate, DATE '1900-01-01'), coalesce(auditstatusdate, DATE '1900-01-01'),
                coalesce(renewaldate, DATE '1900-01-01')) DESC,
-      price DESC NULLS LAST, tenure DESC NULLS LAST, {_asc(_LIVE_REST)}) AS rn
+      price DESC NULLS LAST, tenure DESC NULLS LAST, {_asc(_LIVE_REST)},
+      accountstagedate DESC NULLS LAST, auditstatusdate DESC NULLS LAST, renewaldate DESC NULLS LAST,
+      {_asc(['accountstage', 'membershipstatus'])}) AS rn
   FROM live_imputed),
 live_clean AS (
   SELECT coref, subsidiarytype, noofsubsidiaries, holdingcoref, noofanchorings, accountstage,
@@ -141,7 +142,7 @@ RENEWALS_CTE = f"""ren_prepared AS (
   SELECT r.*, b.band AS band_clean,
          CASE WHEN r.renewaldate = '29/10.2020' THEN DATE '2020-10-29' ELSE {strict_mdy('r.renewaldate')} END AS rdate,
          CASE WHEN p.band IS NOT NULL THEN p.price
-              ELSE TRY_CAST(r.price AS DECIMAL(10,2)) END AS price_clean
+              WHEN regexp_full_match(r.price, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST(r.price AS DECIMAL(10,2)) END AS price_clean
   FROM renewing_customers r
   CROSS JOIN LATERAL (SELECT CASE
       WHEN (CASE WHEN {_BAND0} = 'Bond B' THEN 'Band B' ELSE {_BAND0} END) = 'Band C'
@@ -514,6 +515,64 @@ FROM k LEFT JOIN live_clean l ON k.coref = l.coref LEFT JOIN renewals_clean r ON
 LEFT JOIN s ON k.coref = s.coref""",
 }
 
+_PREVIOUS_FEE = """(SELECT r.*, f.fee AS previous_fee FROM renewals_clean r LEFT JOIN (
+  SELECT r.coref, arg_max(p.fee, (p.cyclestart, p.fee)) AS fee FROM renewals_clean r JOIN past_fees p ON r.coref = p.coref
+  WHERE p.cyclestart < r.renewaldate AND p.fee IS NOT NULL GROUP BY 1) f ON r.coref = f.coref)"""
+_PRICE_CHANGE = "CASE WHEN price > previous_fee THEN 'Rose' WHEN price <= previous_fee THEN 'Did not rise' ELSE 'Unknown' END"
+_TIER = "CASE WHEN clients = 1 THEN 'Single Client' WHEN clients BETWEEN 2 AND 4 THEN 'Few Clients' ELSE 'Many Clients' END"
+_FIRST_REGISTRATION = "(SELECT coref, min(registrationdate) AS first, bool_or(coalesce(ssipmember = 'Y', false)) AS any_ssip FROM supplemental_clean GROUP BY 1)"
+_TRAITS = ["band", "client_tier", "price_change", "ssipmember", "companytype", "industrysector"]
+
+QUERIES |= {
+    "retention_curve_by_band": f"""WITH c AS (
+  SELECT r.band, coalesce(s.first, l.registrationdate) AS a, r.renewaldate AS b, coalesce(r.prospectoutcome = 'Lost', false) AS lost
+  FROM renewals_clean r LEFT JOIN live_clean l ON r.coref = l.coref LEFT JOIN {_FIRST_REGISTRATION} s ON r.coref = s.coref
+  UNION ALL
+  SELECT l.band, coalesce(s.first, l.registrationdate), (SELECT max(accountstagedate) FROM live_clean), false
+  FROM live_clean l ANTI JOIN renewals_clean r ON l.coref = r.coref LEFT JOIN {_FIRST_REGISTRATION} s ON l.coref = s.coref),
+g AS (SELECT band, CAST(greatest({completed_years('a', 'b')}, 0) AS INTEGER) AS tenure_years, count(*) AS customers, count_if(lost) AS lost_clients
+      FROM c WHERE a IS NOT NULL AND b IS NOT NULL GROUP BY 1, 2)
+SELECT *, 100 * product(1 - lost_clients / customers) OVER (PARTITION BY band ORDER BY tenure_years) AS pct_remaining FROM g""",
+    "price_rise_matched_loss": f"""WITH c AS (
+  SELECT r.coref, r.band, s.first, s.any_ssip, {_PRICE_CHANGE} AS change, prospectoutcome = 'Lost' AS lost
+  FROM {_PREVIOUS_FEE} r LEFT JOIN {_FIRST_REGISTRATION} s ON r.coref = s.coref WHERE prospectoutcome IN ('Won', 'Lost')),
+m AS (SELECT a.coref, arg_min(b.lost, (abs(a.first - b.first), b.coref)) AS other_lost
+      FROM c a JOIN c b ON a.band = b.band AND a.any_ssip = b.any_ssip AND a.first IS NOT NULL AND b.first IS NOT NULL
+      WHERE a.change = 'Rose' AND b.change = 'Did not rise' GROUP BY 1),
+g AS (SELECT c.band, count(*) AS risen_customers, count(m.coref) AS matched_customers, count_if(m.coref IS NOT NULL AND c.lost) AS lost_clients,
+             count_if(coalesce(m.other_lost, false)) AS counterparts_lost
+      FROM c LEFT JOIN m ON c.coref = m.coref WHERE c.change = 'Rose' GROUP BY 1)
+SELECT *, CASE WHEN matched_customers > 0 THEN 100 * (lost_clients - counterparts_lost) / matched_customers END AS extra_loss_points FROM g""",
+    "high_loss_segments": f"""WITH c AS (
+  SELECT r.coref, r.band, {_TIER} AS client_tier, {_PRICE_CHANGE} AS price_change, s.ssipmember, s.companytype, s.industrysector,
+         coalesce(r.prospectoutcome = 'Lost', false) AS lost, coalesce(r.price, 0) AS price
+  FROM {_PREVIOUS_FEE} r LEFT JOIN supplemental_clean s ON r.coref = s.coref),
+m AS (SELECT DISTINCT coref, lost, price, {', '.join(f'CASE WHEN (bits >> {k}) & 1 = 1 THEN {t} END AS {t}' for k, t in enumerate(_TRAITS))}, bits
+      FROM c, range(64) b(bits) WHERE {' AND '.join(f'((bits >> {k}) & 1 = 0 OR {t} IS NOT NULL)' for k, t in enumerate(_TRAITS))}),
+g AS (SELECT bits, {', '.join(_TRAITS)}, count(*) AS customers, count_if(lost) AS lost_clients,
+             CAST(coalesce(sum(price) FILTER (lost), 0) AS DECIMAL(20,2)) AS lost_revenue FROM m GROUP BY ALL),
+t AS (SELECT customers AS n, lost_clients AS lost FROM g WHERE bits = 0)
+SELECT {', '.join('s.' + t for t in _TRAITS)}, s.customers, s.lost_clients, s.lost_revenue, {pct('s.lost_clients', 's.customers')} AS pct_lost
+FROM g s, t WHERE s.bits > 0 AND s.customers * 100 >= t.n AND s.lost_clients * t.n * 10 >= 11 * t.lost * s.customers
+  AND NOT EXISTS (SELECT 1 FROM g w WHERE bit_count(w.bits) = bit_count(s.bits) - 1 AND w.bits & s.bits = w.bits
+    AND {' AND '.join(f'((w.bits >> {k}) & 1 = 0 OR w.{t} = s.{t})' for k, t in enumerate(_TRAITS))}
+    AND s.lost_clients * w.customers <= w.lost_clients * s.customers)""",
+    "reconcile_customer_records": f"""WITH kids AS (
+  SELECT holdingcoref AS parent, count(*) AS n FROM live_clean WHERE subsidiarytype = 'Subsidiary' AND holdingcoref <> '' GROUP BY 1)
+SELECT l.coref, 'lost_but_live' AS contradiction, l.accountstage AS live_value, 'Lost' AS other_value
+FROM live_clean l JOIN renewals_clean r ON l.coref = r.coref WHERE r.prospectoutcome = 'Lost'
+UNION ALL SELECT r.coref, 'won_not_live', NULL, 'Won' FROM renewals_clean r ANTI JOIN live_clean l ON l.coref = r.coref WHERE r.prospectoutcome = 'Won'
+UNION ALL SELECT l.coref, 'band', l.band, r.band FROM live_clean l JOIN renewals_clean r ON l.coref = r.coref WHERE trim(l.band, ' ') <> trim(r.band, ' ')
+UNION ALL SELECT l.coref, 'registration', CAST(l.registrationdate AS VARCHAR), CAST(s.first AS VARCHAR)
+FROM live_clean l JOIN {_FIRST_REGISTRATION} s ON l.coref = s.coref WHERE l.registrationdate <> s.first
+UNION ALL SELECT l.coref, 'subsidiaries', CAST(l.noofsubsidiaries AS VARCHAR), CAST(coalesce(k.n, 0) AS VARCHAR)
+FROM live_clean l LEFT JOIN kids k ON l.coref = k.parent WHERE l.subsidiarytype = 'Parent' AND l.noofsubsidiaries <> coalesce(k.n, 0)""",
+    "stream_overdue_renewals": """WITH t AS (SELECT max(renewaldate) AS today FROM renewals_clean),
+d AS (SELECT coref, prospectstatus, renewaldate, CAST(renewaldate + CAST(CASE prospectstatus WHEN 'Need time to consider - 60 days' THEN 60
+        WHEN 'Need time to consider - 90 days' THEN 90 ELSE 30 END AS INTEGER) AS DATE) AS follow_up_date FROM renewals_clean WHERE prospectoutcome = 'Pending')
+SELECT d.*, CAST(today - follow_up_date AS INTEGER) AS days_overdue FROM d, t WHERE follow_up_date < today""",
+}
+
 
 def reference_sql() -> dict[str, str]:
     """Every reference query, with the clean-table CTEs it needs prefixed."""

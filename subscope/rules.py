@@ -59,6 +59,12 @@ PENDING_STATUSES: list[str] = [
     "Existing safecontractor member",
 ]
 PENDING_OUTCOME = "Pending"
+# Days that a customer asked for, by status.
+TIME_ASKED_FOR: dict[str, int] = {
+    "Need time to consider - 30 days": 30,
+    "Need time to consider - 60 days": 60,
+    "Need time to consider - 90 days": 90,
+}
 
 # Outcomes and the statuses/categories that several reports single out.
 WON, LOST = "Won", "Lost"

@@ -16,9 +16,10 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subscope.schemas import RAW_SCHEMAS
+from subscope.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 
 CSV_NULL_TOKEN = "\u0000<null>\u0000"
 
@@ -28,7 +29,7 @@ class SchemaMismatch(ValueError):
 
 
 def check_schema(df: DataFrame, expected: T.StructType, name: str) -> DataFrame:
-    got = [(f.name.lower(), f.dataType) for f in df.schema.fields]
+    got = [(f.name, f.dataType) for f in df.schema.fields]
     want = [(f.name, f.dataType) for f in expected.fields]
     if got != want:
         raise SchemaMismatch(
@@ -54,7 +55,8 @@ def load_staging_csv(spark: SparkSession, path: str, name: str, multi_line: bool
     An unquoted empty field is NULL and a quoted empty field stays the empty
     string, so the two kinds of "missing" survive the import. Set
     ``multi_line`` when quoted fields may hold line breaks (each file is then
-    read by one task). A header whose names or order differ fails the read.
+    read by one task). A header whose names or order differ, if only in the
+    case of a letter, fails the read.
     So does a record with a wrong number of fields or with text in a number
     column, unless ``unreadable`` names a further column to hold such records
     as they came (NULL for all others).
@@ -70,6 +72,10 @@ def load_staging_csv(spark: SparkSession, path: str, name: str, multi_line: bool
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("multiLine", multi_line).option("enforceSchema", False)  # the header's names must match
           .csv(path))
+    for file in df.inputFiles():  # Spark itself takes COREF for coref; an export is a few files
+        header = spark.read.option("header", True).option("encoding", "UTF-8").option("inferSchema", False).csv(file).columns
+        if header and header != RAW_SCHEMAS[name].names:
+            raise SchemaMismatch(f"{name}: expected the columns {RAW_SCHEMAS[name].names}, found {header} in {file}")
     return df
 
 
@@ -86,6 +92,14 @@ def write_csv_export(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
+def as_declared(df: DataFrame, name: str) -> DataFrame:
+    """The rows of clean table ``name`` with its declared types; other columns, or values that don't fit, fail."""
+    schema = CLEAN_SCHEMAS[name]
+    if df.columns != schema.names:
+        raise SchemaMismatch(f"{name}: expected the columns {schema.names}, found {df.columns}")
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 # ---------------------------------------------------------------- publishing
 
 def _fs(spark: SparkSession, path: str):

@@ -18,12 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subscope import rules
 from subscope.functions import columns as C
 from subscope.plans import cleaning, merging, renewals
 from subscope.schemas import RAW_SCHEMAS
 
 KEPT_RENEWALS = "renewals_kept"
 KEPT_LIVE = "live_kept"
+KEPT_FOLLOW_UPS = "follow_ups_kept"
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True) -> None:
@@ -77,6 +79,40 @@ def current_band_outcomes(spark: SparkSession, state_root: str) -> DataFrame:
         _kept_renewals(spark, state_root).select("band", outcome.alias("prospectoutcome")))
 
 
+# --------------------------------------------------------------- follow-ups
+
+def _follow_up_rows(rows: DataFrame) -> DataFrame:
+    return cleaning.keep_first_per_key(rows, ["coref_raw"], cleaning.renewal_latest_order())
+
+
+def keep_follow_ups_current(stream: DataFrame, state_root: str, checkpoint: str, once: bool = True) -> None:
+    """Keep each customer's latest renewal row as the export arrives; no prices are needed for it."""
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        rows = _follow_up_rows(cleaning.without_duplicate_entries(cleaning.renewals_dated(batch)))
+        merging.append_batch(rows, state_root, KEPT_FOLLOW_UPS, batch_id, _follow_up_rows)
+
+    _run(stream, upsert, checkpoint, once)
+
+
+def overdue_renewals(spark: SparkSession, state_root: str, grace_days: int = 30) -> DataFrame:
+    """Renewals that are still pending after the time that the customer asked for.
+
+    Statuses that name a number of days allow that many from the renewal date,
+    all others ``grace_days``. Today is the latest renewal date of all customers.
+    The alerts follow from the rows kept so far: one is gone as soon as a later
+    row settles or replaces the renewal.
+    """
+    kept = _follow_up_rows(merging.read_batches(spark, state_root, KEPT_FOLLOW_UPS))
+    status = F.col("prospectstatus_raw")
+    today = C.scalar(kept.agg(F.max("renewaldate")))
+    allowed = F.lit(grace_days)
+    for named, days in rules.TIME_ASKED_FOR.items():
+        allowed = F.when(status == named, F.lit(days)).otherwise(allowed)
+    pending = kept.where(cleaning.renewal_outcome(status, F.col("prospectoutcome_raw")) == rules.PENDING_OUTCOME)
+    due = pending.select(F.col("coref_raw").alias("coref"), status.alias("prospectstatus"), "renewaldate", F.date_add("renewaldate", allowed).alias("follow_up_date"))
+    return due.where(F.col("follow_up_date") < today).withColumn("days_overdue", F.datediff(today, "follow_up_date"))
+
+
 # ------------------------------------------------------------------ live
 
 def live_export_stream(spark: SparkSession, folder: str, files: str = "*.parquet",

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ["price_list", "renewing_customers", "supplemental_data", "current_live_customers"]
+RAW_TABLES = ["price_list", "renewing_customers", "supplemental_data", "current_live_customers", "past_fees"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

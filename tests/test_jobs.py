@@ -103,7 +103,7 @@ def test_stream_and_merge_jobs_continue_from_saved_progress(spark, sf0001):
     try:
         warehouse = spark.conf.get("subscope.warehouse.dir")
         want = normalised(CustomerData(spark, folder).renewals.collect())
-        for job, where in [(table_jobs.stream_renewal_latest, "stream-renewals/*/tables"), (table_jobs.merge_renewal_export, "merge/*")]:
+        for job, where in [(table_jobs.stream_renewal_latest, "stream-renewals/runs/*/tables"), (table_jobs.merge_renewal_export, "merge/runs/*")]:
             rows = []
             for _ in range(2):
                 assert normalised(job(spark, folder).collect()) == want

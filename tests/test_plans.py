@@ -5,15 +5,11 @@ import io
 
 import pytest
 
-from subscope.jobs import audits, cleaning, live, renewals, tables
+from subscope.jobs import audits, live, renewals, retention
+from subscope.plans.inputs import CustomerData
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                 "MapInPandas", "AggregateInPandas", "WindowInPandas")
-WRITES_OR_STREAMS = {"ingest_raw_exports", "build_clean_tables", "merge_renewal_export",
-                     "stream_renewal_latest", "stream_outcomes_by_band", "stream_live_survivorship",
-                     "churn_propensity_model"}
-
-
 def plan_text(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -22,11 +18,10 @@ def plan_text(df) -> str:
 
 
 def report_jobs():
-    for module in (audits, cleaning, live, renewals, tables):
+    for module in (audits, live, renewals, retention):
         for name in sorted(dir(module)):
             fn = getattr(module, name)
-            if (callable(fn) and getattr(fn, "__module__", "") == module.__name__
-                    and not name.startswith("_") and name not in WRITES_OR_STREAMS):
+            if (callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_")):
                 yield name, fn
 
 
@@ -36,7 +31,13 @@ def test_no_python_in_plan(spark, sf0001, name, job):
     assert not [n for n in PYTHON_NODES if n in plan], name
 
 
-@pytest.mark.parametrize("name", ["clean_live_customers", "clean_renewing_customers"])
+@pytest.mark.parametrize("name", ["prices", "supplemental", "live", "renewals", "enriched"])
+def test_no_python_in_clean_tables(spark, sf0001, name):
+    plan = plan_text(getattr(CustomerData(spark, sf0001), name))
+    assert not [n for n in PYTHON_NODES if n in plan], name
+
+
+@pytest.mark.parametrize("name", ["live", "renewals"])
 def test_dedup_is_reduced_before_the_shuffle(spark, sf0001, name):
-    plan = plan_text(getattr(cleaning, name)(spark, sf0001))
+    plan = plan_text(getattr(CustomerData(spark, sf0001), name))
     assert "WindowGroupLimit" in plan and "Partial" in plan, name
