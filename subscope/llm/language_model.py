@@ -1,166 +1,306 @@
 """Log-probabilities of documents under a backoff model of their own corpus.
 
-The model is a weighted automaton. Its states are the last word read; a known
-pair of words is an arc from the first to the second, with the smoothed
-probability of the pair. Any other word is reached by the state's failure arc,
-which costs the state's backoff weight and leads to the empty state, where
-each word has its own probability. One traversal from left to right adds the
-weights of all arcs taken up.
+The model is a weighted automaton. Its states are the contexts, of up to two
+words by default, that training texts have often enough. A word that is known
+after a context is an arc with the smoothed probability of the two together; it
+leads to the longest context that ends with the word. For any other word a state
+has a failure arc, which costs the state's backoff weight and leads to the
+context without its first word. At the empty context every word has an arc.
 
 The counts cover all training documents and grow with them, so no task holds
-them all. Each block of documents sends its sorted word and pair hashes with their
-counts to owners of ranges of hashes, and gets back the totals: the part of
-the automaton that its own texts can reach.
+them all. The texts lie in blocks of a few megabytes. For one length of word
+sequence after the other, each block sends the sequences that its texts can need,
+as sorted, Golomb-coded hashes with their counts, to owners of ranges of hashes,
+and gets back the totals. A longer sequence is only sent if its context is a
+state. With the totals a block builds its part of the automaton and runs its texts
+through it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subscope.llm.files import paths_of, rows_of, stored
-from subscope.llm.texts import SPACED, Words, mixed
+from subscope.llm.exact_copies import golomb, ungolomb
+from subscope.llm.files import opened, stored
+from subscope.llm.texts import SPACED, Words, cut, mixed, spans
 
 BITS = 56
-BLOCK_ROWS = 4096
+BLOCK_BYTES = 6 << 20
 #: Bytes of text for each owner of hashes.
-OWNED = 32 << 20
-END, START = np.uint64(0x51ED270B7A4F1C35), np.uint64(0xB5297A4D3C2E9F17)
+OWNED = 12 << 20
+#: Words that one lane of a traversal reads.
+LANE = 256
+END, START, EMPTY = np.uint64(0x51ED270B7A4F1C35), np.uint64(0xB5297A4D3C2E9F17), np.uint64(0)
+ASKED = "block long, owner int, count int, low int, code binary, counts binary"
+TOLD = "block long, words int, owner int, count int, totals binary, tokens long, distinct long"
 
 
-def coded(values: np.ndarray) -> tuple[int, bytes]:
-    """Ascending integers as their differences, each of the same few bytes; the number of those first."""
-    steps = np.diff(values, prepend=0).astype("<u8")
-    width = max(1, -(-int(steps.max(initial=0)).bit_length() // 8))
-    return width, steps.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+def followed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hash of a context with one more word."""
+    return mixed(context * np.uint64(0x9E3779B97F4A7C15) + word) >> np.uint64(64 - BITS)
 
 
-def decoded(width: int, code: bytes) -> np.ndarray:
-    steps = np.zeros((len(code) // width, 8), np.uint8)
-    steps[:, :width] = np.frombuffer(code, np.uint8).reshape(-1, width)
-    return np.cumsum(steps.view("<u8")[:, 0]).astype(np.int64)
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers of which most are small: a byte each, then the large ones in full."""
+    return np.minimum(numbers, 255).astype(np.uint8).tobytes() + numbers[numbers >= 255].astype("<i8").tobytes()
 
 
-class Traversal:
-    """The arcs that texts take, as hashes: of each word, and of each with the one before.
+def unpacked(data: bytes, count: int) -> np.ndarray:
+    numbers = np.frombuffer(data, np.uint8, count).astype(np.int64)
+    numbers[numbers == 255] = np.frombuffer(data, "<i8", offset=count)
+    return numbers
 
-    Every text's words are followed by an end, which counts as a word.
-    """
 
-    def __init__(self, column: pa.Array):
-        words = Words(column, SPACED)
-        n = len(column)
-        self.sizes = np.diff(words.rows) + 1
-        last = np.cumsum(self.sizes) - 1
-        hashes = np.full(int(self.sizes.sum()), END)
-        inner = np.ones(len(hashes), bool)
-        inner[last] = False
-        hashes[inner] = words.hashes
-        before = np.concatenate([[START], hashes[:-1]]) if n else hashes
-        before[last - self.sizes + 1] = START
-        pairs = mixed(before * np.uint64(0x9E3779B97F4A7C15) + hashes)
-        shift, one = np.uint64(64 - BITS), np.uint64(1)
-        #: Words have odd hashes, pairs even ones.
-        self.words = (hashes >> shift | one).astype(np.int64)
-        self.before = (before >> shift | one).astype(np.int64)
-        self.pairs = (pairs >> shift & ~one).astype(np.int64)
+class Tokens:
+    """The words of a block's texts, each text with an end, which counts as a word."""
+
+    def __init__(self, path: str, part: int, columns: list[str]):
+        files, at = opened(path)
+        with files.open_input_file(at) as file:
+            self.rows = pq.ParquetFile(file).read_row_group(part, columns)
+        words, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for batch in cut(self.rows.to_batches(1024), limit=1 << 20):
+            found = Words(batch["text"], SPACED)
+            size = np.diff(found.rows) + 1
+            own = np.full(int(size.sum()), END)
+            own[spans(np.cumsum(size) - size, size - 1)] = found.hashes
+            words.append(own)
+            sizes.append(size)
+        self.words, self.sizes = np.concatenate(words), np.concatenate(sizes)
+        self.ends = np.cumsum(self.sizes)
+        self.place = np.arange(len(self.words)) - np.repeat(self.ends - self.sizes, self.sizes)
+
+    def sequences(self, length: int) -> np.ndarray:
+        """The hash of the ``length`` words that end at each place; a text's first word follows a start."""
+        out = np.full(len(self.words), EMPTY)
+        for back in range(length - 1, -1, -1):
+            word = np.full(len(self.words), START)
+            word[back:] = self.words[: len(self.words) - back]
+            word[self.place < back] = START
+            out = followed(out, word)
+        return out
+
+
+class Totals:
+    """What the owners told a block: the corpus's counts of its sequences, by their length."""
+
+    def __init__(self, told: list[dict], tokens: Tokens, documents: int, least: int):
+        self.tokens, self.documents, self.least = tokens, documents, least
+        self.hashes: list[np.ndarray] = []
+        self.counts: list[np.ndarray] = []
+        for length in sorted({x["words"] for x in told}):
+            own = sorted((x for x in told if x["words"] == length), key=lambda x: x["owner"])
+            self.hashes.append(self.needed(length)[0])
+            self.counts.append(np.concatenate([unpacked(x["totals"], x["count"]) for x in own]))
+
+    def of(self, length: int, hashes: np.ndarray) -> np.ndarray:
+        """The counts of some sequences, 0 for unknown ones."""
+        if length > len(self.hashes) or not len(self.hashes[length - 1]):
+            return np.zeros(len(hashes), np.int64)
+        own = self.hashes[length - 1]
+        at = np.searchsorted(own, hashes).clip(max=len(own) - 1)
+        return np.where(own[at] == hashes, self.counts[length - 1][at], 0)
+
+    def needed(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sequences of this length whose context is a state, ascending, and where each ends first."""
+        tokens = self.tokens
+        here = np.arange(len(tokens.words))
+        if length > 1:
+            # The words before a place end one place earlier; the first word follows the start.
+            context = np.concatenate([[EMPTY], tokens.sequences(length - 1)[:-1]])
+            first = tokens.place == 0
+            count = self.of(length - 1, context)
+            count[first] = self.documents if length == 2 else 0
+            here = here[count >= self.least]
+        values, first = np.unique(tokens.sequences(length)[here], return_index=True)
+        return values, here[first]
 
 
 class Automaton:
-    """The arcs among some hashes, with the corpus's counts for each."""
+    """States and arcs for the sequences of one block.
+
+    State 0 is the empty context and state 1 the start of a text, if that is a
+    state. An arc is found by the hash of its state and word.
+    """
+
+    def __init__(self, totals: Totals, tokens: int, distinct: int, strength: float):
+        spread = tokens + 0.5 * (distinct + 1)
+        place, words = totals.tokens.place, totals.tokens.words
+        begins = totals.documents >= totals.least and len(totals.hashes) > 1
+        contexts, failures = [np.array([EMPTY] + [followed(np.array([EMPTY]), np.array([START]))[0]] * begins)], [np.zeros(1 + begins, np.int64)]
+        backoffs = [np.array([0.0] + [strength / (totals.documents + strength)] * begins)]
+        arcs, weights, targets, states, lower = [], [], [], 1 + begins, None
+        for length, (hashes, counts) in enumerate(zip(totals.hashes, totals.counts), 1):
+            ends = totals.needed(length)[1]
+            if length == 1:
+                chance = (counts + 0.5) / spread
+                shorter = np.zeros(len(hashes), np.int64)
+            else:
+                known = counts > 0
+                hashes, counts, ends = hashes[known], counts[known], ends[known]
+                # The same words without the first are known as well, as is the context.
+                shorter = np.searchsorted(lower[0], totals.tokens.sequences(length - 1)[ends])
+                context = totals.of(length - 1, np.where(place[ends] > 0, totals.tokens.sequences(length - 1)[ends - 1], EMPTY))
+                context[place[ends] == 0] = totals.documents
+                chance = (counts + strength * lower[1][shorter]) / (context + strength)
+                shorter = lower[2][shorter]
+            # Frequent sequences are contexts themselves; others lead to the longest that they end with.
+            state = (counts >= totals.least) & (words[ends] != END) & (length < len(totals.hashes))
+            target = np.where(state, states + np.cumsum(state) - 1, shorter)
+            states += int(state.sum())
+            contexts.append(hashes[state])
+            failures.append(shorter[state])
+            backoffs.append(strength / (counts[state] + strength))
+            arcs.append(hashes)
+            weights.append(np.log10(chance))
+            targets.append(target)
+            lower = hashes, chance, target
+        hashes = np.concatenate(arcs)
+        order = np.argsort(hashes)
+        self.arcs, self.weights, self.targets = hashes[order], np.concatenate(weights)[order], np.concatenate(targets)[order]
+        self.contexts, self.failures = np.concatenate(contexts), np.concatenate(failures)
+        self.backoffs = np.log10(np.concatenate(backoffs), where=np.arange(states) > 0, out=np.zeros(states))
+        self.memory, self.start = len(totals.hashes) - 1, int(begins)
 
-    def __init__(self, hashes: np.ndarray, totals: np.ndarray, tokens: int, distinct: int, documents: int, strength: float):
-        self.hashes, self.totals, self.strength, self.documents = hashes, totals, strength, documents
-        self.spread = tokens + 0.5 * (distinct + 1)
+    def read(self, tokens: Tokens) -> np.ndarray:
+        """The weight that each word adds as the texts are read from left to right.
 
-    def count(self, hashes: np.ndarray) -> np.ndarray:
-        return self.totals[np.searchsorted(self.hashes, hashes)]
+        A state knows no more than its few words. Long texts are therefore read in
+        lanes side by side, each beginning with the words before it.
+        """
+        lanes = -(-tokens.sizes // LANE)
+        first = np.repeat(tokens.ends - tokens.sizes, lanes) + spans(np.zeros(len(lanes), np.int64), lanes) * LANE
+        stop = np.minimum(first + LANE, np.repeat(tokens.ends, lanes))
+        at = first - np.minimum(self.memory, tokens.place[first])
+        state = np.where(tokens.place[at] == 0, self.start, 0)
+        out = np.zeros(len(tokens.words))
+        while len(at):
+            word, weight, left = tokens.words[at], np.zeros(len(at)), np.arange(len(at))
+            while len(left):
+                arc = followed(self.contexts[state[left]], word[left])
+                found = np.searchsorted(self.arcs, arc).clip(max=len(self.arcs) - 1)
+                known = self.arcs[found] == arc
+                weight[left[known]] += self.weights[found[known]]
+                failed = left[~known]
+                weight[failed] += self.backoffs[state[failed]]
+                state[left[known]] = self.targets[found[known]]
+                state[failed] = self.failures[state[failed]]
+                left = failed
+            counted = at >= first
+            out[at[counted]] = weight[counted]
+            at = at + 1
+            more = at < stop
+            at, first, stop, state = at[more], first[more], stop[more], state[more]
+        return out
 
-    def weights(self, path: Traversal) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word: its count, its log10 probability alone and that on the path."""
-        known = self.count(path.words)
-        alone = (known + 0.5) / self.spread
-        start = path.before == (START >> np.uint64(64 - BITS) | np.uint64(1)).astype(np.int64)
-        state = np.where(start, self.documents, self.totals[np.searchsorted(self.hashes, path.before).clip(max=len(self.hashes) - 1)])
-        failure = self.strength / (state + self.strength)
-        arc = self.count(path.pairs) / (state + self.strength)
-        return known, np.log10(alone), np.log10(arc + failure * alone)
+
+def _blocks(files: DataFrame) -> DataFrame:
+    """The row groups of stored files, numbered."""
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (x for batch in batches for x in batch["path"].to_pylist()):
+            source, at = opened(path)
+            with source.open_input_file(at) as file:
+                count = pq.ParquetFile(file).num_row_groups
+            yield pa.RecordBatch.from_pydict({"path": [path] * count, "part": pa.array(range(count), pa.int32())})
+
+    paths = files.select(F.col("_metadata.file_path").alias("path")).distinct()
+    return stored(paths.mapInArrow(parts, "path string, part int").withColumn("block", F.monotonically_increasing_id()), "model-parts")
 
 
-def score(docs: DataFrame, training: Column, strength: float = 50.0, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def score(docs: DataFrame, training: Column, order: int = 3, strength: float = 50.0, least: int = 8, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every whole text by a model of those for which ``training`` holds.
 
     Words are separated by ASCII white space, A-Z lower-cased. A word's
     probability alone is (c + 0.5) / (N + 0.5 (V + 1)), with c its count, N all
-    words and V the distinct ones in training. After another word it is (pairs +
-    s p) / (c before + s), with p the former and s the ``strength``.
+    words and V the distinct ones in training. After a context that training has
+    at least ``least`` times it is (n + s p) / (m + s): n counts the context
+    with the word, m the context, p is the probability after the context without
+    its first word, and s is the ``strength``. Contexts have up to ``order`` - 1
+    words, of which the first may be the start of the text.
 
     Returns ``doc_id``; ``n_tokens``, with one end; ``n_known`` of them in
     training; ``train_tokens`` (N); ``base_score``, the sum of log10
     probabilities alone; and ``score``, the text's log10 probability. A null or
     empty text is an end alone. Without training documents nothing is known.
+    Rows that repeat, or share an id, are counted and scored each.
     """
     spark = docs.sparkSession
-    blocks = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training")),
-                    "model-blocks", maxRecordsPerFile=str(block_rows))
-    size, documents = blocks.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if("training")).first()
-    owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / OWNED))
+    texts = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training")),
+                   "model-texts", **{"parquet.block.size": str(block_bytes), "compression": "zstd"})
+    size, documents = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if("training")).first()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    owners = max(parts, math.ceil(size / OWNED))
     width = -(-(1 << BITS) // owners)
-    paths = paths_of(blocks)
-
-    def hashes_of(path: str) -> tuple[np.ndarray, np.ndarray]:
-        """All hashes of a block, ascending, and their counts in its training documents."""
-        found, used = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-        for batch in rows_of(path, ["text", "training"]):
-            arcs = Traversal(batch["text"])
-            own = np.repeat(batch["training"].to_numpy(zero_copy_only=False), arcs.sizes)
-            found += [arcs.words, arcs.pairs]
-            used += [own, own]
-        values, inverse = np.unique(np.concatenate(found), return_inverse=True)
-        return values, np.bincount(inverse, np.concatenate(used), len(values)).astype(np.uint32)
-
-    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (x for batch in batches for x in batch["path"].to_pylist()):
-            values, counts = hashes_of(path)
-            cuts = np.searchsorted(values, np.arange(owners + 1) * width).tolist()
-            for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                if b > a:
-                    size, code = coded(values[a:b] - k * width)
-                    yield pa.RecordBatch.from_pydict({"owner": pa.array([k], pa.int32()), "path": [path], "width": pa.array([size], pa.int32()),
-                                                      "code": [code], "counts": [counts[a:b].tobytes()]})
-
-    def summed(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        held = [decoded(x["width"], x["code"]) + x["owner"] * width for x in rows]
-        values, inverse = np.unique(np.concatenate(held), return_inverse=True)
-        totals = np.bincount(inverse, np.concatenate([np.frombuffer(x["counts"], np.uint32) for x in rows]), len(values)).astype(np.int64)
-        words = totals[(values & 1 == 1) & (totals > 0)]
-        answers = np.split(totals[inverse], np.cumsum([len(x) for x in held])[:-1])
-        rest = [0] * (len(rows) - 1)
-        return pa.table({"path": table["path"], "owner": table["owner"], "totals": [x.tobytes() for x in answers],
-                         "tokens": pa.array([int(words.sum()), *rest], pa.int64()), "distinct": pa.array([len(words), *rest], pa.int64())})
-
-    answers = stored(paths.mapInArrow(sent, "owner int, path string, width int, code binary, counts binary").repartition(owners, "owner")
-                     .groupBy("owner").applyInArrow(summed, "path string, owner int, totals binary, tokens long, distinct long"), "model-totals")
-    tokens, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-
-    def scored(table: pa.Table) -> pa.Table:
-        path = table["path"][0].as_py()
-        totals = np.concatenate([np.frombuffer(x["totals"], np.int64) for x in sorted(table.to_pylist(), key=lambda x: x["owner"])])
-        automaton, out = Automaton(hashes_of(path)[0], totals, tokens, distinct, documents, strength), []
-        for batch in rows_of(path, ["doc_id", "text"]):
-            arcs = Traversal(batch["text"])
-            known, alone, taken = automaton.weights(arcs)
-            first = np.cumsum(arcs.sizes) - arcs.sizes
-            out.append(pa.RecordBatch.from_pydict({
-                "doc_id": batch["doc_id"], "n_tokens": arcs.sizes, "n_known": np.add.reduceat((known > 0).astype(np.int64), first),
-                "train_tokens": np.full(len(batch), tokens), "base_score": np.add.reduceat(alone, first), "score": np.add.reduceat(taken, first)}))
-        return pa.Table.from_batches(out)
-
-    return (answers.select("path", "owner", "totals").repartition(paths.rdd.getNumPartitions(), "path").groupBy("path")
-            .applyInArrow(scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+    blocks = _blocks(texts)
+    tasks = max(parts, math.ceil(size / block_bytes))
+    empty = [F.lit(None).cast(kind).alias(name) for name, kind in (x.split() for x in TOLD.split(", ")[1:])]
+    whole = blocks.select("block", *empty, "path", "part")
+
+    def asked(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Each block's sequences of this length, with their counts in its training texts."""
+        def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, told, tokens in _gathered(batches, ["text", "training"]):
+                values, _ = Totals(told, tokens, documents, least).needed(length)
+                own = np.repeat(tokens.rows["training"].to_numpy(), tokens.sizes)
+                used, times = np.unique(tokens.sequences(length)[own], return_counts=True)
+                counts = np.zeros(len(values), np.int64)
+                if len(used) and len(values):
+                    at = np.searchsorted(used, values).clip(max=len(used) - 1)
+                    counts = np.where(used[at] == values, times[at], 0)
+                cuts = np.searchsorted(values, (np.arange(owners + 1) * width).astype(np.uint64)).tolist()
+                for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    if b > a:
+                        low = max(0, int(math.log2(width / (b - a))))
+                        code = golomb(values[a:b].astype(np.int64) - k * width, low)
+                        yield pa.RecordBatch.from_pydict({
+                            "block": pa.array([block], pa.int64()), "owner": pa.array([k], pa.int32()), "count": pa.array([b - a], pa.int32()),
+                            "low": pa.array([low], pa.int32()), "code": [code], "counts": [packed(counts[a:b])]})
+        return sent
+
+    def summed(length: int) -> Callable[[pa.Table], pa.Table]:
+        def told(table: pa.Table) -> pa.Table:
+            rows = table.to_pylist()
+            held = [ungolomb(x["code"], x["count"], x["low"]) for x in rows]
+            values, inverse = np.unique(np.concatenate(held), return_inverse=True)
+            totals = np.bincount(inverse, np.concatenate([unpacked(x["counts"], x["count"]) for x in rows]), len(values)).astype(np.int64)
+            answers = np.split(totals[inverse], np.cumsum([len(x) for x in held])[:-1])
+            rest = [0] * (len(rows) - 1)
+            return pa.table({"block": table["block"], "words": pa.array([length] * len(rows), pa.int32()), "owner": table["owner"], "count": table["count"],
+                             "totals": [packed(x) for x in answers], "tokens": [int(totals.sum()), *rest], "distinct": [int((totals > 0).sum()), *rest]})
+        return told
+
+    known = whole
+    for length in range(1, order + 1):
+        messages = known.repartition(tasks, "block").groupBy("block").applyInArrow(asked(length), ASKED)
+        answers = stored(messages.repartition(owners, "owner").groupBy("owner").applyInArrow(summed(length), TOLD), "model-totals", compression="zstd")
+        known = known.unionByName(answers.select("*", F.lit(None).cast("string").alias("path"), F.lit(None).cast("int").alias("part")))
+        if length == 1:
+            n, distinct = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, told, tokens in _gathered(batches, ["doc_id", "text"]):
+            totals = Totals(told, tokens, documents, least)
+            counts = totals.of(1, tokens.sequences(1))
+            first = tokens.ends - tokens.sizes
+            weights = Automaton(totals, n, distinct, strength).read(tokens)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": tokens.rows["doc_id"].combine_chunks(), "n_tokens": tokens.sizes, "n_known": np.add.reduceat((counts > 0).astype(np.int64), first),
+                "train_tokens": np.full(len(first), n), "base_score": np.add.reduceat(np.log10((counts + 0.5) / (n + 0.5 * (distinct + 1))), first),
+                "score": np.add.reduceat(weights, first)})
+
+    return known.repartition(tasks, "block").groupBy("block").applyInArrow(
+        scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[int, list[dict], Tokens]]:
+    """A block's number, what it was told so far, and its texts."""
+    rows = [x for batch in batches for x in batch.to_pylist()]
+    (own,) = (x for x in rows if x["path"] is not None)
+    yield own["block"], [x for x in rows if x["path"] is None], Tokens(own["path"], own["part"], columns)

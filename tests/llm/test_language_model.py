@@ -12,21 +12,32 @@ def tokens(text):
     return [*(text or "").encode().lower().split(), None]
 
 
-def expected(rows, training, strength=50.0):
-    words, pairs, starts = Counter(), Counter(), 0
+def expected(rows, training, order=3, strength=50.0, least=8):
+    """Scores by the formula, with counts of all word sequences in dictionaries."""
+    counts, contexts = Counter(), Counter()
     for i, text in rows:
         if training(i):
-            own = tokens(text)
-            words.update(own)
-            pairs.update(zip(["start", *own], own))
-            starts += 1
+            own = ["start", *tokens(text)]
+            for k in range(1, len(own)):
+                for n in range(min(order, k + 1)):
+                    counts[tuple(own[k - n : k + 1])] += 1
+                    contexts[tuple(own[k - n : k])] += 1
+    words = {x[0]: c for x, c in counts.items() if len(x) == 1}
     total, out = sum(words.values()), {}
+
+    def chance(context, word):
+        if not context:
+            return (words.get(word, 0) + 0.5) / (total + 0.5 * (len(words) + 1))
+        shorter = chance(context[1:], word)
+        if contexts[context] < least:
+            return shorter
+        return (counts[(*context, word)] + strength * shorter) / (contexts[context] + strength)
+
     for i, text in rows:
-        own = tokens(text)
-        alone = [(words[w] + 0.5) / (total + 0.5 * (len(words) + 1)) for w in own]
-        states = [starts, *(words[w] for w in own[:-1])]
-        chance = [(pairs[p] + strength * a) / (s + strength) for p, s, a in zip(zip(["start", *own], own), states, alone)]
-        out[i] = (len(own), sum(words[w] > 0 for w in own), total, sum(map(math.log10, alone)), sum(map(math.log10, chance)))
+        own = ["start", *tokens(text)]
+        base = sum(math.log10(chance((), w)) for w in own[1:])
+        score = sum(math.log10(chance(tuple(own[max(0, k - order + 1) : k]), own[k])) for k in range(1, len(own)))
+        out[i] = (len(own) - 1, sum(w in words for w in own[1:]), total, base, score)
     return out
 
 
@@ -41,11 +52,30 @@ def check(found, want):
 
 def test_odd_texts_by_brute_force(odd, none):
     rows = [(r["doc_id"], r["text"]) for r in odd.collect()]
-    check(language_model.score(odd.repartition(3), F.col("doc_id") % 3 != 0, block_rows=2).collect(), expected(rows, lambda i: i % 3 != 0))
+    for order, least in (1, 1), (2, 1), (2, 3), (3, 1), (3, 2), (4, 2):
+        found = language_model.score(odd.repartition(3), F.col("doc_id") % 3 != 0, order=order, least=least, block_bytes=1000)
+        check(found.collect(), expected(rows, lambda i: i % 3 != 0, order, least=least))
     check(language_model.score(odd, F.lit(None).cast("boolean")).collect(), expected(rows, lambda i: False))
     assert language_model.score(none, F.lit(True)).collect() == []
 
 
+def test_long_monotonous_text_and_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, "la " * 3000 + "li"), (2, "la li " * 700), (3, "li")], "doc_id long, text string")
+    rows = [tuple(r) for r in docs.collect()]
+    check(language_model.score(docs, F.lit(True)).collect(), expected(rows, lambda i: True))
+    twice = language_model.score(docs.unionAll(docs), F.lit(True)).collect()
+    assert len(twice) == 6 and len({r["score"] for r in twice}) == 3
+
+
+def test_words_after_a_known_beginning(spark):
+    beginning = "a b"
+    training = [(i, f"{beginning} {w}") for i, w in enumerate(["c", "c", "d", "a", "b", "b b", "c a"] * 5)]
+    asked = [(100 + i, f"{beginning} {w}".strip()) for i, w in enumerate(["", "a", "b", "c", "d", "unknown"])]
+    docs = spark.createDataFrame(training + asked, "doc_id long, text string")
+    want = expected(training + asked, lambda i: i < 100, least=2)
+    check(language_model.score(docs, F.col("doc_id") < 100, least=2).collect(), want)
+
+
 def test_held_out_documents_of_whole_table(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", (fold(5) != 1).alias("t")).collect()
     training = {r["doc_id"]: r["t"] for r in docs}
