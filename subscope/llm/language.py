@@ -123,13 +123,13 @@ class ByteNetwork:
 
 
 def learn(docs: DataFrame, usable: Column, sample: int = 12_000, least: int = 200) -> ByteNetwork:
-    """Train on one window from the middle of each of about ``sample`` documents, or all if fewer.
+    """Train on one window from anywhere in each of about ``sample`` documents, or all if fewer.
 
     Those with a null lang, or a null or empty text, or for which ``usable``
     doesn't hold, are left out. Each language gives about the same share of its
     documents, but ``least`` or more, or all that it has if fewer; which ones
-    depends on a hash of doc_id and text. If none is left, the network knows no
-    language.
+    depends on a hash of doc_id and text, and so does the window's place in the
+    whole text. If none is left, the network knows no language.
     """
     known = docs.where(usable & F.col("lang").isNotNull() & (F.col("text") != ""))
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -138,9 +138,10 @@ def learn(docs: DataFrame, usable: Column, sample: int = 12_000, least: int = 20
     share = sample / sum(counts.values())
     parts = {lang: min(1.0, max(share, least / n)) for lang, n in counts.items()}
     bound = F.create_map(*[F.lit(x) for lang, part in parts.items() for x in (lang, int(part * HASHES))])[F.col("lang")]
-    middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - WINDOW // 2)
+    places = F.greatest(F.lit(1), F.length("text") - WINDOW + 1)
+    place = (F.pmod(F.xxhash64("text", "doc_id"), places) + 1).cast("int")
     rows = (known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(HASHES)) < bound)
-            .select("lang", F.substring("text", middle, F.lit(WINDOW)).alias("text")).toPandas())
+            .select("lang", F.substring("text", place, F.lit(WINDOW)).alias("text")).toPandas())
     x, row = windows(pa.array(rows["text"], pa.string()))
     languages = sorted(rows["lang"].unique())
     y = np.searchsorted(languages, rows["lang"].to_numpy())[row]

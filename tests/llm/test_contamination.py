@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from subscope.llm import contamination, queries
 
@@ -40,10 +41,10 @@ DOCS = [(1, "x a b c d e f g h i j y"), (2, "short, ONE one two"), (3, None), (4
         (7, "é Short one " * 30), (8, "a b c d e f g h i j k l b c d e f g h i j k l m")]
 
 
-@pytest.mark.parametrize("block", [500_000, 1])
+@pytest.mark.parametrize("block", [3 << 20, 5])
 def test_windows_by_brute_force(spark, block):
     docs, items = spark.createDataFrame(DOCS, "doc_id long, text string"), spark.createDataFrame(ITEMS, "item_id long, text string")
-    assert as_sets(contamination.find(docs, items, block_words=block).collect()) == expected(DOCS, ITEMS)
+    assert as_sets(contamination.find(docs, items, block_bytes=block).collect()) == expected(DOCS, ITEMS)
 
 
 def test_odd_documents_and_no_items(odd, none, spark):
@@ -75,3 +76,19 @@ def test_rows_that_share_an_id_are_cleaned_apart(spark):
     docs, items = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(ITEMS[:1], "item_id long, text string")
     left = [(r["doc_id"], r["text"]) for r in contamination.cleaned(docs, contamination.find(docs, items)).collect()]
     assert sorted(left, key=str) == sorted([(1, f" {rest}"), (1, f" {rest}"), (1, f"{rest} "), (1, rest), (None, f"{rest}  end")], key=str)
+
+
+def test_repeated_rows_are_each_answered(spark):
+    """However many automata the items have."""
+    docs, items = spark.createDataFrame(DOCS * 2, "doc_id long, text string"), spark.createDataFrame(ITEMS, "item_id long, text string")
+    for block in 3 << 20, 5:
+        found = contamination.find(docs, items, block_bytes=block).collect()
+        assert len(found) == 2 * len(DOCS) and as_sets(found) == expected(DOCS, ITEMS)
+
+
+def test_short_items_are_cut_whatever_the_columns(spark):
+    rest = " ".join("z" * 30)
+    docs = spark.createDataFrame([(1, f"{rest} What is six by seven, then? {rest} six by", 5)], "doc_id long, text string, _hash int").withColumn("__id", F.lit(1))
+    items = spark.createDataFrame([(1, "what is six by seven"), (2, "six by")], "item_id long, text string")
+    (row,) = contamination.cleaned(docs, contamination.find(docs, items)).collect()
+    assert tuple(row) == (1, f"{rest} , then? {rest} six by", 5, 1)
