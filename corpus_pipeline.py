@@ -10,36 +10,57 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscope.llm import contamination, exact_copies, language, near_copies, packing
 from subscope.llm.files import stored
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't among ``dropped``; those without a doc_id stay.
+ROW = "__row"
 
-    The dropped ids are written first: Spark then knows their size and sends
-    them to all tasks if they are few, or else joins by shuffle.
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written once so that it stays."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered", compression="zstd")
+
+
+def _one_of_each(docs: DataFrame, find: Callable[[DataFrame], DataFrame], group: str, first: Column) -> DataFrame:
+    """One row of each group of copies that ``find`` tells by its column ``group``: the first by ``first``.
+
+    Rows are judged by their own number instead of their doc_id. Equal rows are
+    thus copies too, and rows without a doc_id, or that share one, stay or go
+    each by itself. The dropped numbers are written first: Spark then knows their
+    size and sends them to all tasks if they are few, or else joins by shuffle.
     """
-    return docs.join(stored(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    found = stored(find(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), F.col(group).alias("__group")), "copies")
+    members = rows.select(ROW, "doc_id").join(found, ROW)
+    stays = members.groupBy("__group").agg(F.min_by(ROW, F.struct(F.col("doc_id").isNull(), first, ROW)).alias(ROW)).select(ROW)
+    dropped = stored(found.select(ROW).join(stays, ROW, "left_anti"), "dropped")
+    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told, as they have no letter."""
-    found = language.identify(docs, language.learn(docs, F.lit(True)))
-    return _without(docs, found.where(F.col("lang_pred") == language.UNDETERMINED))
+    """Drop documents whose language can't be told, as they have no letter; fill in missing languages."""
+    rows = _numbered(docs)
+    network = language.learn(docs, F.lit(True))
+    found = language.identify(rows.select(F.col(ROW).alias("doc_id"), "text"), network)
+    unknown = rows.where("lang is null").select(F.col(ROW).alias("doc_id"), F.lit(True).alias("unknown"))
+    told = found.join(stored(unknown, "unknown"), "doc_id", "left").where((F.col("lang_pred") == language.UNDETERMINED) | F.col("unknown"))
+    told = stored(told.select(F.col("doc_id").alias(ROW), F.col("lang_pred").alias("__lang")), "languages")
+    kept = rows.join(told, ROW, "left").where(F.coalesce(F.col("__lang") != language.UNDETERMINED, F.lit(True)))
+    return kept.withColumn("lang", F.coalesce("lang", "__lang")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _without(docs, exact_copies.find(docs).where("not kept"))
+    """Keep one document of each group of equal texts, that of the largest doc_id."""
+    return _one_of_each(docs, exact_copies.find, "keep_id", -F.col("doc_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _without(docs, near_copies.find(docs).where("not kept"))
+    """Keep one document of each group of near copies, that of the smallest doc_id."""
+    return _one_of_each(docs, near_copies.find, "component_id", F.col("doc_id"))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
