@@ -79,95 +79,95 @@ class Tokens:
 
     def sequences(self, length: int) -> np.ndarray:
         """The hash of the ``length`` words that end at each place; a text's first word follows a start."""
-        out = np.full(len(self.words), EMPTY)
-        for back in range(length - 1, -1, -1):
-            word = np.full(len(self.words), START)
-            word[back:] = self.words[: len(self.words) - back]
-            word[self.place < back] = START
-            out = followed(out, word)
+        out, start = self.words, np.array([START])
+        for n in range(length):
+            before = np.full(len(self.words), EMPTY)
+            if n:
+                before[1:] = out[:-1]
+                before[self.place == 0] = start
+                start = followed(start, np.array([START]))
+            else:
+                start = followed(np.array([EMPTY]), start)
+            out = followed(before, self.words)
         return out
 
 
 class Totals:
-    """What the owners told a block: the corpus's counts of its sequences, by their length."""
+    """What the owners told a block: the corpus's counts of its sequences of up to ``longest`` words.
+
+    ``numbers`` has, for each length, the number of the sequence that ends at
+    each place, or -1 where it isn't needed.
+    """
 
-    def __init__(self, told: list[dict], tokens: Tokens, documents: int, least: int):
+    def __init__(self, told: list[dict], tokens: Tokens, documents: int, least: int, longest: int):
         self.tokens, self.documents, self.least = tokens, documents, least
-        self.hashes: list[np.ndarray] = []
+        self.numbers: list[np.ndarray] = []
         self.counts: list[np.ndarray] = []
-        for length in sorted({x["words"] for x in told}):
+        for length in range(1, longest + 1):
             own = sorted((x for x in told if x["words"] == length), key=lambda x: x["owner"])
-            self.hashes.append(self.needed(length)[0])
-            self.counts.append(np.concatenate([unpacked(x["totals"], x["count"]) for x in own]))
+            self.numbers.append(self.needed(length)[1])
+            self.counts.append(np.concatenate([np.zeros(0, np.int64), *[unpacked(x["totals"], x["count"]) for x in own]]))
+
+    def at_places(self, length: int) -> np.ndarray:
+        """The count of the sequence that ends at each place, 0 where it isn't needed."""
+        return np.append(self.counts[length - 1], 0)[self.numbers[length - 1]]
 
-    def of(self, length: int, hashes: np.ndarray) -> np.ndarray:
-        """The counts of some sequences, 0 for unknown ones."""
-        if length > len(self.hashes) or not len(self.hashes[length - 1]):
-            return np.zeros(len(hashes), np.int64)
-        own = self.hashes[length - 1]
-        at = np.searchsorted(own, hashes).clip(max=len(own) - 1)
-        return np.where(own[at] == hashes, self.counts[length - 1][at], 0)
+    def contexts(self, length: int) -> np.ndarray:
+        """The count of the context of ``length`` words before each place; the first word follows the start."""
+        before = np.zeros(len(self.tokens.words), np.int64)
+        before[1:] = self.at_places(length)[:-1]
+        before[self.tokens.place == 0] = self.documents if length == 1 else 0
+        return before
 
     def needed(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sequences of this length whose context is a state, ascending, and where each ends first."""
-        tokens = self.tokens
-        here = np.arange(len(tokens.words))
-        if length > 1:
-            # The words before a place end one place earlier; the first word follows the start.
-            context = np.concatenate([[EMPTY], tokens.sequences(length - 1)[:-1]])
-            first = tokens.place == 0
-            count = self.of(length - 1, context)
-            count[first] = self.documents if length == 2 else 0
-            here = here[count >= self.least]
-        values, first = np.unique(tokens.sequences(length)[here], return_index=True)
-        return values, here[first]
+        """The sequences of this length whose context is a state, ascending, and their number at each place."""
+        numbers = np.full(len(self.tokens.words), -1)
+        here = np.flatnonzero(self.contexts(length - 1) >= self.least) if length > 1 else np.arange(len(numbers))
+        values, numbers[here] = np.unique(self.tokens.sequences(length)[here], return_inverse=True)
+        return values, numbers
 
 
 class Automaton:
     """States and arcs for the sequences of one block.
 
     State 0 is the empty context and state 1 the start of a text, if that is a
-    state. An arc is found by the hash of its state and word.
+    state. ``arcs`` has, for contexts of each length, the arc that the word at
+    each place takes after the context before it, or -1 if there is none.
     """
 
     def __init__(self, totals: Totals, tokens: int, distinct: int, strength: float):
         spread = tokens + 0.5 * (distinct + 1)
-        place, words = totals.tokens.place, totals.tokens.words
-        begins = totals.documents >= totals.least and len(totals.hashes) > 1
-        contexts, failures = [np.array([EMPTY] + [followed(np.array([EMPTY]), np.array([START]))[0]] * begins)], [np.zeros(1 + begins, np.int64)]
-        backoffs = [np.array([0.0] + [strength / (totals.documents + strength)] * begins)]
-        arcs, weights, targets, states, lower = [], [], [], 1 + begins, None
-        for length, (hashes, counts) in enumerate(zip(totals.hashes, totals.counts), 1):
-            ends = totals.needed(length)[1]
+        words = totals.tokens.words
+        begins = totals.documents >= totals.least and len(totals.counts) > 1
+        failures, lengths = [np.zeros(1 + begins, np.int64)], [np.arange(1 + begins)]
+        backoffs = [np.array([1.0] + [strength / (totals.documents + strength)] * begins)]
+        weights, targets, self.arcs, states, arcs = [], [], [], 1 + begins, 0
+        for length, (numbers, counts) in enumerate(zip(totals.numbers, totals.counts), 1):
+            ends = np.zeros(len(counts), np.int64)
+            needed = np.flatnonzero(numbers >= 0)
+            ends[numbers[needed]] = needed  # any place will do
             if length == 1:
-                chance = (counts + 0.5) / spread
-                shorter = np.zeros(len(hashes), np.int64)
+                chance, shorter, known = (counts + 0.5) / spread, np.zeros(len(counts), np.int64), np.ones(len(counts), bool)
             else:
-                known = counts > 0
-                hashes, counts, ends = hashes[known], counts[known], ends[known]
-                # The same words without the first are known as well, as is the context.
-                shorter = np.searchsorted(lower[0], totals.tokens.sequences(length - 1)[ends])
-                context = totals.of(length - 1, np.where(place[ends] > 0, totals.tokens.sequences(length - 1)[ends - 1], EMPTY))
-                context[place[ends] == 0] = totals.documents
-                chance = (counts + strength * lower[1][shorter]) / (context + strength)
-                shorter = lower[2][shorter]
+                # The same words without the first are known as well.
+                lower = totals.numbers[length - 2][ends]
+                context = totals.contexts(length - 1)[ends]
+                chance, shorter, known = (counts + strength * chance[lower]) / (context + strength), target[lower], counts > 0
             # Frequent sequences are contexts themselves; others lead to the longest that they end with.
-            state = (counts >= totals.least) & (words[ends] != END) & (length < len(totals.hashes))
+            state = (counts >= totals.least) & (words[ends] != END) & (length < len(totals.counts))
             target = np.where(state, states + np.cumsum(state) - 1, shorter)
             states += int(state.sum())
-            contexts.append(hashes[state])
             failures.append(shorter[state])
+            lengths.append(np.full(int(state.sum()), length))
             backoffs.append(strength / (counts[state] + strength))
-            arcs.append(hashes)
+            self.arcs.append(np.append(np.where(known, arcs + np.arange(len(counts)), -1), -1)[numbers])
+            arcs += len(counts)
             weights.append(np.log10(chance))
             targets.append(target)
-            lower = hashes, chance, target
-        hashes = np.concatenate(arcs)
-        order = np.argsort(hashes)
-        self.arcs, self.weights, self.targets = hashes[order], np.concatenate(weights)[order], np.concatenate(targets)[order]
-        self.contexts, self.failures = np.concatenate(contexts), np.concatenate(failures)
-        self.backoffs = np.log10(np.concatenate(backoffs), where=np.arange(states) > 0, out=np.zeros(states))
-        self.memory, self.start = len(totals.hashes) - 1, int(begins)
+        self.arcs = np.stack(self.arcs)
+        self.weights, self.targets = np.concatenate(weights), np.concatenate(targets)
+        self.failures, self.lengths, self.backoffs = np.concatenate(failures), np.concatenate(lengths), np.log10(np.concatenate(backoffs))
+        self.memory, self.start = len(totals.counts) - 1, int(begins)
 
     def read(self, tokens: Tokens) -> np.ndarray:
         """The weight that each word adds as the texts are read from left to right.
@@ -182,22 +182,22 @@ class Automaton:
         state = np.where(tokens.place[at] == 0, self.start, 0)
         out = np.zeros(len(tokens.words))
         while len(at):
-            word, weight, left = tokens.words[at], np.zeros(len(at)), np.arange(len(at))
+            weight, left = np.zeros(len(at)), np.arange(len(at))
             while len(left):
-                arc = followed(self.contexts[state[left]], word[left])
-                found = np.searchsorted(self.arcs, arc).clip(max=len(self.arcs) - 1)
-                known = self.arcs[found] == arc
-                weight[left[known]] += self.weights[found[known]]
-                failed = left[~known]
+                arc = self.arcs[self.lengths[state[left]], at[left]]
+                known = arc >= 0
+                taken, failed = left[known], left[~known]
+                weight[taken] += self.weights[arc[known]]
+                state[taken] = self.targets[arc[known]]
                 weight[failed] += self.backoffs[state[failed]]
-                state[left[known]] = self.targets[found[known]]
                 state[failed] = self.failures[state[failed]]
                 left = failed
             counted = at >= first
             out[at[counted]] = weight[counted]
             at = at + 1
             more = at < stop
-            at, first, stop, state = at[more], first[more], stop[more], state[more]
+            if not more.all():
+                at, first, stop, state = at[more], first[more], stop[more], state[more]
         return out
 
 
@@ -247,13 +247,9 @@ def score(docs: DataFrame, training: Column, order: int = 3, strength: float = 5
         """Each block's sequences of this length, with their counts in its training texts."""
         def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, told, tokens in _gathered(batches, ["text", "training"]):
-                values, _ = Totals(told, tokens, documents, least).needed(length)
-                own = np.repeat(tokens.rows["training"].to_numpy(), tokens.sizes)
-                used, times = np.unique(tokens.sequences(length)[own], return_counts=True)
-                counts = np.zeros(len(values), np.int64)
-                if len(used) and len(values):
-                    at = np.searchsorted(used, values).clip(max=len(used) - 1)
-                    counts = np.where(used[at] == values, times[at], 0)
+                values, numbers = Totals(told, tokens, documents, least, length - 1).needed(length)
+                used = np.repeat(tokens.rows["training"].to_numpy(), tokens.sizes) & (numbers >= 0)
+                counts = np.bincount(numbers[used], minlength=len(values))
                 cuts = np.searchsorted(values, (np.arange(owners + 1) * width).astype(np.uint64)).tolist()
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     if b > a:
@@ -286,8 +282,8 @@ def score(docs: DataFrame, training: Column, order: int = 3, strength: float = 5
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, told, tokens in _gathered(batches, ["doc_id", "text"]):
-            totals = Totals(told, tokens, documents, least)
-            counts = totals.of(1, tokens.sequences(1))
+            totals = Totals(told, tokens, documents, least, order)
+            counts = totals.at_places(1)
             first = tokens.ends - tokens.sizes
             weights = Automaton(totals, n, distinct, strength).read(tokens)
             yield pa.RecordBatch.from_pydict({
