@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,19 @@ ROW = "__row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, written once so that it stays."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered", compression="zstd")
+    """The documents with a number for each row: that of its file and its place there.
+
+    It is the same whenever the rows are read. Documents that aren't read
+    straight from files are stored first.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = stored(docs, "documents", compression="zstd")
+    path = F.col("_metadata.file_path").alias("__path")
+    files = stored(docs.select(path).distinct().coalesce(1).withColumn("__file", F.monotonically_increasing_id()), "files")
+    rows = docs.select("*", path, F.col("_metadata.row_index").alias("__place")).join(files, "__path")
+    return rows.select(*docs.columns, (F.shiftleft("__file", 36) + F.col("__place")).alias(ROW))
 
 
 def _one_of_each(docs: DataFrame, find: Callable[[DataFrame], DataFrame], group: str, first: Column) -> DataFrame:
