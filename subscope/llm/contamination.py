@@ -27,7 +27,7 @@ from subscope.llm.texts import ALPHANUMERIC, Words, cut, texts_of
 
 SPAN = "struct<start:int,stop:int,first_byte:int,last_byte:int>"
 #: Batches of text that are run through one automaton after the other.
-TOGETHER = 8
+TOGETHER = 2
 FOUND = f"doc_id long, text_hash long, n_words long, spans array<{SPAN}>, items array<string>"
 
 
