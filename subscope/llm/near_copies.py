@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from subscope.llm.components import components
 from subscope.llm.files import rows_of, stored
-from subscope.llm.texts import SPACED, Words, cut, mixed, spans, texts_of
+from subscope.llm.texts import SPACED, Words, cut, lean, mixed, spans, texts_of
 
 BANDS, ROWS = 25, 5
 HASHES = 128
@@ -123,7 +123,7 @@ def find(docs: DataFrame, length: int = 5, percent: int = 80, miss: float = 1e-5
                 "doc_id": batch["doc_id"], "text": batch["text"], "n_shingles": pa.array([len(x) for x in sets], pa.int64()), "signature": pa.array(own, pa.binary()),
                 "digest": pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).digest() if len(x) else None for x in sets], pa.binary())})
 
-    blocks = stored(texts_of(docs).mapInArrow(signed, "doc_id long, text string, n_shingles long, signature binary, digest binary"), "near-blocks", maxRecordsPerFile=str(BLOCK_ROWS))
+    blocks = stored(texts_of(docs).mapInArrow(lean(signed), "doc_id long, text string, n_shingles long, signature binary, digest binary"), "near-blocks", maxRecordsPerFile=str(BLOCK_ROWS))
     groups = (blocks.where("digest is not null and doc_id is not null").groupBy(F.col("digest").alias("_digest"))
               .agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     members = blocks.join(stored(groups, "near-classes"), F.col("digest") == F.col("_digest"), "left").withColumn("first", F.coalesce("first", "doc_id"))
@@ -152,7 +152,7 @@ def _buckets(classes: DataFrame) -> DataFrame:
                     keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
                 yield pa.RecordBatch.from_pydict({"bucket": keys.ravel().view(np.int64), "node": np.repeat(part["node"].to_numpy(), BANDS)})
 
-    banded_rows = classes.mapInArrow(banded, "bucket long, node long")
+    banded_rows = classes.mapInArrow(lean(banded), "bucket long, node long")
     full = banded_rows.groupBy(F.col("bucket").alias("_bucket")).agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
     return stored(banded_rows.join(full, F.col("bucket") == F.col("_bucket")).drop("_bucket"), "near-buckets")
 
@@ -165,7 +165,7 @@ def _compared(classes: DataFrame, pairs: DataFrame, least: list[int]) -> DataFra
                 yield batch.select(["a", "b"]).take(pa.array(promising(_matrix(batch["sa"]), _matrix(batch["sb"]), least)))
 
     left, right = (classes.select(F.col("node").alias(x), F.col("signature").alias(f"s{x}")) for x in "ab")
-    return stored(pairs.join(right, "b").join(left, "a").select("a", "b", "sa", "sb").mapInArrow(passed, "a long, b long"), "near-pairs")
+    return stored(pairs.join(right, "b").join(left, "a").select("a", "b", "sa", "sb").mapInArrow(lean(passed), "a long, b long"), "near-pairs")
 
 
 def _linked(common: np.ndarray, left: int, right: np.ndarray, percent: int) -> np.ndarray:
@@ -188,7 +188,7 @@ def _sets(blocks: DataFrame, nodes: DataFrame, length: int) -> DataFrame:
                 if len(batch):
                     yield pa.RecordBatch.from_pydict({"node": batch["doc_id"], "shingles": pa.array([x.tobytes() for x in shingle_sets(batch["text"], length)], pa.binary())})
 
-    return stored(places.repartition(max(1, len(blocks.inputFiles())), "path").mapInArrow(fetched, "node long, shingles binary").dropDuplicates(["node"]), "near-sets")
+    return stored(places.repartition(max(1, len(blocks.inputFiles())), "path").mapInArrow(lean(fetched), "node long, shingles binary").dropDuplicates(["node"]), "near-sets")
 
 
 def _exact(blocks: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -204,7 +204,7 @@ def _exact(blocks: DataFrame, pairs: DataFrame, length: int, percent: int) -> Da
 
     sets = _sets(blocks, pairs.select(F.explode(F.array("a", "b")).alias("node")), length)
     left, right = (sets.select(F.col("node").alias(x), F.col("shingles").alias(f"x{x}")) for x in "ab")
-    return stored(pairs.join(right, "b").join(left, "a").select("a", "b", "xa", "xb").mapInArrow(linked, "a long, b long"), "near-links")
+    return stored(pairs.join(right, "b").join(left, "a").select("a", "b", "xa", "xb").mapInArrow(lean(linked), "a long, b long"), "near-links")
 
 
 def _across(blocks: DataFrame, shared: DataFrame, classes: DataFrame, groups: DataFrame, least: list[int], length: int, percent: int) -> DataFrame:
@@ -250,4 +250,4 @@ def _across(blocks: DataFrame, shared: DataFrame, classes: DataFrame, groups: Da
             if found:
                 yield pa.RecordBatch.from_pydict({"a": [x for x, _ in found], "b": [x for _, x in found]})
 
-    return stored(rows.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j").mapInArrow(tiled, "a long, b long").distinct(), "near-links")
+    return stored(rows.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j").mapInArrow(lean(tiled), "a long, b long").distinct(), "near-links")
