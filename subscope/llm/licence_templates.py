@@ -7,7 +7,8 @@ the nearest one can be told from the others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 _BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:")
@@ -133,10 +134,25 @@ def _creative_commons() -> Iterator[tuple[str, str]]:
     yield "CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"
 
 
+def _short(licences: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """Statements by a licence's short name."""
+    names = [(x, x) for x in licences if not x.endswith(("-only", "-or-later"))]
+    for short, _, full, _ in _GNU:
+        version = full.removesuffix(".0")
+        names += [(f"{short}-{full}-only", f"{gnu}{short}{said}") for gnu in ("", "GNU ") for said in dict.fromkeys([f"-{full}", f"v{version}", f" v{version}", f" {version}", f"v{full}"])]
+    for licence, name in names:
+        yield licence, f"License: {name}"
+        if re.search(r"\W", name):
+            yield from ((licence, f"under {the}{name}") for the in ("", "the "))
+        else:  # "under" alone may mean something else, as in "studied under MIT professors"
+            yield from ((licence, f"{said} under {name}") for said in ("licensed", "released", "distributed", "available", "published"))
+
+
 def _all() -> list[tuple[str, str]]:
     named = [(licence, f"under {the}{name}") for licence, names in _NAMES.items() for name in names for the in ("the ", "")]
     known = [*_NOTICES, *named, *_gnu(), *_creative_commons()]
-    return known + [(licence, f"SPDX-License-Identifier: {licence}") for licence in dict.fromkeys(x for x, _ in known) if "LicenseRef" not in licence]
+    licences = [x for x in dict.fromkeys(x for x, _ in known) if "LicenseRef" not in x]
+    return list(dict.fromkeys([*known, *((x, f"SPDX-License-Identifier: {x}") for x in licences), *_short(licences)]))
 
 
 TEMPLATES: list[tuple[str, str]] = _all()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,12 @@ FOUND = "doc_id long, licences array<string>, matches array<struct<licence:strin
 TELLING = re.compile("v?[1-9]|licen[cs]e|general|lesser|library|affero|sa|nc|nd|share|sharealike|noncommercial|noderivatives|noderivs|commercial|universal|later|only")
 #: What follows a version if later ones are allowed too, as in GPL-2.0+.
 LATER = re.compile(rb"\+|\W+or\W+(at\W+your\W+option\W+)?(any\W+)?later\b", re.IGNORECASE)
+#: What comes before a statement that denies it, within one sentence.
+DENIED = re.compile(rb"(\bnot|n't|n\xe2\x80\x99t|\bnever|\bno longer)([^\w.:;!?]+\w+){0,3}[^\w.:;!?]+\Z", re.IGNORECASE)
+#: How a template begins that stands for a field and its value, as in "license": "MIT".
+FIELD = "License: "
+#: Templates of fewer words must be found whole.
+WHOLE = 5
 #: Bigrams of windows that are compared at a time.
 COMPARED = 1 << 21
 
@@ -32,23 +39,52 @@ def _bigrams(words: np.ndarray) -> np.ndarray:
     return mixed(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
 
 
+_terms = Words(pa.array(["under the terms of"], pa.string()), ALPHANUMERIC).hashes
+
+
+def _plain(words: Words) -> Words:
+    """The words without "the terms of" where that follows "under"."""
+    at = np.flatnonzero(words.hashes == _terms[0])
+    at = at[np.searchsorted(words.rows, at, "right") == np.searchsorted(words.rows, at + 3, "right")]
+    for k in 1, 2, 3:
+        at = at[words.hashes[at + k] == _terms[k]]
+    keep = np.ones(len(words.hashes), bool)
+    keep[spans(at + 1, np.full(len(at), 3))] = False
+    plain = copy(words)
+    plain.hashes, plain.starts, plain.ends = words.hashes[keep], words.starts[keep], words.ends[keep]
+    plain.rows = np.append(0, np.cumsum(keep))[words.rows]
+    return plain
+
+
+def _alternatives(named: dict[str, str]) -> re.Pattern[bytes]:
+    """One of these names after "or" or "and"."""
+    names = "|".join(r"\W+".join(re.findall(r"\w+", x)) for x in sorted(named, key=len, reverse=True))
+    return re.compile(rf"(?:\W+licen[cs]e)?\W+(?:or|and)\W+(?:the\W+)?({names or r'(?!)'})\b".encode(), re.IGNORECASE)
+
+
 class Matcher:
     """The bigrams of all templates, and the search for them."""
 
     def __init__(self, templates: list[tuple[str, str]], least: float):
         self.names, self.least = [name for name, _ in templates], least
+        self.fields = [text.startswith(FIELD) for _, text in templates]
+        named = {text.removeprefix(FIELD): name for name, text in templates if text.startswith(FIELD)}
+        self.named, self.alternatives = {tuple(re.findall(r"\w+", x.lower())): name for x, name in named.items()}, _alternatives(named)
+        templates = [(name, re.sub("(?i)under the terms of", "under", text)) for name, text in templates]
         words = [Words(pa.array([text], pa.string()), ALPHANUMERIC).hashes for _, text in templates]
         sets = [np.unique(_bigrams(x)) for x in words]
         self.sizes, self.lengths = np.array([len(x) for x in sets], int), np.array([len(x) for x in words], int)
         grams, owner = np.concatenate([np.zeros(0, np.uint64), *sets]), np.repeat(np.arange(len(sets)), self.sizes)
         said = [re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]+", lambda x: x[0].lower(), text)) for _, text in templates]
         # Text that names a licence without being under it doesn't state it.
-        self.needed = [_bigrams(x)[np.array([a == "under" or TELLING.fullmatch(b) is not None for a, b in zip(t, t[1:])], bool)] for x, t in zip(words, said)]
+        self.needed = [_bigrams(x)[np.array([a == "under" or TELLING.fullmatch(b) is not None or (field and k == 0) or len(t) < WHOLE for k, (a, b) in enumerate(zip(t, t[1:]))], bool)]
+                       for x, t, field in zip(words, said, self.fields)]
         order = np.lexsort((owner, grams))
         self.grams, self.owner = grams[order], owner[order]
 
     def matches(self, words: Words) -> Iterator[tuple[int, dict]]:
         """The row and the place of each match; of those that overlap, the one with most common bigrams."""
+        words = _plain(words)
         own = _bigrams(words.hashes)
         if not len(own) or not len(self.grams):
             return
@@ -71,13 +107,23 @@ class Matcher:
         for k in np.lexsort((first, template, -dice, -common)).tolist():
             a, b = int(first[k]), int(last[k])
             if not taken[a:b].any() and np.isin(self.needed[template[k]], own[a : b - 1]).all():
+                if self.fields[template[k]] and not {0x3A, 0x3D} & set(words.data[words.ends[a] : words.starts[a + 1]].tolist()):
+                    continue
                 taken[a:b] = True
                 row = int(np.searchsorted(words.rows, a, "right")) - 1
-                name, end = self.names[template[k]], words.ends[b - 1]
-                if LATER.match(words.data[end : min(end + 80, words.offsets[row + 1])].tobytes()):
-                    name = re.sub("-only$", "-or-later", name)
-                yield row, {"licence": name, "dice": float(dice[k]),
-                            "first_byte": int(words.starts[a] - words.offsets[row]), "last_byte": int(words.ends[b - 1] - words.offsets[row])}
+                start, stop = words.offsets[row : row + 2]
+                if DENIED.search(words.data[max(start, words.starts[a] - 80) : words.starts[a]].tobytes()):
+                    continue
+                name, first_byte, end = self.names[template[k]], words.starts[a], words.ends[b - 1]
+                while name:
+                    if later := LATER.match(words.data[end:stop]):
+                        name = re.sub("-only$", "-or-later", name)
+                    yield row, {"licence": name, "dice": float(dice[k]), "first_byte": int(first_byte - start), "last_byte": int(end - start)}
+                    end += later.end() if later else 0
+                    other, name = self.alternatives.match(words.data[end:stop]), None
+                    if other:
+                        name = self.named[tuple(re.findall(r"\w+", other[1].decode().lower()))]
+                        first_byte, end = end + other.start(1), end + other.end(1)
 
     def _good(self, template: np.ndarray, first: np.ndarray, last: np.ndarray, common: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
         dice = 2 * common / (size + self.sizes[template])
@@ -126,10 +172,13 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least:
     A match is a line, a paragraph (lines up to one without a word), a whole
     text or a window of as many words as a template, whose Dice coefficient with
     the template is ``least`` or more and which has the template's version and
-    other words that tell variants apart. Of matches that overlap, the one with most
+    other words that tell variants apart; of a template of fewer than five words, all bigrams. Of matches that overlap, the one with most
     common bigrams counts, then the best, then that of the first template. Words
     are runs of ASCII letters, digits and characters beyond ASCII, A-Z
-    lower-cased, so comment signs and line ends within a notice don't matter.
+    lower-cased, so comment signs and line ends within a notice don't matter; nor
+    does "the terms of" after "under". Short names that follow a match after "or" or
+    "and" are matches with its coefficient. A statement that its own sentence denies
+    ("not released under ...") is none. Rows that repeat a doc_id are judged each by itself.
     Returns a row for each document: ``doc_id``, ``licences`` (each once,
     sorted) and ``matches`` with their places in the text's UTF-8 bytes. Null,
     empty and one-word texts match nothing.

@@ -1,3 +1,6 @@
+import random
+import re
+
 import pyarrow as pa
 
 from subscope.llm import language, licences, queries, toxicity
@@ -124,6 +127,43 @@ def test_versions_and_variants_of_licences(spark):
     assert [(text, found[i]) for i, (text, _) in enumerate(STATED)] == [(text, [name] if name else []) for text, name in STATED]
 
 
+#: Made-up short statements and the licences that they state.
+SHORT = [
+    ("This project is licensed under the terms of the MIT license.", ["MIT"]), ("Licensed under MIT.", ["MIT"]), ("License: MIT", ["MIT"]),
+    ('{"name": "x", "license": "MIT", "files": []}', ["MIT"]), ("Dual licensed under MIT or Apache-2.0.", ["Apache-2.0", "MIT"]),
+    ("Distributed under the terms of the GNU General Public License v3.0", ["GPL-3.0-only"]), ("Released under GPLv3.", ["GPL-3.0-only"]),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"]), ("License: GPL-2.0+ or MIT", ["GPL-2.0-or-later", "MIT"]),
+    ("This code is not released under the MIT License.", []), ("It isn't yet available under GPLv3.", []),
+    ("The old code is not GPL. Released under the MIT License.", ["MIT"]), ("They license MIT technology.", []), ("She studied under MIT professors.", []),
+    ("We serve it by Apache 2.0", []), ("license = 'BSD-3-Clause'", ["BSD-3-Clause"]),
+    ("GNU GPL:\n" + "it under the GNU General Public License, version 2" + " " * 200 + "\n *" + " " * 200 + "or later.", ["GPL-2.0-or-later"]),
+]
+
+
+def test_short_and_denied_statements(spark):
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(SHORT)], "doc_id long, text string")
+    found = {r["doc_id"]: r["licences"] for r in licences.scan(docs).collect()}
+    assert [(text, found[i]) for i, (text, _) in enumerate(SHORT)] == SHORT
+
+
+def test_every_stretch_against_plain_comparison(spark):
+    draw = random.Random(5)
+    templates = [(f"T{k}", " ".join(draw.choices("abcd", k=k))) for k in (5, 6, 8, 12)]
+    texts = ["\n".join(" ".join(draw.choices("abcde", k=draw.randrange(12))) for _ in range(draw.randrange(1, 7))) for _ in range(400)]
+    found = {r["doc_id"]: bool(r["matches"]) for r in licences.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), templates, 0.7).collect()}
+
+    def stated(text):
+        words = text.split()
+        stretches = [x.split() for x in [*text.split("\n"), *re.split(r"\n\s*\n", text), text]]
+        for own in (t.split() for _, t in templates):
+            starts = [i for i, x in enumerate(zip(words, words[1:])) if x in set(zip(own, own[1:]))]
+            if any(dice(x, own) >= 0.7 for x in stretches + [words[i : i + len(own)] for i in starts]):
+                return True
+        return False
+
+    assert found == {i: stated(text) for i, text in enumerate(texts)} and 50 < sum(found.values()) < 350
+
+
 def test_every_template_states_its_own_licence(spark):
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(licences.TEMPLATES)], "doc_id long, text string")
     found = {r["doc_id"]: r["licences"] for r in licences.scan(docs).collect()}
