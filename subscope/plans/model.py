@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 
 from subscope import rules
 from subscope.functions.columns import completed_years
+from subscope.operators.joins import broadcast_if_small
 
 HOLD_OUT_BUCKETS = 5
 HOLD_OUT_SALT = "churn-hold-out"
 CATEGORICAL = ["band", "companytype"]
 NUMERIC = ["employees", "clients", "any_ssip", "tenure_years"]
+#: While it fits, the forest keeps about 500 bytes of each customer, mostly its weight in every tree.
+ROWS_PER_TASK = 100_000
 
 
 def churn_features(renewals: DataFrame, supplemental: DataFrame) -> DataFrame:
@@ -72,17 +75,24 @@ def with_loss_rates(features: DataFrame, weight: int = 20) -> DataFrame:
     """Add each categorical value's loss rate among training customers.
 
     The overall rate counts like ``weight`` further customers, and alone for
-    a value that no training customer has.
+    a value that no training customer has. The rates go to the customers, as
+    most customers share a few values.
     """
     train = features.where(F.col("label").isNotNull() & ~F.col("held_out"))
     overall = train.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
     for c in CATEGORICAL:
         rates = train.groupBy(F.col(c).alias("_value")).agg(
             ((F.sum("label") + weight * overall) / (F.count("label") + weight)).alias(f"{c}_rate"))
-        features = features.join(rates, features[c] == rates["_value"], "left").drop("_value").fillna({f"{c}_rate": overall})
+        features = features.join(broadcast_if_small(rates), features[c] == rates["_value"], "left").drop("_value").fillna({f"{c}_rate": overall})
     return features
 
 
+def dealt_evenly(features: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The same customers, in parts of about ``rows_per_task`` where there are more than that."""
+    parts = -(-features.count() // rows_per_task)
+    return features.repartition(parts, "coref") if parts > 1 else features
+
+
 def fit_churn_model(features: DataFrame) -> PipelineModel:
     train = _with_missing_flags(features.where(F.col("label").isNotNull() & ~F.col("held_out")))
     return churn_pipeline().fit(train)
@@ -90,7 +100,7 @@ def fit_churn_model(features: DataFrame) -> PipelineModel:
 
 def churn_propensity(renewals: DataFrame, supplemental: DataFrame) -> DataFrame:
     """coref, churn_probability in [0, 1] and held_out for every clean renewal."""
-    features = with_loss_rates(churn_features(renewals, supplemental).cache()).cache()
+    features = dealt_evenly(with_loss_rates(churn_features(renewals, supplemental).cache())).cache()
     model = fit_churn_model(features)
     scored = model.transform(_with_missing_flags(features))
     return scored.select("coref", vector_to_array("probability")[1].alias("churn_probability"),
