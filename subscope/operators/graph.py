@@ -36,7 +36,9 @@ def resolve_roots(nodes: DataFrame, key: str = "coref", link: str = "holdingcore
         F.col(key).alias("x"),
         F.when(F.coalesce(F.col(link), F.lit("")) != F.lit(""), F.col(link)).alias("nxt"))
     targets = base.select(F.col("x").alias("_t"))
-    first = base.join(targets, base["nxt"] == targets["_t"], "left")
+    # Nodes without a link stay out of the join, which would bring them all to one task.
+    first = base.where(F.col("nxt").isNotNull()).join(targets, F.col("nxt") == F.col("_t"), "left").unionByName(
+        base.where(F.col("nxt").isNull()), allowMissingColumns=True)
     state = checkpointed(first.select(
         "x",
         F.when(F.col("_t").isNotNull(), F.col("_t")).otherwise(F.col("x")).alias("p"),
