@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subscope.plans import live, renewals
 from subscope.plans.inputs import CustomerData
-from subscope.sources.tables import checkpointed, publish_set
+from subscope.sources.tables import publish_set, stored
 
 #: Each report takes the clean tables that its parameters name.
 REPORTS = [
@@ -69,8 +69,8 @@ def publish_reports(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     run is written, and if one fails they keep them.
     """
     data = CustomerData(spark, root)
-    tables = {name: checkpointed(getattr(data, name)) for name in ("renewals", "supplemental", "live")}
-    tables["enriched"] = checkpointed(renewals.enriched_renewals(tables["renewals"], tables["supplemental"]))
+    tables = {name: stored(getattr(data, name)) for name in ("renewals", "supplemental", "live")}
+    tables["enriched"] = stored(renewals.enriched_renewals(tables["renewals"], tables["supplemental"]))
     reports = {report.__name__: report(**{p: tables[p] for p in signature(report).parameters if p in tables})
                for report in REPORTS}
     folder = publish_set(reports, out_root, "analysis")

@@ -224,6 +224,13 @@ def test_csv_export_round_trip(spark, sf0001):
             assert back.where(F.col(c).isNull()).count() == df.where(F.col(c).isNull()).count()
 
 
+def test_stored_table_reads_only_the_columns_used(spark):
+    from subscope.sources.tables import stored
+    table = stored(spark.range(5).selectExpr("id", "id + 1 as next"))
+    plan = table.select("next")._jdf.queryExecution().toString()
+    assert "ReadSchema: struct<next:bigint>" in plan and table.count() == 5
+
+
 def test_live_stream_over_two_files_equals_cleaning(spark, data):
     from subscope.functions.columns import mdy_date
     base = scratch(spark, "live-stream")
