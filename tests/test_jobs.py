@@ -224,6 +224,22 @@ def test_csv_export_round_trip(spark, sf0001):
             assert back.where(F.col(c).isNull()).count() == df.where(F.col(c).isNull()).count()
 
 
+@pytest.mark.parametrize("price, split", [("£1,0", True), ("£1\n0", False)])
+def test_csv_file_is_split_where_no_field_holds_a_line_break(spark, price, split):
+    from subscope.sources.tables import load_staging_csv, write_csv_export
+    path = f"{scratch(spark, 'csv-split')}/price_list"
+    df = spark.range(3000).selectExpr("cast(null as string) as dummy", "concat('Band \"', id, '\" ') as band", "'' as price").withColumn("price", F.lit(price))
+    write_csv_export(df.coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        back = load_staging_csv(spark, path, "price_list", multi_line=True)
+        assert (back.select(F.spark_partition_id()).distinct().count() > 1) == split
+        assert back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_stored_table_reads_only_the_columns_used(spark):
     from subscope.sources.tables import stored
     table = stored(spark.range(5).selectExpr("id", "id + 1 as next"))
