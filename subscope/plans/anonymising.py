@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from subscope import rules
 from subscope.functions.columns import bucket
+from subscope.plans.model import dealt_evenly
+from subscope.sources.tables import stored
 
 #: Traits in the order in which they are hidden where too few rows share them all.
 HIDDEN_IN_ORDER = ["renewal_month", "industrysector", "companytype", "client_tier", "band"]
+#: A task that sorts counted traits takes some 350 bytes for each.
+ROWS_PER_TASK = 250_000
 _BLOCK = 64
 
 
@@ -26,13 +30,15 @@ def keyed_code(value: Column, secret: str) -> Column:
 def _commonest(supplemental: DataFrame, traits: list[str]) -> DataFrame:
     """Each customer's most frequent value of each trait, the smallest of equally frequent ones.
 
-    Values are counted before a customer's are brought together, so that many
-    client records of one customer are no burden.
+    Like records are counted before a customer's are brought together, so that
+    many client records of one customer are no burden. The counts are then dealt
+    by customer in parts of limited size, as each task sorts its part.
     """
-    each = supplemental.select("coref", F.stack(F.lit(len(traits)), *[x for t in traits for x in (F.lit(t), F.col(t))]).alias("trait", "value"))
-    counts = each.where("value is not null").groupBy("coref", "trait", "value").count()
-    first = F.min(F.struct(-F.col("count"), F.col("value")))["value"]
-    return counts.groupBy("coref").pivot("trait", traits).agg(first)
+    alike = stored(supplemental.groupBy("coref", *traits).agg(F.count("*").alias("_rows")))
+    each = dealt_evenly(alike, ROWS_PER_TASK).select("coref", "_rows", F.stack(F.lit(len(traits)), *[x for t in traits for x in (F.lit(t), F.col(t))]).alias("trait", "value"))
+    counts = each.where("value is not null").groupBy("coref", "trait", "value").agg(F.sum("_rows").alias("_rows"))
+    first = [F.min(F.when(F.col("trait") == t, F.struct(-F.col("_rows"), F.col("value"))))["value"].alias(t) for t in traits]
+    return counts.groupBy("coref").agg(*first)
 
 
 def anonymised_renewals(renewals: DataFrame, supplemental: DataFrame, secret: str, k: int = 10) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscope.operators.graph import resolve_roots
+from subscope.plans import anonymising
 from subscope.plans.model import dealt_evenly, with_loss_rates
 
 
@@ -43,3 +44,11 @@ def test_many_customers_are_dealt_in_more_parts(shuffled):
     customers = shuffled.range(4000).selectExpr("cast(id as string) as coref").coalesce(1)
     assert largest_part(dealt_evenly(customers, 500)) < 1000
     assert dealt_evenly(customers, 500).distinct().count() == 4000
+
+
+def test_counted_traits_of_many_customers_are_dealt_in_more_parts(shuffled, monkeypatch):
+    monkeypatch.setattr(anonymising, "ROWS_PER_TASK", 500)
+    records = shuffled.range(16000).selectExpr("cast(id as string) as coref", "'Other' as companytype", "'Rail' as industrysector")
+    common = anonymising._commonest(records, ["companytype", "industrysector"])
+    assert largest_part(common) < 1000
+    assert common.where("companytype = 'Other' and industrysector = 'Rail'").count() == 16000
